@@ -61,8 +61,9 @@ def merge_latest(quotes: DataFrame, corrections: DataFrame) -> DataFrame:
 
     Ties: a correction beats a quote; among corrections the highest id wins;
     among quotes the greatest (batch, file, position), then the lowest price
-    with NULL first. One aggregation with `max_by` over a ranking struct,
-    partially aggregated before the shuffle.
+    with NULL first; rows equal on all of that are told apart by source and
+    volume, so the result never depends on row order. One aggregation with
+    `max_by` over a ranking struct, partially aggregated before the shuffle.
     """
     price = F.col("price_usd")
     lowest_first = F.struct(price.isNull().alias("is_null"), F.when(~F.isnan(price), -price).alias("neg"))
@@ -77,6 +78,8 @@ def merge_latest(quotes: DataFrame, corrections: DataFrame) -> DataFrame:
             F.col("source_file").alias("file"),
             F.col("seq"),
             lowest_first.alias("price_rank"),
+            F.col("source"),
+            F.col("volume"),
         ).alias("_rank"),
     )
     cand_c = corrections.where(F.col("asset_name").isNotNull() & F.col("ts").isNotNull()).select(
@@ -90,6 +93,8 @@ def merge_latest(quotes: DataFrame, corrections: DataFrame) -> DataFrame:
             F.lit(None).cast("string").alias("file"),
             F.lit(None).cast("long").alias("seq"),
             F.struct(F.lit(False).alias("is_null"), F.lit(None).cast("double").alias("neg")).alias("price_rank"),
+            F.col("source"),
+            F.col("volume"),
         ).alias("_rank"),
     )
     candidates = cand_q.unionByName(cand_c)

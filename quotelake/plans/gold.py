@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import distribution, series
 from quotelake.plans import defaults
+from quotelake.session import fresh_dir
 from quotelake.sources import tables
 
 
@@ -143,11 +144,15 @@ def gold_views(quotes: DataFrame) -> GoldViews:
 
 
 def gold_price_views(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The gold run: writes the side views under `out` when given; returns the ranking."""
+    """The gold run: the side views are written under `out`; the ranking is returned.
+
+    Without `out` the views go to a fresh folder under the session's shared
+    checkpoint root.
+    """
+    dest = out or fresh_dir(spark, "gold")
     views = gold_views(tables.quotes(spark, root))
-    if out is not None:
-        views.price_series.write.mode("overwrite").parquet(f"{out}/price_series")
-        views.changes.write.mode("overwrite").parquet(f"{out}/defined_changes")
-        views.hourly_boxes.write.mode("overwrite").parquet(f"{out}/hourly_distribution")
-        views.hourly_outliers.write.mode("overwrite").parquet(f"{out}/hourly_outliers")
+    views.price_series.write.mode("overwrite").parquet(f"{dest}/price_series")
+    views.changes.write.mode("overwrite").parquet(f"{dest}/defined_changes")
+    views.hourly_boxes.write.mode("overwrite").parquet(f"{dest}/hourly_distribution")
+    views.hourly_outliers.write.mode("overwrite").parquet(f"{dest}/hourly_outliers")
     return views.ranking
