@@ -78,9 +78,20 @@ def _in_day(ts: Column, day: Column) -> Column:
     return (ts >= start) & (ts < utc_midnight(F.date_add(day, 1)))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before Python-side work.
+
+    When the scan yields fewer partitions than the cluster has cores (large
+    unsplittable files), a round-robin repartition lets every core parse;
+    otherwise the scan's own partitions are kept and nothing is shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def with_parsed(payloads: DataFrame) -> DataFrame:
     """Add `_parsed` (validity and entries) and `_usable` (a 200 JSON body)."""
-    parsed = payloads.withColumn("_parsed", parse_body("body"))
+    parsed = spread(payloads).withColumn("_parsed", parse_body("body"))
     usable = (F.col("http_status") == 200) & F.col("body").isNotNull() & F.col("_parsed.valid")
     return parsed.withColumn("_usable", F.coalesce(usable, F.lit(False)))
 
@@ -137,17 +148,18 @@ def with_outcome(payloads: DataFrame) -> DataFrame:
     parsed = with_parsed(payloads)
     entries = F.when(F.col("_usable"), F.coalesce(F.col("_parsed.entries"), F.array()))
     day = collected_day(F.col("as_of"))
-    valid = F.filter(entries, lambda e: entry_ts(e).isNotNull())
-    kept = F.filter(valid, lambda e: _in_day(entry_ts(e), day))
-    received = F.coalesce(F.array_size(entries), F.lit(0)).cast("long")
+    typed = F.transform(entries, lambda e: F.struct(entry_ts(e).alias("ts"), entry_price(e).alias("price_usd")))
+    valid = F.filter(F.col("_typed"), lambda p: p["ts"].isNotNull())
+    kept = F.filter(valid, lambda p: _in_day(p["ts"], day))
+    received = F.coalesce(F.array_size("_typed"), F.lit(0)).cast("long")
     n_valid = F.coalesce(F.array_size(valid), F.lit(0)).cast("long")
     n_kept = F.coalesce(F.array_size(kept), F.lit(0)).cast("long")
     status = F.when(~F.col("_usable"), F.lit(MALFORMED)).when(n_kept == 0, F.lit(EMPTY)).otherwise(F.lit(OK))
     points = F.transform(
         kept,
-        lambda e: F.struct(format_utc(entry_ts(e)).alias("timestamp"), entry_price(e).alias("price_usd")),
+        lambda p: F.struct(format_utc(p["ts"]).alias("timestamp"), p["price_usd"].alias("price_usd")),
     )
-    return parsed.select(
+    return parsed.withColumn("_typed", typed).select(
         *payloads.columns,
         received.alias("received"),
         (received - n_valid).alias("rejected"),

@@ -12,15 +12,21 @@ document passes through the driver.
 from __future__ import annotations
 
 import os
+import sys
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.session import local_path
 
+# Executors run this module's functions; ship them by value so workers
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WRITTEN_SCHEMA = "path string, bytes long"
 JSON_OPTIONS = {"pretty": "true", "ignoreNullFields": "false"}
 

@@ -13,12 +13,18 @@ filtering, counting and packing stay in Spark expressions.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Executors run this module's functions; ship them by value so workers
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ENTRY = T.StructType(
     [
         T.StructField("n_values", T.IntegerType()),
