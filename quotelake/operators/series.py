@@ -6,10 +6,11 @@ the key (ts, source_file, seq) with remaining ties broken by price
 ascending, NULL first, so results never depend on row arrival order.
 
 Skew: one asset may hold a large share of all rows. Per-asset answers are
-therefore built from aggregates with map-side partial aggregation
-(`min_by`/`max_by`, `avg`, moments) instead of per-asset windows, and the
-row-to-row change is windowed per asset *and day*, with the carry between
-days taken from a small per-day table.
+therefore built from hash aggregations with map-side partial aggregation
+(`min`/`max` of time, `avg`, moments) instead of per-asset windows; the
+first and last price come from the few rows at each asset's earliest and
+latest instant; and the row-to-row change is windowed per asset *and day*,
+with the carry between days taken from a small per-day table.
 """
 
 from __future__ import annotations
@@ -34,16 +35,30 @@ def priced_points(quotes: DataFrame) -> DataFrame:
     )
 
 
+def positional_ends(points: DataFrame, keys: list[str], first: bool = True, last: bool = True) -> DataFrame:
+    """First and/or last price per group in quote order (ts, file, seq, price).
+
+    Ordering by a struct would force a sort-based aggregation that sorts
+    every row. Instead the earliest and latest instants per group come from
+    a hash aggregation, only the rows at those instants are kept (a semi-join
+    with a table of two rows per group, broadcast once measured), and the
+    remaining ties are broken among those few rows.
+    """
+    bounds = points.groupBy(*keys).agg(F.min("ts").alias("_t0"), F.max("ts").alias("_t1"))
+    wanted = [c for c, on in (("_t0", first), ("_t1", last)) if on]
+    ends = bounds.select(*keys, F.explode(F.array_distinct(F.array(*wanted))).alias("ts"))
+    candidates = points.join(ends, [*keys, "ts"], "left_semi")
+    aggs = []
+    if first:
+        aggs.append(F.min_by("price_usd", order_key()).alias("first_price"))
+    if last:
+        aggs.append(F.max_by("price_usd", order_key()).alias("last_price"))
+    return candidates.groupBy(*keys).agg(*aggs)
+
+
 def first_last_price(quotes: DataFrame) -> DataFrame:
     """First and last price of each asset by position; either may be NULL."""
-    return (
-        priced_points(quotes)
-        .groupBy("asset_name")
-        .agg(
-            F.min_by("price_usd", order_key()).alias("first_price"),
-            F.max_by("price_usd", order_key()).alias("last_price"),
-        )
-    )
+    return positional_ends(priced_points(quotes), ["asset_name"])
 
 
 def period_return(quotes: DataFrame) -> DataFrame:
@@ -84,41 +99,49 @@ def price_series(quotes: DataFrame) -> DataFrame:
 def pct_changes(quotes: DataFrame) -> DataFrame:
     """Row-to-row change in percent per asset, missing prices carried forward.
 
-    The window runs per (asset, UTC day) so that a hot asset spreads over
-    many tasks. A day's first row needs the last known price before the
-    day; that comes from a per-(asset, day) table of last known prices,
-    whose own window is tiny (one row per asset-day).
+    The window runs per (asset, UTC day), so a hot asset spreads over as
+    many tasks as it has days; it is the only sort of the rows. The price
+    carried into a day is the last known price of the asset's earlier
+    days: each day's last known price comes from the positional method
+    above (hash aggregation plus a semi-join), and a tiny per-asset window
+    over the asset's days gives the carry, joined back with one row per
+    asset-day (broadcast once measured).
     """
     points = priced_points(quotes).withColumn("day", utc_date("ts"))
-    key = order_key()
-
-    day_last = points.groupBy("asset_name", "day").agg(
-        F.max_by("price_usd", F.when(F.col("price_usd").isNotNull(), key)).alias("day_last")
-    )
-    before = Window.partitionBy("asset_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = day_last.select(
-        "asset_name", "day", F.last("day_last", ignorenulls=True).over(before).alias("carry_in")
-    )
-
     within = Window.partitionBy("asset_name", "day").orderBy(
         "ts", "source_file", "seq", F.asc_nulls_first("price_usd")
     )
     running = within.rowsBetween(Window.unboundedPreceding, 0)
-    filled_here = F.last("price_usd", ignorenulls=True).over(running)
-    rows = (
-        points.join(carry, ["asset_name", "day"], "left")
-        .withColumn("filled", F.coalesce(filled_here, F.col("carry_in")))
-        .withColumn("previous", F.lag("filled").over(within))
-        .withColumn("first_of_day", F.row_number().over(within) == 1)
+    rows = points.withColumn("filled_here", F.last("price_usd", ignorenulls=True).over(running)).withColumn(
+        "previous_here", F.lag("filled_here").over(within)
+    )
+    # Every asset-day, with the instant of its last known price (NULL when
+    # the day has none); the rows at that instant give the price itself.
+    known_ts = F.when(F.col("price_usd").isNotNull(), F.col("ts"))
+    per_day = points.groupBy("asset_name", "day").agg(F.max(known_ts).alias("_t1"))
+    ends = per_day.where(F.col("_t1").isNotNull()).select("asset_name", "day", F.col("_t1").alias("ts"))
+    last_known = (
+        points.where(F.col("price_usd").isNotNull())
+        .join(ends, ["asset_name", "day", "ts"], "left_semi")
+        .groupBy("asset_name", "day")
+        .agg(F.max_by("price_usd", order_key()).alias("day_last"))
     )
-    previous = F.when(F.col("first_of_day"), F.col("carry_in")).otherwise(F.col("previous"))
-    return rows.select(
+    days = per_day.select("asset_name", "day").join(last_known, ["asset_name", "day"], "left")
+    before = Window.partitionBy("asset_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = days.select("asset_name", "day", F.last("day_last", ignorenulls=True).over(before).alias("carry_in"))
+    joined = rows.join(carry, ["asset_name", "day"], "left")
+    # The row before a day's first row is the previous day's last, whose
+    # filled price is exactly the carry; inside a day it is the carry until
+    # the day's first known price.
+    filled = F.coalesce(F.col("filled_here"), F.col("carry_in"))
+    previous = F.coalesce(F.col("previous_here"), F.col("carry_in"))
+    return joined.select(
         "asset_name",
         "ts",
         "source_file",
         "seq",
         "price_usd",
-        pct_change("filled", previous).alias("pct_change"),
+        pct_change(filled, previous).alias("pct_change"),
     )
 
 
@@ -242,12 +265,12 @@ def volume_price_corr_across_assets(quotes: DataFrame) -> DataFrame:
 def asset_scorecard(quotes: DataFrame) -> DataFrame:
     """Size, mean price, volatility, appreciation, liquidity and correlation per asset.
 
-    One aggregation pass computes everything but liquidity, which needs a
-    per-day total first; the two per-asset results are joined on the asset.
+    One hash aggregation computes size, moments and correlation; the first
+    and last price and the daily liquidity come from their own small
+    per-asset results, joined on the asset.
     """
     price = nan_to_null("price_usd")
     pair = _complete_pair()
-    dated = F.col("ts").isNotNull()
     main = (
         quotes.where(F.col("asset_name").isNotNull())
         .groupBy("asset_name")
@@ -255,20 +278,23 @@ def asset_scorecard(quotes: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n"),
             F.avg(price).alias("mean_price"),
             F.stddev_samp(price).alias("stddev_price"),
-            F.min_by(price, F.when(dated, F.struct(F.col("ts"), "source_file", "seq", price))).alias("first_price"),
-            F.max_by(price, F.when(dated, F.struct(F.col("ts"), "source_file", "seq", price))).alias("last_price"),
             pearson(F.when(pair, F.col("volume")), F.when(pair, F.col("price_usd"))).alias("corr"),
         )
     )
+    ends = first_last_price(quotes)
     liquidity = mean_daily_volume(quotes).select("asset_name", "mean_daily_volume")
-    return main.join(liquidity, "asset_name", "left").select(
-        "asset_name",
-        "n",
-        "mean_price",
-        "stddev_price",
-        pct_return("first_price", "last_price").alias("return_pct"),
-        "mean_daily_volume",
-        "corr",
+    return (
+        main.join(ends, "asset_name", "left")
+        .join(liquidity, "asset_name", "left")
+        .select(
+            "asset_name",
+            "n",
+            "mean_price",
+            "stddev_price",
+            pct_return("first_price", "last_price").alias("return_pct"),
+            "mean_daily_volume",
+            "corr",
+        )
     )
 
 
@@ -325,11 +351,11 @@ def feed_close_agreement(quotes: DataFrame, registry: DataFrame) -> DataFrame:
             nan_to_null("price_usd").alias("price_usd"),
         )
     )
-    key = order_key()
+    last = positional_ends(rows, ["asset_name", "day", "feed"], first=False)
     is_history = F.col("feed") == HISTORY
-    per_day = rows.groupBy("asset_name", "day").agg(
-        F.max_by("price_usd", F.when(is_history, key)).alias("history_close"),
-        F.max_by("price_usd", F.when(~is_history, key)).alias("intraday_last"),
+    per_day = last.groupBy("asset_name", "day").agg(
+        F.max(F.when(is_history, F.col("last_price"))).alias("history_close"),
+        F.max(F.when(~is_history, F.col("last_price"))).alias("intraday_last"),
         F.count_if(is_history).alias("n_history"),
         F.count_if(~is_history).alias("n_intraday"),
     )

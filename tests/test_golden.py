@@ -137,3 +137,9 @@ def test_odd_rows_are_handled(spark):
     rules = {r.seq: r.failed_rules for r in quality.validate_quotes(q).collect()}
     assert rules[1] == ["asset_missing"] and rules[2] == ["timestamp_invalid"] and rules[3] == ["price_invalid"]
     assert rules[4] == []
+
+
+def test_carry_crosses_a_day_without_prices(spark):
+    rows = [("eps", t(1), 10.0, 1.0, 1), ("eps", t(2), None, 1.0, 2), ("eps", t(3), 20.0, 1.0, 3), ("eps", t(3, 5), None, 1.0, 4)]
+    got = [r.pct_change for r in series.pct_changes(quotes_of(spark, rows)).orderBy("seq").collect()]
+    assert got == [None, 0.0, 100.0, 0.0]
