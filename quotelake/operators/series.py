@@ -298,6 +298,56 @@ def asset_scorecard(quotes: DataFrame) -> DataFrame:
     )
 
 
+def daily_change(quotes: DataFrame) -> DataFrame:
+    """Day-over-day change of each asset's last known price per UTC day.
+
+    `close` is the last non-missing price of the day in quote order; the
+    change compares it with the close of the asset's previous day that has
+    one. The window runs over one row per asset-day.
+    """
+    points = priced_points(quotes).where(F.col("price_usd").isNotNull()).withColumn("day", utc_date("ts"))
+    closes = positional_ends(points, ["asset_name", "day"], first=False).withColumnRenamed("last_price", "close")
+    w = Window.partitionBy("asset_name").orderBy("day")
+    return closes.select(
+        "asset_name",
+        "day",
+        "close",
+        pct_change(F.col("close"), F.lag("close").over(w)).alias("change_pct"),
+    )
+
+
+def liquidity_ranking(quotes: DataFrame) -> DataFrame:
+    """Assets ranked by mean daily volume, most liquid first, ties by name."""
+    w = Window.orderBy(F.desc("mean_daily_volume"), F.asc("asset_name"))
+    return mean_daily_volume(quotes).withColumn("position", F.row_number().over(w)).orderBy("position")
+
+
+def intraday_day_range(quotes: DataFrame) -> DataFrame:
+    """Per intraday asset and UTC day: first, last, low and high price and the range.
+
+    range_pct = (high - low) / low * 100, NULL when low is 0 or missing.
+    """
+    points = (
+        priced_points(quotes.where(F.col("source_type") == INTRADAY))
+        .where(F.col("price_usd").isNotNull())
+        .withColumn("day", utc_date("ts"))
+    )
+    ends = positional_ends(points, ["asset_name", "day"])
+    spread = points.groupBy("asset_name", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.min("price_usd").alias("low"), F.max("price_usd").alias("high")
+    )
+    return spread.join(ends, ["asset_name", "day"]).select(
+        "asset_name",
+        "day",
+        "n",
+        F.col("first_price").alias("open"),
+        F.col("last_price").alias("close"),
+        "low",
+        "high",
+        pct_return("low", "high").alias("range_pct"),
+    )
+
+
 def _registry_lookup(registry: DataFrame) -> DataFrame:
     """Map (name as stored in quotes, feed) to the registered asset name.
 

@@ -121,6 +121,18 @@ def feed_close_agreement(spark: SparkSession, root: str) -> DataFrame:
     return series.feed_close_agreement(tables.quotes(spark, root), tables.registry(spark, root))
 
 
+def daily_change(spark: SparkSession, root: str) -> DataFrame:
+    return series.daily_change(tables.quotes(spark, root))
+
+
+def liquidity_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return series.liquidity_ranking(tables.quotes(spark, root))
+
+
+def intraday_day_range(spark: SparkSession, root: str) -> DataFrame:
+    return series.intraday_day_range(tables.quotes(spark, root))
+
+
 @dataclass
 class GoldViews:
     """The four chart datasets of the gold run."""
