@@ -17,7 +17,7 @@ parsed entries, so they need no explode, no shuffle and no collect.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.time import (
@@ -178,10 +178,14 @@ def extraction_report(payloads: DataFrame) -> DataFrame:
 def _latest_per_run(df: DataFrame) -> DataFrame:
     """The response with the latest fetch per (asset, run); ties: highest id.
 
-    A run's retries are few, so each window partition is small.
+    Two hash aggregations and two semi-joins, so a run retried many times
+    is combined map-side instead of sorted in one window partition.
     """
-    w = Window.partitionBy("asset_name", "as_of").orderBy(F.desc("fetched_at"), F.desc("request_id"))
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    run = ["asset_name", "as_of"]
+    latest = df.groupBy(*run).agg(F.max("fetched_at").alias("fetched_at"))
+    at_latest = df.join(latest, [*run, "fetched_at"], "left_semi")
+    winner = at_latest.groupBy(*run).agg(F.max("request_id").alias("request_id"))
+    return at_latest.join(winner.select("request_id"), "request_id", "left_semi")
 
 
 def intraday_path(asset: Column, day: Column) -> Column:

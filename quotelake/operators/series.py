@@ -96,32 +96,65 @@ def price_series(quotes: DataFrame) -> DataFrame:
     )
 
 
+# Copies of one quote beyond this count are re-expanded in chunks of this
+# size spread over many tasks, so one hot group of copies never lands in a
+# single task.
+COPY_CHUNK = 10_000
+
+
+def expand_copies(rows: DataFrame, count: str, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Repeat each row `count` times, adding the copy number `_copy` (from 1).
+
+    Rows with few copies are expanded where they are; rows with many are
+    first split into chunks, hash-partitioned over the cluster, and expanded
+    chunk by chunk in parallel.
+    """
+    few = rows.where(F.col(count) <= chunk).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(count))))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = rows.where(F.col(count) > chunk).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / chunk).cast("long")))
+    )
+    first = F.col("_chunk") * chunk + 1
+    last = F.least((F.col("_chunk") + 1) * chunk, F.col(count))
+    many = (
+        chunks.repartition(parts, *[c for c in rows.columns], "_chunk")
+        .withColumn("_copy", F.explode(F.sequence(first, last)))
+        .drop("_chunk")
+    )
+    return few.unionByName(many)
+
+
 def pct_changes(quotes: DataFrame) -> DataFrame:
     """Row-to-row change in percent per asset, missing prices carried forward.
 
-    The window runs per (asset, UTC day), so a hot asset spreads over as
-    many tasks as it has days; it is the only sort of the rows. The price
-    carried into a day is the last known price of the asset's earlier
-    days: each day's last known price comes from the positional method
-    above (hash aggregation plus a semi-join), and a tiny per-asset window
-    over the asset's days gives the carry, joined back with one row per
-    asset-day (broadcast once measured).
+    Identical quotes (same asset, time, file, position and price) are first
+    combined into one key with a copy count, map-side; a copy's change is
+    against an identical predecessor, so only the first copy can differ.
+    The window then runs over distinct keys per (asset, UTC day), so a hot
+    asset spreads over its days and a hot group of copies is one row. The
+    price carried into a day is the last known price of the asset's earlier
+    days, from the positional method above and a tiny per-asset window over
+    its days, joined back with one row per asset-day. Copies are expanded
+    again at the end.
     """
     points = priced_points(quotes).withColumn("day", utc_date("ts"))
+    keys = points.groupBy("asset_name", "day", "ts", "source_file", "seq", "price_usd").agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
     within = Window.partitionBy("asset_name", "day").orderBy(
         "ts", "source_file", "seq", F.asc_nulls_first("price_usd")
     )
     running = within.rowsBetween(Window.unboundedPreceding, 0)
-    rows = points.withColumn("filled_here", F.last("price_usd", ignorenulls=True).over(running)).withColumn(
+    rows = keys.withColumn("filled_here", F.last("price_usd", ignorenulls=True).over(running)).withColumn(
         "previous_here", F.lag("filled_here").over(within)
     )
     # Every asset-day, with the instant of its last known price (NULL when
-    # the day has none); the rows at that instant give the price itself.
+    # the day has none); the keys at that instant give the price itself.
     known_ts = F.when(F.col("price_usd").isNotNull(), F.col("ts"))
-    per_day = points.groupBy("asset_name", "day").agg(F.max(known_ts).alias("_t1"))
+    per_day = keys.groupBy("asset_name", "day").agg(F.max(known_ts).alias("_t1"))
     ends = per_day.where(F.col("_t1").isNotNull()).select("asset_name", "day", F.col("_t1").alias("ts"))
     last_known = (
-        points.where(F.col("price_usd").isNotNull())
+        keys.where(F.col("price_usd").isNotNull())
         .join(ends, ["asset_name", "day", "ts"], "left_semi")
         .groupBy("asset_name", "day")
         .agg(F.max_by("price_usd", order_key()).alias("day_last"))
@@ -129,19 +162,28 @@ def pct_changes(quotes: DataFrame) -> DataFrame:
     days = per_day.select("asset_name", "day").join(last_known, ["asset_name", "day"], "left")
     before = Window.partitionBy("asset_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carry = days.select("asset_name", "day", F.last("day_last", ignorenulls=True).over(before).alias("carry_in"))
-    joined = rows.join(carry, ["asset_name", "day"], "left")
     # The row before a day's first row is the previous day's last, whose
     # filled price is exactly the carry; inside a day it is the carry until
     # the day's first known price.
     filled = F.coalesce(F.col("filled_here"), F.col("carry_in"))
     previous = F.coalesce(F.col("previous_here"), F.col("carry_in"))
-    return joined.select(
+    changed = rows.join(carry, ["asset_name", "day"], "left").select(
+        "asset_name",
+        "ts",
+        "source_file",
+        "seq",
+        "price_usd",
+        "_copies",
+        pct_change(filled, previous).alias("_first"),
+        pct_change(filled, filled).alias("_repeat"),
+    )
+    return expand_copies(changed, "_copies").select(
         "asset_name",
         "ts",
         "source_file",
         "seq",
         "price_usd",
-        pct_change(filled, previous).alias("pct_change"),
+        F.when(F.col("_copy") == 1, F.col("_first")).otherwise(F.col("_repeat")).alias("pct_change"),
     )
 
 

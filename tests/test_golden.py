@@ -8,6 +8,7 @@ negative price and a one-row series.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,3 +144,18 @@ def test_carry_crosses_a_day_without_prices(spark):
     rows = [("eps", t(1), 10.0, 1.0, 1), ("eps", t(2), None, 1.0, 2), ("eps", t(3), 20.0, 1.0, 3), ("eps", t(3, 5), None, 1.0, 4)]
     got = [r.pct_change for r in series.pct_changes(quotes_of(spark, rows)).orderBy("seq").collect()]
     assert got == [None, 0.0, 100.0, 0.0]
+
+
+def test_many_copies_keep_their_changes(spark):
+    from quotelake.operators import series as ops
+
+    # 25 identical copies of one quote, expanded through the chunked path.
+    rows = [("zeta", t(1), 10.0, 1.0, 1)] + [("zeta", t(1, 1), 20.0, 1.0, 2)] * 25 + [("zeta", t(1, 2), None, 1.0, 3)]
+    q = quotes_of(spark, rows)
+    keys = q.groupBy("asset_name", "seq").agg(F.count(F.lit(1)).alias("n"))
+    expanded = ops.expand_copies(keys, "n", chunk=4)
+    assert sorted((r.seq, r._copy) for r in expanded.collect()) == sorted(
+        [(1, 1)] + [(2, i) for i in range(1, 26)] + [(3, 1)]
+    )
+    got = Counter((r.seq, r.pct_change) for r in ops.pct_changes(q).collect())
+    assert got == Counter({(1, None): 1, (2, 100.0): 1, (2, 0.0): 24, (3, 0.0): 1})
