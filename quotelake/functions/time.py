@@ -20,6 +20,7 @@ MICROS_PER_HOUR = 3_600_000_000
 TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Exact shape of that layout; anything else is not a timestamp.
 TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TEXT_GROUPS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 # The first day a history backfill asks the provider for.
 HISTORY_START = "2010-01-01 00:00:00"
@@ -50,21 +51,38 @@ def utc_midnight(d: Column | str) -> Column:
     return F.timestamp_micros(days * F.lit(MICROS_PER_DAY))
 
 
-def format_utc(ts: Column | str, fmt: str = TEXT_FORMAT) -> Column:
-    """Render an instant as UTC wall-clock text, truncating sub-second parts."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.date_format(wall, fmt)
+def format_utc(ts: Column | str) -> Column:
+    """Render an instant as UTC `yyyy-MM-dd HH:mm:ss` text, truncating sub-seconds.
+
+    Built from whole days and seconds since the epoch, so neither the
+    session time zone nor its daylight-saving changes can shift it.
+    """
+    micros = F.unix_micros(_col(ts))
+    seconds = F.floor(micros / F.lit(1_000_000))
+    of_day = F.pmod(seconds, F.lit(86_400))
+    clock = F.format_string(
+        "%02d:%02d:%02d",
+        F.floor(of_day / 3600).cast("int"),
+        F.floor(F.pmod(of_day, F.lit(3600)) / 60).cast("int"),
+        F.pmod(of_day, F.lit(60)).cast("int"),
+    )
+    return F.concat(F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit(" "), clock)
 
 
 def parse_utc(text: Column | str) -> Column:
     """Parse text of the exact form `yyyy-MM-dd HH:mm:ss` as a UTC instant.
 
-    Anything else, including impossible dates such as month 13, gives NULL.
+    Anything else, including impossible dates such as month 13 or second 60,
+    gives NULL. The fields go to `try_make_timestamp` with the UTC zone, so
+    the session time zone plays no part.
     """
     t = _col(text)
-    wall = F.try_to_timestamp(t, F.lit(TEXT_FORMAT))
-    shifted = F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall.cast("timestamp_ntz"))
-    return F.when(t.rlike(TEXT_PATTERN), shifted.cast("timestamp"))
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(t, TEXT_GROUPS, i).try_cast("int")
+
+    made = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6), F.lit("UTC"))
+    return F.when(t.rlike(TEXT_PATTERN) & (part(6) < 60), made)
 
 
 def lit_utc(value: str | dt.datetime) -> Column:

@@ -270,21 +270,31 @@ def pack_history_envelopes(bars: DataFrame, registry: DataFrame, as_of) -> DataF
     """One history envelope per registered asset with clean closes.
 
     An envelope is one document per asset by design, so its items are
-    gathered per asset; their number is bounded by the days since the
-    history start, not by the table size.
+    gathered per asset. Repeated closes are first counted map-side, so the
+    gathered list holds one entry per distinct (day, price), bounded by the
+    days since the history start; the repeats are restored inside the array.
     """
     closes = clean_daily_closes(bars, as_of).join(registry.select("asset_name", "ticker"), "asset_name")
-    grouped = closes.groupBy("asset_name", "ticker").agg(
-        F.sort_array(F.collect_list(F.struct("ts", "price_usd"))).alias("_items")
+    counted = closes.groupBy("asset_name", "ticker", "ts", "price_usd").agg(F.count(F.lit(1)).alias("_n"))
+    grouped = counted.groupBy("asset_name", "ticker").agg(
+        F.sort_array(F.collect_list(F.struct("ts", "price_usd", "_n"))).alias("_items"),
+        F.sum("_n").alias("total_records"),
+    )
+    items = F.flatten(
+        F.transform(
+            "_items",
+            lambda i: F.array_repeat(
+                F.struct(format_utc(i["ts"]).alias("timestamp"), i["price_usd"].alias("price_usd")), i["_n"].cast("int")
+            ),
+        )
     )
-    items = F.transform("_items", lambda i: F.struct(format_utc(i["ts"]).alias("timestamp"), i["price_usd"].alias("price_usd")))
     return grouped.select(
         history_path(F.col("asset_name")).alias("path"),
         "asset_name",
         "ticker",
         format_utc(lit_utc(as_of)).alias("extraction_date"),
         F.lit(DAILY_SOURCE).alias("source"),
-        F.array_size("_items").cast("long").alias("total_records"),
+        F.col("total_records").cast("long").alias("total_records"),
         items.alias("data"),
     )
 
