@@ -124,7 +124,7 @@ def expand_copies(rows: DataFrame, count: str, chunk: int = COPY_CHUNK) -> DataF
     return few.unionByName(many)
 
 
-def pct_changes(quotes: DataFrame) -> DataFrame:
+def pct_changes(quotes: DataFrame, fill_nulls: bool = True) -> DataFrame:
     """Row-to-row change in percent per asset, missing prices carried forward.
 
     Identical quotes (same asset, time, file, position and price) are first
@@ -132,10 +132,13 @@ def pct_changes(quotes: DataFrame) -> DataFrame:
     against an identical predecessor, so only the first copy can differ.
     The window then runs over distinct keys per (asset, UTC day), so a hot
     asset spreads over its days and a hot group of copies is one row. The
-    price carried into a day is the last known price of the asset's earlier
-    days, from the positional method above and a tiny per-asset window over
-    its days, joined back with one row per asset-day. Copies are expanded
-    again at the end.
+    price carried into a day comes from the asset's earlier days, through
+    the positional method above and a tiny per-asset window over its days,
+    joined back with one row per asset-day. Copies are expanded again at
+    the end.
+
+    With `fill_nulls=False` a missing price is not carried: each row is
+    compared with the previous row's own price.
     """
     points = priced_points(quotes).withColumn("day", utc_date("ts"))
     keys = points.groupBy("asset_name", "day", "ts", "source_file", "seq", "price_usd").agg(
@@ -145,37 +148,51 @@ def pct_changes(quotes: DataFrame) -> DataFrame:
         "ts", "source_file", "seq", F.asc_nulls_first("price_usd")
     )
     running = within.rowsBetween(Window.unboundedPreceding, 0)
-    rows = keys.withColumn("filled_here", F.last("price_usd", ignorenulls=True).over(running)).withColumn(
-        "previous_here", F.lag("filled_here").over(within)
-    )
-    # Every asset-day, with the instant of its last known price (NULL when
-    # the day has none); the keys at that instant give the price itself.
-    known_ts = F.when(F.col("price_usd").isNotNull(), F.col("ts"))
-    per_day = keys.groupBy("asset_name", "day").agg(F.max(known_ts).alias("_t1"))
+    if fill_nulls:
+        here = F.last("price_usd", ignorenulls=True).over(running)
+    else:
+        here = F.col("price_usd")
+    rows = keys.withColumn("filled_here", here).withColumn("previous_here", F.lag("filled_here").over(within))
+    # Every asset-day with the instant of the row whose price a later day
+    # carries: its last known price, or without filling its last row.
+    carried_ts = F.when(F.col("price_usd").isNotNull(), F.col("ts")) if fill_nulls else F.col("ts")
+    per_day = keys.groupBy("asset_name", "day").agg(F.max(carried_ts).alias("_t1"))
     ends = per_day.where(F.col("_t1").isNotNull()).select("asset_name", "day", F.col("_t1").alias("ts"))
-    last_known = (
-        keys.where(F.col("price_usd").isNotNull())
-        .join(ends, ["asset_name", "day", "ts"], "left_semi")
+    candidates = keys.where(F.col("price_usd").isNotNull()) if fill_nulls else keys
+    day_last = (
+        candidates.join(ends, ["asset_name", "day", "ts"], "left_semi")
         .groupBy("asset_name", "day")
         .agg(F.max_by("price_usd", order_key()).alias("day_last"))
     )
-    days = per_day.select("asset_name", "day").join(last_known, ["asset_name", "day"], "left")
-    before = Window.partitionBy("asset_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = days.select("asset_name", "day", F.last("day_last", ignorenulls=True).over(before).alias("carry_in"))
+    days = per_day.select("asset_name", "day").join(day_last, ["asset_name", "day"], "left")
+    if fill_nulls:
+        before = Window.partitionBy("asset_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.last("day_last", ignorenulls=True).over(before)
+    else:
+        carried = F.lag("day_last").over(Window.partitionBy("asset_name").orderBy("day"))
+    carry = days.select("asset_name", "day", carried.alias("carry_in"))
     # The row before a day's first row is the previous day's last, whose
-    # filled price is exactly the carry; inside a day it is the carry until
-    # the day's first known price.
-    filled = F.coalesce(F.col("filled_here"), F.col("carry_in"))
-    previous = F.coalesce(F.col("previous_here"), F.col("carry_in"))
-    changed = rows.join(carry, ["asset_name", "day"], "left").select(
-        "asset_name",
-        "ts",
-        "source_file",
-        "seq",
-        "price_usd",
-        "_copies",
-        pct_change(filled, previous).alias("_first"),
-        pct_change(filled, filled).alias("_repeat"),
+    # filled price is exactly the carry; inside a day (when filling) it is
+    # the carry until the day's first known price.
+    if fill_nulls:
+        filled = F.coalesce(F.col("filled_here"), F.col("carry_in"))
+        previous = F.coalesce(F.col("previous_here"), F.col("carry_in"))
+    else:
+        filled = F.col("filled_here")
+        previous = F.when(F.col("_rank") == 1, F.col("carry_in")).otherwise(F.col("previous_here"))
+    changed = (
+        rows.withColumn("_rank", F.row_number().over(within))
+        .join(carry, ["asset_name", "day"], "left")
+        .select(
+            "asset_name",
+            "ts",
+            "source_file",
+            "seq",
+            "price_usd",
+            "_copies",
+            pct_change(filled, previous).alias("_first"),
+            pct_change(filled, filled).alias("_repeat"),
+        )
     )
     return expand_copies(changed, "_copies").select(
         "asset_name",
@@ -187,6 +204,19 @@ def pct_changes(quotes: DataFrame) -> DataFrame:
     )
 
 
+def chronological(df: DataFrame) -> DataFrame:
+    """All rows in time order, rows without a time last, for output only.
+
+    A global sort range-partitions the rows, so it stays distributed.
+    """
+    return df.orderBy(F.asc_nulls_last("ts"), "asset_name", "source_file", "seq")
+
+
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """The first n rows in quote order: a repeatable sample for inspection."""
+    return df.orderBy("asset_name", "ts", "source_file", "seq").limit(n)
+
+
 def defined_changes(quotes: DataFrame) -> DataFrame:
     """Change rows where asset, time, own price and change are all present."""
     return pct_changes(quotes).where(

@@ -35,10 +35,14 @@ from quotelake.operators.landing import (
     intraday_bronze,
 )
 from quotelake.session import local_path
+from quotelake.sources.landing import relative_path
 
 # A landing file older than this is still new to the stream: histories of
 # newly added assets and files landed weeks late must all be read.
 MAX_FILE_AGE = "36500d"
+# Upper bound on files per micro-batch, so a large backlog is processed in
+# several bounded batches rather than one.
+MAX_FILES_PER_BATCH = 10_000
 
 HISTORY_BRONZE_SCHEMA = T.StructType(
     [
@@ -85,6 +89,12 @@ SILVER_SCHEMA = T.StructType(
 HISTORY, INTRADAY = "history", "intraday"
 
 
+def ensure_namespaces(spark: SparkSession, names=("bronze", "silver")) -> None:
+    """Create the catalog namespaces of the layers if they do not exist yet."""
+    for name in names:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}`")
+
+
 def ensure_layers(root: str) -> dict[str, str]:
     """Create the bronze, silver, quarantine and checkpoint folders under root."""
     layout = {
@@ -117,9 +127,10 @@ def landing_stream(spark: SparkSession, folder: str, path_prefix: str = "") -> D
         .option("recursiveFileLookup", True)
         .option("maxFileAge", MAX_FILE_AGE)
         .option("latestFirst", False)
+        .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
         .load(folder)
     )
-    relative = F.expr(f"substr(_metadata.file_path, instr(_metadata.file_path, '{base}/') + {len(base) + 1})")
+    relative = relative_path(F.col("_metadata.file_path"), base)
     return raw.select(F.concat(F.lit(path_prefix), relative).alias("source_file"), F.col("value").alias("content"))
 
 
@@ -149,9 +160,9 @@ def ensure_document_schema(spark: SparkSession, folder: str, schema_file: str) -
 # ---------------------------------------------------------------- bronze
 
 
-def bronze_rows(files: DataFrame, feed: str) -> DataFrame:
+def bronze_rows(files: DataFrame, feed: str, extra=()) -> DataFrame:
     shape = history_bronze if feed == HISTORY else intraday_bronze
-    return shape(files, path="source_file", content="content")
+    return shape(files, path="source_file", content="content", extra=extra)
 
 
 def start_bronze(
@@ -162,12 +173,16 @@ def start_bronze(
     checkpoint: str,
     path_prefix: str = "",
     keep: Callable[[DataFrame], DataFrame] | None = None,
+    extra: tuple[tuple[str, str], ...] = (),
 ) -> StreamingQuery:
     """Append the items of new landing documents of one feed to a bronze table.
 
     `keep` optionally narrows the rows (e.g. to those passing load rules).
+    `extra` names unknown (level, field) pairs to keep as nullable text
+    columns: files written from then on carry them, older files read them
+    as NULL (read with `mergeSchema`).
     """
-    rows = bronze_rows(landing_stream(spark, folder, path_prefix), feed)
+    rows = bronze_rows(landing_stream(spark, folder, path_prefix), feed, extra)
     if keep is not None:
         rows = keep(rows)
     return (
@@ -186,8 +201,14 @@ def drain(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def read_bronze(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Batch read of a bronze table written by the stream (committed files only)."""
+def read_bronze(spark: SparkSession, path: str, feed: str, widened: bool = False) -> DataFrame:
+    """Batch read of a bronze table written by the stream (committed files only).
+
+    `widened=True` merges the file schemas, so columns added for extra
+    fields appear, NULL in files written before them.
+    """
+    if widened:
+        return spark.read.option("mergeSchema", True).parquet(path)
     schema = HISTORY_BRONZE_SCHEMA if feed == HISTORY else INTRADAY_BRONZE_SCHEMA
     cols = HISTORY_BRONZE_COLUMNS if feed == HISTORY else INTRADAY_BRONZE_COLUMNS
     return spark.read.schema(schema).parquet(path).select(*cols)
@@ -250,8 +271,16 @@ def start_silver(
     """
     if _has_data(silver) and not _has_checkpoint(checkpoint):
         raise RuntimeError(f"silver table {silver} has rows but no checkpoint at {checkpoint}")
-    history = spark.readStream.schema(HISTORY_BRONZE_SCHEMA).parquet(history_bronze)
-    intraday = spark.readStream.schema(INTRADAY_BRONZE_SCHEMA).parquet(intraday_bronze)
+    history = (
+        spark.readStream.schema(HISTORY_BRONZE_SCHEMA)
+        .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+        .parquet(history_bronze)
+    )
+    intraday = (
+        spark.readStream.schema(INTRADAY_BRONZE_SCHEMA)
+        .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+        .parquet(intraday_bronze)
+    )
     unified = silver_rows(history, intraday, canonical)
     return (
         unified.writeStream.foreachBatch(append_batch(silver))
@@ -289,8 +318,10 @@ class LandingToSilver:
         root: str,
         path_prefix: str = "",
         validate: bool = False,
+        canonical: bool = False,
     ):
         self.spark = spark
+        self.canonical = canonical
         self.history_folder = history_folder
         self.intraday_folder = intraday_folder
         self.layout = ensure_layers(root)
@@ -337,7 +368,11 @@ class LandingToSilver:
         self._bronze(INTRADAY, self.intraday_folder)
 
     def run_silver(self) -> None:
-        drain(start_silver(self.spark, self.history_bronze, self.intraday_bronze, self.silver, self.cp["silver"]))
+        drain(
+            start_silver(
+                self.spark, self.history_bronze, self.intraday_bronze, self.silver, self.cp["silver"], self.canonical
+            )
+        )
 
     def run(self) -> None:
         self.run_bronze()

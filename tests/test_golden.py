@@ -159,3 +159,15 @@ def test_many_copies_keep_their_changes(spark):
     )
     got = Counter((r.seq, r.pct_change) for r in ops.pct_changes(q).collect())
     assert got == Counter({(1, None): 1, (2, 100.0): 1, (2, 0.0): 24, (3, 0.0): 1})
+
+
+def test_pct_change_without_filling(golden):
+    rows = series.pct_changes(golden, fill_nulls=False).orderBy("seq").collect()
+    got = [None if r.pct_change is None else round(r.pct_change, 6) for r in rows]
+    assert got == [None, 10.0, 9.090909, 25.0, None, None, None, None, None]
+
+
+def test_preview_and_chronological(golden):
+    assert [r.seq for r in series.preview(golden, 2).collect()] == [1, 2]
+    order = [r.seq for r in series.chronological(golden).collect()]
+    assert order[0] in (1, 5) and order[-1] in (4, 8)

@@ -178,3 +178,34 @@ def test_validated_load_quarantines_bad_rows(lake, spark):
     rules = sorted(tuple(r.failed_rules) for r in quarantine.collect())
     assert rules == [("price_invalid",), ("price_invalid",), ("timestamp_invalid",)]
     assert quarantine.where(F.col("source_file").endswith("beta_daily_2024-01-01.json")).count() == 3
+
+
+def test_extra_fields_widen_bronze_when_named(lake, spark):
+    from quotelake.operators.landing import extra_field_list, surface_extra_fields
+    from quotelake.streaming.ingest import drain, start_bronze
+
+    doc = json.loads(json.dumps(INTRADAY_DOC))
+    doc["data"][0]["volume"] = 3.0
+    put(lake["intr"], "cripto/delta_daily_2024-01-01.json", doc)
+    listing = spark.createDataFrame(
+        [(1, "a.json", "intraday", json.dumps(doc))], "file_id long, path string, feed string, content string"
+    )
+    extra = tuple(extra_field_list(surface_extra_fields(listing), "intraday"))
+    assert extra == (("item", "volume"),)
+    target = os.path.join(lake["root"], "wide")
+    drain(start_bronze(spark, lake["intr"], "intraday", target, os.path.join(lake["root"], "cp-wide"), extra=extra))
+    wide = read_bronze(spark, target, "intraday", widened=True)
+    values = sorted((r.source_file, r.seq, r.item_volume) for r in wide.collect())
+    assert values == [
+        ("cripto/alpha_daily_2024-01-01.json", 0, None),
+        ("cripto/alpha_daily_2024-01-01.json", 1, None),
+        ("cripto/delta_daily_2024-01-01.json", 0, "3"),
+        ("cripto/delta_daily_2024-01-01.json", 1, None),
+    ]
+
+
+def test_canonical_silver_joins_the_series(lake):
+    p = lake["make"]()
+    p.canonical = True
+    p.run()
+    assert {r.asset_name for r in p.silver_table().collect()} == {"alpha"}
