@@ -1,7 +1,7 @@
 """Price-series analytics over the unified quote table.
 
 Every function takes the quote table as a DataFrame and returns a lazy
-DataFrame; nothing is gathered onto the driver. Order within an asset is
+DataFrame; nothing is gathered onto Spark's driver. Order within an asset is
 the key (ts, source_file, seq) with remaining ties broken by price
 ascending, NULL first, so results never depend on row arrival order.
 

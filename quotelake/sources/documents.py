@@ -6,7 +6,7 @@ writer picks its own part-file names, so the documents are rendered in the
 JVM with `to_json(..., pretty)` and written from the executors by a
 `mapInPandas` step: each task writes its own rows, atomically through a
 temporary name in the target folder, and reports what it wrote. No
-document passes through the driver.
+document passes through Spark's driver.
 """
 
 from __future__ import annotations

@@ -139,7 +139,7 @@ def ensure_document_schema(spark: SparkSession, folder: str, schema_file: str) -
 
     Later runs read the stored schema instead of inferring again. Inference
     is one distributed aggregation (`schema_of_variant_agg`); only the
-    resulting schema text reaches the driver.
+    resulting schema text reaches Spark's driver.
     """
     path = local_path(schema_file)
     if os.path.exists(path):
