@@ -38,6 +38,28 @@ def unknown_intraday(quotes: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def history_requests(bars: DataFrame, as_of, dest: str) -> Callable[[DataFrame, int], None]:
+    """A callback that requests the history load of newly seen assets.
+
+    For each micro-batch it writes the clean daily closes of the new assets
+    into `dest`, partition `epoch=<batch>`, with dynamic overwrite, so a
+    replayed batch replaces its own request instead of repeating it.
+    """
+    from quotelake.operators.collection import clean_daily_closes
+
+    def request(fresh: DataFrame, epoch: int) -> None:
+        closes = clean_daily_closes(bars, as_of).join(fresh, "asset_name", "left_semi")
+        (
+            closes.withColumn("epoch", F.lit(epoch).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("epoch")
+            .parquet(dest)
+        )
+
+    return request
+
+
 class NewAssetWatch:
     """Detect unknown intraday assets in a stream of silver files."""
 
