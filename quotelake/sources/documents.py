@@ -4,8 +4,8 @@ Landing files have fixed names (`cripto/<asset>_daily_<day>.json`), and a
 rerun must replace a document rather than add a second one. Spark's JSON
 writer picks its own part-file names, so the documents are rendered in the
 JVM with `to_json(..., pretty)` and written from the executors by a
-`mapInPandas` step: each task writes its own rows, atomically through a
-temporary name in the target folder, and reports what it wrote. No
+`mapInPandas` step through pyarrow's file systems (local, HDFS or object
+stores): each task writes its own rows and reports what it wrote. No
 document passes through Spark's driver.
 """
 
@@ -36,21 +36,33 @@ def render(document: Column) -> Column:
     return F.to_json(document, JSON_OPTIONS)
 
 
-def _writer(root: str):
-    base = local_path(root)
+def _filesystem(root: str):
+    """The pyarrow file system of `root` and the root's path within it."""
+    from pyarrow import fs
+
+    if "://" in root and not root.startswith("file:"):
+        return fs.FileSystem.from_uri(root)
+    return fs.LocalFileSystem(), os.path.abspath(local_path(root))
 
+
+def _writer(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, base = _filesystem(root)
+        local = filesystem.type_name == "local"
         for batch in batches:
             sizes = []
             for rel, text in zip(batch["path"], batch["text"]):
-                target = os.path.join(base, rel)
-                folder = os.path.dirname(target)
-                os.makedirs(folder, exist_ok=True)
+                target = f"{base.rstrip('/')}/{rel}"
+                folder = target.rsplit("/", 1)[0]
+                filesystem.create_dir(folder, recursive=True)
                 data = text.encode("utf-8")
-                tmp = os.path.join(folder, f".{os.path.basename(target)}.{uuid.uuid4().hex}.tmp")
-                with open(tmp, "wb") as fh:
-                    fh.write(data)
-                os.replace(tmp, target)
+                # Locally a rename publishes the document atomically; an
+                # object store publishes a whole object on a single write.
+                staging = f"{folder}/.{target.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.tmp" if local else target
+                with filesystem.open_output_stream(staging) as out:
+                    out.write(data)
+                if local:
+                    filesystem.move(staging, target)
                 sizes.append(len(data))
             yield pd.DataFrame({"path": batch["path"], "bytes": pd.Series(sizes, dtype="int64")})
 
