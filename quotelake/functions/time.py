@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
-# Text layout of timestamps in landing documents and envelopes.
-TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# Exact shape of that layout; anything else is not a timestamp.
+# Exact shape of timestamps in landing documents and envelopes,
+# `yyyy-MM-dd HH:mm:ss`; anything else is not a timestamp.
 TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 TEXT_GROUPS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 

@@ -18,11 +18,8 @@ from quotelake.sources.tables import INTRADAY, QUOTE_FLOAT_COLUMNS
 # Columns that record how a row was loaded rather than what it says.
 BOOKKEEPING = ("seq", "batch_id")
 
-# Row rules planned for loads, in reporting order, as (name, broken-when).
-RULE_NAMES = ("price_invalid", "timestamp_invalid", "asset_missing", "source_missing")
-
-
 def rule_violations() -> list[tuple[str, Column]]:
+    """Row rules planned for loads, in reporting order, as (name, broken-when)."""
     price = F.col("price_usd")
     return [
         ("price_invalid", price.isNull() | F.isnan(price) | (price < 0)),

@@ -209,3 +209,11 @@ def test_canonical_silver_joins_the_series(lake):
     p.canonical = True
     p.run()
     assert {r.asset_name for r in p.silver_table().collect()} == {"alpha"}
+
+
+def test_layer_namespaces_are_created_once(spark):
+    from quotelake.streaming.ingest import ensure_namespaces
+
+    ensure_namespaces(spark, ("bronze_test", "silver_test"))
+    ensure_namespaces(spark, ("bronze_test", "silver_test"))
+    assert spark.catalog.databaseExists("bronze_test") and spark.catalog.databaseExists("silver_test")
