@@ -377,8 +377,7 @@ def daily_change(quotes: DataFrame) -> DataFrame:
     change compares it with the close of the asset's previous day that has
     one. The window runs over one row per asset-day.
     """
-    points = priced_points(quotes).where(F.col("price_usd").isNotNull()).withColumn("day", utc_date("ts"))
-    closes = positional_ends(points, ["asset_name", "day"], first=False).withColumnRenamed("last_price", "close")
+    closes = daily_closes(quotes)
     w = Window.partitionBy("asset_name").orderBy("day")
     return closes.select(
         "asset_name",
@@ -388,6 +387,31 @@ def daily_change(quotes: DataFrame) -> DataFrame:
     )
 
 
+def daily_closes(quotes: DataFrame) -> DataFrame:
+    """Each asset's last known price per UTC day, in quote order."""
+    points = priced_points(quotes).where(F.col("price_usd").isNotNull()).withColumn("day", utc_date("ts"))
+    return positional_ends(points, ["asset_name", "day"], first=False).withColumnRenamed("last_price", "close")
+
+
+def rolling_return(quotes: DataFrame, days: int = 7) -> DataFrame:
+    """Appreciation over the trailing `days` days, per asset and UTC day.
+
+    The base is the close of the asset's latest day at least `days` days
+    earlier; NULL when there is none or it is 0. A range window over one row
+    per asset-day.
+    """
+    closes = daily_closes(quotes).withColumn("_d", F.unix_date("day"))
+    trailing = (
+        Window.partitionBy("asset_name").orderBy("_d").rangeBetween(Window.unboundedPreceding, -days)
+    )
+    return closes.select(
+        "asset_name",
+        "day",
+        "close",
+        F.last("close").over(trailing).alias("base_close"),
+    ).withColumn("return_pct", pct_return("base_close", "close"))
+
+
 def liquidity_ranking(quotes: DataFrame) -> DataFrame:
     """Assets ranked by mean daily volume, most liquid first, ties by name."""
     w = Window.orderBy(F.desc("mean_daily_volume"), F.asc("asset_name"))

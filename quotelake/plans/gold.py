@@ -125,6 +125,10 @@ def daily_change(spark: SparkSession, root: str) -> DataFrame:
     return series.daily_change(tables.quotes(spark, root))
 
 
+def rolling_return(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    return series.rolling_return(tables.quotes(spark, root), days)
+
+
 def liquidity_ranking(spark: SparkSession, root: str) -> DataFrame:
     return series.liquidity_ranking(tables.quotes(spark, root))
 
