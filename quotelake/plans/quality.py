@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import collection, quality
 from quotelake.plans import defaults
+from quotelake.session import fresh_dir
 from quotelake.sources import tables
 
 
@@ -61,8 +62,27 @@ def new_assets(spark: SparkSession, root: str) -> DataFrame:
     return collection.new_assets(tables.quotes(spark, root), tables.registry(spark, root))
 
 
-def new_asset_history(spark: SparkSession, root: str, as_of: str = defaults.AS_OF) -> DataFrame:
-    return collection.new_asset_history(
+def new_asset_history(spark: SparkSession, root: str, as_of: str = defaults.AS_OF, out: str | None = None) -> DataFrame:
+    """Daily history of newly detected assets, appended once to a history-load table.
+
+    The rows go to `<out>/history_load`, partition `as_of=<run date>`,
+    written with dynamic overwrite: rerunning a day replaces that day's
+    selection instead of appending it twice.
+    """
+    from pyspark.sql import functions as F
+
+    from quotelake.functions.time import lit_utc, utc_date
+
+    selected = collection.new_asset_history(
         tables.quotes(spark, root), tables.registry(spark, root), tables.daily_bars(spark, root), as_of
     )
+    dest = f"{out or fresh_dir(spark, 'history-load')}/history_load"
+    (
+        selected.withColumn("as_of", F.date_format(utc_date(lit_utc(as_of)), "yyyy-MM-dd"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("as_of")
+        .parquet(dest)
+    )
+    return spark.read.parquet(dest).drop("as_of")
 
