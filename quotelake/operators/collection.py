@@ -85,8 +85,13 @@ def spread(df: DataFrame) -> DataFrame:
     unsplittable files), a round-robin repartition lets every core parse;
     otherwise the scan's own partitions are kept and nothing is shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # A Spark Connect session exposes neither; keep the scan's partitions.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def with_parsed(payloads: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.conf.get("spark.master", "")
+    return master.startswith("local")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,18 +29,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises on a cluster session that names none, instead of silently writing
     to one machine's disk.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    try:
+        sc = spark.sparkContext
+        current = sc.getCheckpointDir()
+    except Exception:
+        # Spark Connect: only the session configuration is visible.
+        sc, current = None, None
+    root = current or spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if root:
-        if not sc.getCheckpointDir():
+        if sc is not None and not current:
             sc.setCheckpointDir(root)
-        return sc.getCheckpointDir() or root
+            return sc.getCheckpointDir() or root
+        return root
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="quotelake-")
     spark.conf.set(CHECKPOINT_DIR_CONF, root)
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    if sc is not None:
+        sc.setCheckpointDir(root)
+        return sc.getCheckpointDir() or root
+    return root
 
 
 def local_path(path: str) -> str:
