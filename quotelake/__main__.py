@@ -32,14 +32,14 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quotelake", description="Run one quotelake job.")
     parser.add_argument("job", help="job name, e.g. rank_returns")
     parser.add_argument("root", help="folder holding the tables as <name>.parquet")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here as Parquet (a new folder)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"quotelake-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"quotelake-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = find_job(args.job)(spark, args.root)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -167,8 +167,8 @@ def gold_price_views(spark: SparkSession, root: str, out: str | None = None) ->
     """
     dest = out or fresh_dir(spark, "gold")
     views = gold_views(tables.quotes(spark, root))
-    views.price_series.write.mode("overwrite").parquet(f"{dest}/price_series")
-    views.changes.write.mode("overwrite").parquet(f"{dest}/defined_changes")
-    views.hourly_boxes.write.mode("overwrite").parquet(f"{dest}/hourly_distribution")
-    views.hourly_outliers.write.mode("overwrite").parquet(f"{dest}/hourly_outliers")
+    views.price_series.write.mode("errorifexists").parquet(f"{dest}/price_series")
+    views.changes.write.mode("errorifexists").parquet(f"{dest}/defined_changes")
+    views.hourly_boxes.write.mode("errorifexists").parquet(f"{dest}/hourly_distribution")
+    views.hourly_outliers.write.mode("errorifexists").parquet(f"{dest}/hourly_outliers")
     return views.ranking
