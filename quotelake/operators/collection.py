@@ -314,21 +314,34 @@ def history_document(envelopes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- daily run
 
 
-def daily_collection_plan(registry: DataFrame, landing: DataFrame, bars: DataFrame, payloads: DataFrame, as_of):
+def run_outcomes(payloads: DataFrame, as_of) -> DataFrame:
+    """The latest response of each asset for one run, with its outcome and points."""
+    run = payloads.where(F.col("as_of") == lit_utc(as_of))
+    outcomes = with_outcome(run).drop("body")
+    return _latest_per_run(outcomes)
+
+
+def daily_collection_plan(registry: DataFrame, landing: DataFrame, bars: DataFrame, outcomes: DataFrame, as_of):
     """The run's report and the documents it writes.
 
-    Returns (report, history envelopes, intraday envelopes).
+    `outcomes` is `run_outcomes` for the same run time. Returns (report,
+    history envelopes, intraday envelopes). The report's history counts are
+    a hash count of the qualifying bars, independent of the packing.
     """
     present = landed_history(landing, as_of).withColumn("_present", F.lit(True))
     lacking = registry.join(present, "asset_name", "left_anti")
     history = pack_history_envelopes(bars, lacking, as_of)
-    run = with_outcome(payloads.where(F.col("as_of") == lit_utc(as_of)))
-    latest = _latest_per_run(run)
+    written = (
+        clean_daily_closes(bars, as_of)
+        .join(lacking.select("asset_name"), "asset_name", "left_semi")
+        .groupBy("asset_name")
+        .agg(F.count(F.lit(1)).alias("_written"))
+    )
     report = (
         registry.select("asset_name", "ticker")
         .join(present, "asset_name", "left")
-        .join(history.select("asset_name", F.col("total_records").alias("_written")), "asset_name", "left")
-        .join(latest.select("asset_name", "status", "kept"), "asset_name", "left")
+        .join(written, "asset_name", "left")
+        .join(outcomes.select("asset_name", "status", "kept"), "asset_name", "left")
         .select(
             "asset_name",
             "ticker",
@@ -342,7 +355,7 @@ def daily_collection_plan(registry: DataFrame, landing: DataFrame, bars: DataFra
         )
     )
     registered = registry.select("asset_name")
-    intraday = intraday_envelopes(latest.join(registered, "asset_name", "left_semi"))
+    intraday = intraday_envelopes(outcomes.join(registered, "asset_name", "left_semi"))
     return report, history, intraday
 
 
