@@ -127,3 +127,53 @@ def test_clean_closes_and_history_envelopes(spark):
     assert [d.timestamp for d in env[0].data] == ["2023-12-28 00:00:00", "2023-12-31 00:00:00"]
     assert env[0].total_records == 2
     assert collection.attach_ticker(bars, registry).count() == 6
+
+
+def _tables(spark, root, **frames):
+    for name, (rows, ddl) in frames.items():
+        spark.createDataFrame(rows, ddl).write.parquet(os.path.join(root, f"{name}.parquet"))
+
+
+def test_daily_run_lands_documents_and_reruns_in_place(spark, tmp_path):
+    from quotelake.plans import collection as jobs
+
+    root, out = str(tmp_path / "tables"), str(tmp_path / "landing")
+    as_of = dt.datetime(2024, 1, 2, 6, 0, 0)
+    _tables(
+        spark,
+        root,
+        asset_registry=(
+            [("alpha", "ALP-USD", dt.date(2020, 1, 1), as_of), ("beta", "BET-USD", dt.date(2020, 1, 1), as_of),
+             ("gamma", "GAM-USD", dt.date(2020, 1, 1), as_of)],
+            "asset_name string, ticker string, listed_on date, added_at timestamp",
+        ),
+        landing_files=(
+            [(1, "store://landing/historico/alpha_historico.json", "history", as_of - dt.timedelta(days=1), "{}")],
+            "file_id long, path string, feed string, modified_at timestamp, content string",
+        ),
+        daily_bars=(
+            [("beta", dt.datetime(2023, 12, 30), 1.0, 2.0, 0.5, 1.5, 10.0),
+             ("beta", dt.datetime(2023, 12, 31), 1.0, 2.0, 0.5, 1.7, 10.0)],
+            BARS_DDL,
+        ),
+        price_payloads=(
+            [(1, "alpha", as_of, as_of, 200, BODY), (2, "beta", as_of, as_of, 200, "{}")],
+            PAYLOAD_DDL,
+        ),
+    )
+    first = {r.asset_name: tuple(r)[2:] for r in jobs.daily_collection_run(spark, root, "2024-01-02 06:00:00", out).collect()}
+    assert first == {
+        "alpha": ("present", None, "ok", 4),
+        "beta": ("written", 2, "empty", 0),
+        "gamma": ("no_data", None, "missing", None),
+    }
+    files = sorted(os.path.relpath(os.path.join(d, f), out) for d, _, fs in os.walk(out) for f in fs)
+    assert files == ["cripto/alpha_daily_2024-01-01.json", "historico/beta_historico.json"]
+    again = {r.asset_name: tuple(r)[2:] for r in jobs.daily_collection_run(spark, root, "2024-01-02 06:00:00", out).collect()}
+    assert again == first
+    files_again = sorted(os.path.relpath(os.path.join(d, f), out) for d, _, fs in os.walk(out) for f in fs)
+    assert files_again == files
+    with open(os.path.join(out, "historico/beta_historico.json")) as fh:
+        doc = json.load(fh)
+    assert doc["metadata"]["ticker"] == "BET-USD" and doc["metadata"]["total_records"] == 2
+    assert [d["price_usd"] for d in doc["data"]] == [1.5, 1.7]
