@@ -96,8 +96,8 @@ def price_series(quotes: DataFrame) -> DataFrame:
     )
 
 
-# Copies of one quote beyond this count are re-expanded in chunks of this
-# size spread over many tasks, so one hot group of copies never lands in a
+# Copies of one quote are re-expanded in chunks of at most this size,
+# spread over many tasks, so one hot group of copies never lands in a
 # single task.
 COPY_CHUNK = 10_000
 
@@ -105,23 +105,22 @@ COPY_CHUNK = 10_000
 def expand_copies(rows: DataFrame, count: str, chunk: int = COPY_CHUNK) -> DataFrame:
     """Repeat each row `count` times, adding the copy number `_copy` (from 1).
 
-    Rows with few copies are expanded where they are; rows with many are
-    first split into chunks, hash-partitioned over the cluster, and expanded
-    chunk by chunk in parallel.
+    Each row's copies are split into chunks of at most `chunk`, the chunks
+    are hash-partitioned over the cluster, and every task expands its own
+    chunks: a row with a billion copies becomes many small tasks, and the
+    output is balanced whatever the input partitioning was.
     """
-    few = rows.where(F.col(count) <= chunk).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(count))))
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = rows.where(F.col(count) > chunk).withColumn(
+    chunked = rows.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / chunk).cast("long")))
     )
     first = F.col("_chunk") * chunk + 1
     last = F.least((F.col("_chunk") + 1) * chunk, F.col(count))
-    many = (
-        chunks.repartition(parts, *[c for c in rows.columns], "_chunk")
+    return (
+        chunked.repartition(parts, *rows.columns, "_chunk")
         .withColumn("_copy", F.explode(F.sequence(first, last)))
         .drop("_chunk")
     )
-    return few.unionByName(many)
 
 
 def pct_changes(quotes: DataFrame, fill_nulls: bool = True) -> DataFrame:
