@@ -166,9 +166,13 @@ def gold_price_views(spark: SparkSession, root: str, out: str | None = None) ->
     checkpoint root.
     """
     dest = out or fresh_dir(spark, "gold")
-    views = gold_views(tables.quotes(spark, root))
+    quotes = tables.quotes(spark, root)
+    views = gold_views(quotes)
     views.price_series.write.mode("errorifexists").parquet(f"{dest}/price_series")
     views.changes.write.mode("errorifexists").parquet(f"{dest}/defined_changes")
     views.hourly_boxes.write.mode("errorifexists").parquet(f"{dest}/hourly_distribution")
-    views.hourly_outliers.write.mode("errorifexists").parquet(f"{dest}/hourly_outliers")
+    # The outliers reuse the written box statistics instead of recomputing
+    # the exact quartiles.
+    boxes = spark.read.parquet(f"{dest}/hourly_distribution")
+    distribution.hourly_outliers(quotes, stats=boxes).write.mode("errorifexists").parquet(f"{dest}/hourly_outliers")
     return views.ranking

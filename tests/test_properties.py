@@ -106,3 +106,20 @@ def test_flatten_undoes_pack(spark, sf001, scratch):
     declared = {r.source_file: r.total_records for r in flat.select("source_file", "total_records").distinct().collect()}
     counted = {r.source_file: r["count"] for r in flat.groupBy("source_file").count().collect()}
     assert declared == counted
+
+
+def test_gold_run_writes_its_views(spark, sf001, scratch):
+    ranking = gold.gold_price_views(spark, sf001, out=scratch)
+    assert spark_rows(ranking) == spark_rows(series.rank_returns(tables.quotes(spark, sf001)))
+    quotes = tables.quotes(spark, sf001)
+    written = spark.read.parquet(os.path.join(scratch, "hourly_outliers"))
+    assert spark_rows(written) == spark_rows(distribution.hourly_outliers(quotes))
+    assert spark.read.parquet(os.path.join(scratch, "defined_changes")).count() == series.defined_changes(quotes).count()
+
+
+def test_command_line_writes_a_job(spark, sf001, scratch):
+    from quotelake.__main__ import main
+
+    target = os.path.join(scratch, "ranking")
+    assert main(["rank_returns", sf001, "--out", target]) == 0
+    assert spark_rows(spark.read.parquet(target)) == spark_rows(gold.rank_returns(spark, sf001))
