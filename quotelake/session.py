@@ -70,3 +70,48 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     path = os.path.join(local_path(root), name)
     os.makedirs(path, exist_ok=False)
     return path
+
+
+def _filesystem(path: str):
+    """The pyarrow file system of `path` and the path within it."""
+    from pyarrow import fs
+
+    if "://" in path and not path.startswith("file:"):
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), os.path.abspath(local_path(path))
+
+
+def exists(path: str) -> bool:
+    """Whether a file or folder exists, on any file system pyarrow knows."""
+    from pyarrow import fs
+
+    filesystem, inner = _filesystem(path)
+    return filesystem.get_file_info(inner).type != fs.FileType.NotFound
+
+
+def children(path: str) -> list[str]:
+    """Names directly inside a folder; empty when it does not exist."""
+    from pyarrow import fs
+
+    filesystem, inner = _filesystem(path)
+    if filesystem.get_file_info(inner).type != fs.FileType.Directory:
+        return []
+    return [info.base_name for info in filesystem.get_file_info(fs.FileSelector(inner))]
+
+
+def make_dirs(path: str) -> None:
+    filesystem, inner = _filesystem(path)
+    filesystem.create_dir(inner, recursive=True)
+
+
+def read_text(path: str) -> str:
+    filesystem, inner = _filesystem(path)
+    with filesystem.open_input_stream(inner) as fh:
+        return fh.read().decode("utf-8")
+
+
+def write_text(path: str, text: str) -> None:
+    filesystem, inner = _filesystem(path)
+    filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(inner) as fh:
+        fh.write(text.encode("utf-8"))

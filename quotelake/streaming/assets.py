@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.operators.collection import clean_daily_closes
-from quotelake.session import local_path
+from quotelake.session import exists, make_dirs
 from quotelake.sources.tables import INTRADAY
 
 SEEN_SCHEMA = T.StructType(
@@ -78,7 +78,7 @@ class NewAssetWatch:
         self.seen = os.path.join(root, "seen")
         self.checkpoint = os.path.join(root, "checkpoint")
         self.on_new = on_new
-        os.makedirs(local_path(root), exist_ok=True)
+        make_dirs(root)
 
     def _record(self, updates: DataFrame, epoch: int) -> None:
         rows = updates.withColumn("epoch", F.lit(epoch).cast("long"))
@@ -89,7 +89,7 @@ class NewAssetWatch:
             self.on_new(fresh, epoch)
 
     def _seen_before(self, epoch: int) -> DataFrame:
-        if not os.path.isdir(local_path(self.seen)):
+        if not exists(self.seen):
             return self.spark.createDataFrame([], "asset_name string")
         return self.spark.read.schema(SEEN_SCHEMA).parquet(self.seen).where(F.col("epoch") < epoch).select("asset_name")
 
@@ -114,7 +114,7 @@ class NewAssetWatch:
 
     def assets(self) -> DataFrame:
         """Every new asset with its first batch and its rows so far."""
-        if not os.path.isdir(local_path(self.seen)):
+        if not exists(self.seen):
             return self.spark.createDataFrame([], "asset_name string, first_batch_id long, rows long")
         seen = self.spark.read.schema(SEEN_SCHEMA).parquet(self.seen)
         latest = Window.partitionBy("asset_name").orderBy(F.desc("epoch"))

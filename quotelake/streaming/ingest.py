@@ -34,7 +34,7 @@ from quotelake.operators.landing import (
     history_bronze,
     intraday_bronze,
 )
-from quotelake.session import local_path
+from quotelake.session import children, exists, local_path, make_dirs, read_text, write_text
 from quotelake.sources.landing import relative_path
 from quotelake.streaming.validation import accepted, rejected_with_rules
 
@@ -106,8 +106,7 @@ def ensure_layers(root: str) -> dict[str, str]:
         "schemas": os.path.join(root, "schemas"),
     }
     for path in layout.values():
-        if "://" not in path or path.startswith("file:"):
-            os.makedirs(local_path(path), exist_ok=True)
+        make_dirs(path)
     return layout
 
 
@@ -121,7 +120,8 @@ def landing_stream(spark: SparkSession, folder: str, path_prefix: str = "") -> D
     `folder`, prefixed with `path_prefix` (the store's name for the folder),
     so lineage shows the landing path rather than the mount point.
     """
-    base = os.path.abspath(local_path(folder)).rstrip("/")
+    remote = "://" in folder and not folder.startswith("file:")
+    base = folder.rstrip("/") if remote else os.path.abspath(local_path(folder)).rstrip("/")
     raw = (
         spark.readStream.format("text")
         .option("wholetext", True)
@@ -142,19 +142,15 @@ def ensure_document_schema(spark: SparkSession, folder: str, schema_file: str) -
     is one distributed aggregation (`schema_of_variant_agg`); only the
     resulting schema text reaches Spark's driver.
     """
-    path = local_path(schema_file)
-    if os.path.exists(path):
-        with open(path) as fh:
-            return json.load(fh)["schema"]
+    if exists(schema_file):
+        return json.loads(read_text(schema_file))["schema"]
     docs = spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True).load(folder)
     inferred = docs.agg(F.schema_of_variant_agg(F.try_parse_json("value")).alias("schema")).first()
     schema = inferred["schema"] if inferred else None
     if not schema:
         # Nothing landed yet: infer on a later run.
         return None
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w") as fh:
-        json.dump({"schema": schema}, fh)
+    write_text(schema_file, json.dumps({"schema": schema}))
     return schema
 
 
@@ -246,15 +242,11 @@ def append_batch(silver: str, cluster_keys=("asset_name", "ts")) -> Callable[[Da
 
 
 def _has_data(path: str) -> bool:
-    p = local_path(path)
-    if not os.path.isdir(p):
-        return False
-    return any(name.startswith("batch_id=") for name in os.listdir(p))
+    return any(name.startswith("batch_id=") for name in children(path))
 
 
 def _has_checkpoint(path: str) -> bool:
-    p = local_path(path)
-    return os.path.isdir(os.path.join(p, "offsets")) and bool(os.listdir(os.path.join(p, "offsets")))
+    return bool(children(f"{path.rstrip('/')}/offsets"))
 
 
 def start_silver(
@@ -361,7 +353,7 @@ class LandingToSilver:
 
     def run_bronze(self) -> None:
         for folder in (self.history_folder, self.intraday_folder):
-            os.makedirs(local_path(folder), exist_ok=True)
+            make_dirs(folder)
         self._bronze(HISTORY, self.history_folder)
         ensure_document_schema(self.spark, self.intraday_folder, self.schema_file)
         self._bronze(INTRADAY, self.intraday_folder)
