@@ -18,10 +18,12 @@ from quotelake.sources import tables
 
 
 def first_last_price(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest and latest price of each asset, by position in quote order."""
     return series.first_last_price(tables.quotes(spark, root))
 
 
 def period_return(spark: SparkSession, root: str) -> DataFrame:
+    """Each asset's appreciation in percent from its first to its last price."""
     return series.period_return(tables.quotes(spark, root))
 
 
@@ -31,6 +33,7 @@ def rank_returns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def canonical_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Silver with history rows renamed from ticker to registered asset name."""
     return series.canonical_quotes(tables.quotes(spark, root), tables.registry(spark, root))
 
 
@@ -42,98 +45,122 @@ def rank_returns_canonical(spark: SparkSession, root: str) -> DataFrame:
 def window_return(
     spark: SparkSession, root: str, start: str = defaults.WINDOW_START, end: str = defaults.WINDOW_END
 ) -> DataFrame:
+    """Appreciation of each asset between two instants, start included, end excluded."""
     return series.window_return(tables.quotes(spark, root), start, end)
 
 
 def price_series(spark: SparkSession, root: str) -> DataFrame:
+    """One price per asset and instant, repeated instants averaged: the price chart's data."""
     return series.price_series(tables.quotes(spark, root))
 
 
 def pct_change(spark: SparkSession, root: str) -> DataFrame:
+    """Row-to-row percent change per asset, missing prices carried forward."""
     return series.pct_changes(tables.quotes(spark, root))
 
 
 def defined_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Change rows with asset, time, own price and change all present: the change chart's data."""
     return series.defined_changes(tables.quotes(spark, root))
 
 
 def change_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean and sample standard deviation of each asset's defined changes."""
     return series.change_volatility(tables.quotes(spark, root))
 
 
 def hourly_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot statistics of price per asset and UTC hour, exact quartiles."""
     return distribution.hourly_distribution(tables.quotes(spark, root))
 
 
 def approx_hourly_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly box-plot statistics with sketch quartiles, for very large groups."""
     return distribution.hourly_distribution(tables.quotes(spark, root), approx=True)
 
 
 def hourly_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes beyond the fences of their asset-hour box plot."""
     return distribution.hourly_outliers(tables.quotes(spark, root))
 
 
 def asset_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot statistics of price per asset, exact quartiles."""
     return distribution.asset_distribution(tables.quotes(spark, root))
 
 
 def approx_asset_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per-asset box-plot statistics with sketch quartiles, for very long series."""
     return distribution.asset_distribution(tables.quotes(spark, root), approx=True)
 
 
 def asset_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes beyond the fences of their asset's box plot."""
     return distribution.asset_outliers(tables.quotes(spark, root))
 
 
 def asset_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, priced rows, minimum, maximum and mean price per asset."""
     return series.asset_stats(tables.quotes(spark, root))
 
 
 def top_mean_price(spark: SparkSession, root: str, k: int = defaults.TOP_K) -> DataFrame:
+    """The k assets with the highest mean price."""
     return series.top_mean_price(tables.quotes(spark, root), k)
 
 
 def top_price_stddev(spark: SparkSession, root: str, k: int = defaults.TOP_K) -> DataFrame:
+    """The k assets with the largest sample standard deviation of price."""
     return series.top_price_stddev(tables.quotes(spark, root), k)
 
 
 def top_mean_volume(spark: SparkSession, root: str, k: int = defaults.TOP_K) -> DataFrame:
+    """The k assets with the highest mean volume per quote."""
     return series.top_mean_volume(tables.quotes(spark, root), k)
 
 
 def mean_daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Liquidity: each asset's daily volume totals, averaged over its days with volume."""
     return series.mean_daily_volume(tables.quotes(spark, root))
 
 
 def volume_price_corr(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of volume and price within each asset."""
     return series.volume_price_corr(tables.quotes(spark, root))
 
 
 def volume_price_corr_across_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of assets' mean volume with their mean price."""
     return series.volume_price_corr_across_assets(tables.quotes(spark, root))
 
 
 def asset_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Size, mean price, volatility, appreciation, liquidity and correlation per asset."""
     return series.asset_scorecard(tables.quotes(spark, root))
 
 
 def feed_close_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """History close against the last intraday price, per registered asset and day."""
     return series.feed_close_agreement(tables.quotes(spark, root), tables.registry(spark, root))
 
 
 def daily_change(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day change of each asset's last known price per UTC day."""
     return series.daily_change(tables.quotes(spark, root))
 
 
 def rolling_return(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Appreciation over the trailing `days` days of daily closes, per asset and day."""
     return series.rolling_return(tables.quotes(spark, root), days)
 
 
 def liquidity_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Assets ranked by mean daily volume, most liquid first."""
     return series.liquidity_ranking(tables.quotes(spark, root))
 
 
 def intraday_day_range(spark: SparkSession, root: str) -> DataFrame:
+    """Per intraday asset and day: open, close, low, high and range in percent."""
     return series.intraday_day_range(tables.quotes(spark, root))
 
 

@@ -13,54 +13,67 @@ from quotelake.sources import tables
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per column in one pass; NaN counts as missing in float columns."""
     return quality.null_profile(tables.quotes(spark, root))
 
 
 def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows repeated on every column but the load bookkeeping, with their counts."""
     return quality.duplicate_rows(tables.quotes(spark, root))
 
 
 def negative_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose price is below zero."""
     return quality.negative_prices(tables.quotes(spark, root))
 
 
 def future_quotes(spark: SparkSession, root: str, as_of: str = defaults.AS_OF) -> DataFrame:
+    """Rows stamped after the check's run time."""
     return quality.future_quotes(tables.quotes(spark, root), as_of)
 
 
 def rows_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per UTC date over all assets."""
     return quality.rows_per_day(tables.quotes(spark, root))
 
 
 def summary_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Row count, exact distinct assets, lowest and highest price."""
     return quality.summary_stats(tables.quotes(spark, root))
 
 
 def approx_distinct_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct asset names by HyperLogLog++, within a few percent."""
     return quality.approx_distinct_assets(tables.quotes(spark, root))
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """(asset, instant) pairs present more than once, redeliveries included."""
     return quality.duplicate_keys(tables.quotes(spark, root))
 
 
 def coverage_gaps(spark: SparkSession, root: str, until: str = defaults.COVERAGE_UNTIL) -> DataFrame:
+    """Days without rows since each asset first appeared, up to `until`."""
     return quality.coverage_gaps(tables.quotes(spark, root), until)
 
 
 def hourly_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each intraday asset-day has 24 rows, one per UTC hour."""
     return quality.hourly_completeness(tables.quotes(spark, root))
 
 
 def file_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Rows loaded per landing file against the count the file declared."""
     return quality.file_lineage(tables.quotes(spark, root))
 
 
 def silver_quality_checks(spark: SparkSession, root: str, as_of: str = defaults.AS_OF) -> DataFrame:
+    """Every quality figure as one long (check, subject, value) table."""
     return quality.silver_quality_checks(tables.quotes(spark, root), as_of)
 
 
 def new_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Intraday asset names the registry does not know, with first sighting."""
     return collection.new_assets(tables.quotes(spark, root), tables.registry(spark, root))
 
 
