@@ -16,6 +16,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from quotelake.plans import collection, gold, maintenance, quality
+from quotelake.sources.sinks import write_parquet
 
 MODULES = (gold, quality, collection, maintenance)
 
@@ -39,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"quotelake-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = find_job(args.job)(spark, args.root)
     if args.out:
-        result.write.mode("errorifexists").parquet(args.out)
+        write_parquet(result, args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

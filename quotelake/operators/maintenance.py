@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators.quality import failed_rules
+from quotelake.sources.sinks import write_parquet
 
 DEFAULT_CLUSTER_KEYS = ("asset_name", "ts")
 
@@ -30,7 +31,7 @@ def cluster(df: DataFrame, keys: Sequence[str] = DEFAULT_CLUSTER_KEYS) -> DataFr
 
 
 def write_table(df: DataFrame, dest: str) -> None:
-    df.write.mode("errorifexists").parquet(dest)
+    write_parquet(df, dest)
 
 
 def repoint(spark: SparkSession, view: str, dest: str) -> DataFrame:

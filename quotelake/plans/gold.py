@@ -15,6 +15,7 @@ from quotelake.operators import distribution, series
 from quotelake.plans import defaults
 from quotelake.session import fresh_dir
 from quotelake.sources import tables
+from quotelake.sources.sinks import write_parquet
 
 
 def first_last_price(spark: SparkSession, root: str) -> DataFrame:
@@ -195,11 +196,11 @@ def gold_price_views(spark: SparkSession, root: str, out: str | None = None) ->
     dest = out or fresh_dir(spark, "gold")
     quotes = tables.quotes(spark, root)
     views = gold_views(quotes)
-    views.price_series.write.mode("errorifexists").parquet(f"{dest}/price_series")
-    views.changes.write.mode("errorifexists").parquet(f"{dest}/defined_changes")
-    views.hourly_boxes.write.mode("errorifexists").parquet(f"{dest}/hourly_distribution")
+    write_parquet(views.price_series, f"{dest}/price_series")
+    write_parquet(views.changes, f"{dest}/defined_changes")
+    write_parquet(views.hourly_boxes, f"{dest}/hourly_distribution")
     # The outliers reuse the written box statistics instead of recomputing
     # the exact quartiles.
     boxes = spark.read.parquet(f"{dest}/hourly_distribution")
-    distribution.hourly_outliers(quotes, stats=boxes).write.mode("errorifexists").parquet(f"{dest}/hourly_outliers")
+    write_parquet(distribution.hourly_outliers(quotes, stats=boxes), f"{dest}/hourly_outliers")
     return views.ranking

@@ -10,6 +10,7 @@ from quotelake.operators import collection, quality
 from quotelake.plans import defaults
 from quotelake.session import fresh_dir
 from quotelake.sources import tables
+from quotelake.sources.sinks import write_parquet
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -88,12 +89,7 @@ def new_asset_history(spark: SparkSession, root: str, as_of: str = defaults.AS_O
         tables.quotes(spark, root), tables.registry(spark, root), tables.daily_bars(spark, root), as_of
     )
     dest = f"{out or fresh_dir(spark, 'history-load')}/history_load"
-    (
-        selected.withColumn("as_of", F.date_format(utc_date(lit_utc(as_of)), "yyyy-MM-dd"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("as_of")
-        .parquet(dest)
-    )
+    run_date = F.date_format(utc_date(lit_utc(as_of)), "yyyy-MM-dd")
+    write_parquet(selected.withColumn("as_of", run_date), dest, ("as_of",), replace_partitions=True)
     return spark.read.parquet(dest).drop("as_of")
 

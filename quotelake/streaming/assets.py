@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from quotelake.operators.collection import clean_daily_closes
 from quotelake.session import exists, make_dirs
+from quotelake.sources.sinks import write_parquet
 from quotelake.sources.tables import INTRADAY
 
 SEEN_SCHEMA = T.StructType(
@@ -48,13 +49,7 @@ def history_requests(bars: DataFrame, as_of, dest: str) -> Callable[[DataFrame,
     """
     def request(fresh: DataFrame, epoch: int) -> None:
         closes = clean_daily_closes(bars, as_of).join(fresh, "asset_name", "left_semi")
-        (
-            closes.withColumn("epoch", F.lit(epoch).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(dest)
-        )
+        write_parquet(closes.withColumn("epoch", F.lit(epoch).cast("long")), dest, ("epoch",), replace_partitions=True)
 
     return request
 
@@ -82,7 +77,7 @@ class NewAssetWatch:
 
     def _record(self, updates: DataFrame, epoch: int) -> None:
         rows = updates.withColumn("epoch", F.lit(epoch).cast("long"))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(self.seen)
+        write_parquet(rows, self.seen, partition_by=("epoch",), replace_partitions=True)
         if self.on_new is not None:
             earlier = self._seen_before(epoch)
             fresh = updates.select("asset_name").join(earlier, "asset_name", "left_anti")

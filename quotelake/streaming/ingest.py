@@ -36,6 +36,7 @@ from quotelake.operators.landing import (
 )
 from quotelake.session import children, exists, local_path, make_dirs, read_text, write_text
 from quotelake.sources.landing import relative_path
+from quotelake.sources.sinks import write_parquet
 from quotelake.streaming.validation import accepted, rejected_with_rules
 
 # A landing file older than this is still new to the stream: histories of
@@ -229,14 +230,8 @@ def append_batch(silver: str, cluster_keys=("asset_name", "ts")) -> Callable[[Da
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (
-            out.repartitionByRange(*cluster_keys)
-            .sortWithinPartitions(*cluster_keys)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(silver)
-        )
+        clustered = out.repartitionByRange(*cluster_keys).sortWithinPartitions(*cluster_keys)
+        write_parquet(clustered, silver, partition_by=("batch_id",), replace_partitions=True)
 
     return write
 

@@ -123,3 +123,15 @@ def test_command_line_writes_a_job(spark, sf001, scratch):
     target = os.path.join(scratch, "ranking")
     assert main(["rank_returns", sf001, "--out", target]) == 0
     assert spark_rows(spark.read.parquet(target)) == spark_rows(gold.rank_returns(spark, sf001))
+
+
+def test_written_tables_keep_time_statistics(spark, quotes, scratch):
+    import pyarrow.parquet as pq
+
+    maintenance.cluster_table(spark, quotes, os.path.join(scratch, "stats"))
+    files = [f for f in os.listdir(os.path.join(scratch, "stats")) if f.endswith(".parquet")]
+    meta = pq.ParquetFile(os.path.join(scratch, "stats", files[0])).metadata
+    column = meta.schema.names.index("ts")
+    stats = meta.row_group(0).column(column).statistics
+    assert stats is not None and stats.has_min_max
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
