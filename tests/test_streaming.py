@@ -217,3 +217,17 @@ def test_layer_namespaces_are_created_once(spark):
     ensure_namespaces(spark, ("bronze_test", "silver_test"))
     ensure_namespaces(spark, ("bronze_test", "silver_test"))
     assert spark.catalog.databaseExists("bronze_test") and spark.catalog.databaseExists("silver_test")
+
+
+def test_replayed_bronze_batch_is_not_written_twice(lake, spark):
+    p = lake["make"]()
+    p.run_bronze()
+    before = read_bronze(spark, p.intraday_bronze, "intraday").count()
+    commits = os.path.join(p.cp["intraday"], "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    lake["make"]().run_bronze()
+    assert read_bronze(spark, p.intraday_bronze, "intraday").count() == before
