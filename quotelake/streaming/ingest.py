@@ -328,30 +328,37 @@ class LandingToSilver:
         }
         self.schema_file = os.path.join(self.layout["schemas"], "intraday.json")
 
-    def _bronze(self, feed: str, folder: str) -> None:
+    def _bronze(self, feed: str, folder: str) -> list[StreamingQuery]:
         target = self.history_bronze if feed == HISTORY else self.intraday_bronze
         if not self.validate:
-            drain(start_bronze(self.spark, folder, feed, target, self.cp[feed], self.path_prefix))
-            return
-        drain(start_bronze(self.spark, folder, feed, target, self.cp[feed], self.path_prefix, accepted(feed)))
-        drain(
+            return [start_bronze(self.spark, folder, feed, target, self.cp[feed], self.path_prefix)]
+        return [
+            start_bronze(self.spark, folder, feed, target, self.cp[feed], self.path_prefix, accepted(feed)),
             start_bronze(
                 self.spark,
                 folder,
                 feed,
-                os.path.join(self.layout["quarantine"], feed),
+                f"{self.layout['quarantine']}/{feed}",
                 self.cp[f"{feed}_rejected"],
                 self.path_prefix,
                 rejected_with_rules(feed),
-            )
-        )
+            ),
+        ]
 
     def run_bronze(self) -> None:
+        """Drain every bronze stream; the streams are independent and run together."""
         for folder in (self.history_folder, self.intraday_folder):
             make_dirs(folder)
-        self._bronze(HISTORY, self.history_folder)
         ensure_document_schema(self.spark, self.intraday_folder, self.schema_file)
-        self._bronze(INTRADAY, self.intraday_folder)
+        queries = self._bronze(HISTORY, self.history_folder) + self._bronze(INTRADAY, self.intraday_folder)
+        try:
+            for query in queries:
+                drain(query)
+        finally:
+            # If one stream failed, stop the others rather than leave them running.
+            for query in queries:
+                if query.isActive:
+                    query.stop()
 
     def run_silver(self) -> None:
         drain(
