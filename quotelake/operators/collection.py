@@ -183,14 +183,20 @@ def extraction_report(payloads: DataFrame) -> DataFrame:
 def _latest_per_run(df: DataFrame) -> DataFrame:
     """The response with the latest fetch per (asset, run); ties: highest id.
 
-    Two hash aggregations and two semi-joins, so a run retried many times
-    is combined map-side instead of sorted in one window partition.
+    The choice is made on the key columns alone (two hash aggregations and
+    a semi-join), so a run retried many times is combined map-side; the
+    wide rows then pass through one semi-join on the winning ids.
     """
     run = ["asset_name", "as_of"]
-    latest = df.groupBy(*run).agg(F.max("fetched_at").alias("fetched_at"))
-    at_latest = df.join(latest, [*run, "fetched_at"], "left_semi")
-    winner = at_latest.groupBy(*run).agg(F.max("request_id").alias("request_id"))
-    return at_latest.join(winner.select("request_id"), "request_id", "left_semi")
+    keys = df.select(*run, "fetched_at", "request_id")
+    latest = keys.groupBy(*run).agg(F.max("fetched_at").alias("fetched_at"))
+    winners = (
+        keys.join(latest, [*run, "fetched_at"], "left_semi")
+        .groupBy(*run)
+        .agg(F.max("request_id").alias("request_id"))
+        .select("request_id")
+    )
+    return df.join(winners, "request_id", "left_semi")
 
 
 def intraday_path(asset: Column, day: Column) -> Column:

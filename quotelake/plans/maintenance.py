@@ -11,10 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators import maintenance
+from quotelake.operators import maintenance, quality
 from quotelake.plans import defaults
 from quotelake.session import fresh_dir
 from quotelake.sources import tables
+from quotelake.sources.sinks import write_parquet
 
 
 def read_batches(
@@ -51,11 +52,14 @@ def upsert_corrections(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def validate_quotes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Every row with its failed rules; accepted and quarantined rows are written apart."""
+    """Every row with its failed rules; accepted and quarantined rows are written apart.
+
+    One pass writes both tables, as the two partitions of `<out>/validated`
+    (`outcome=accepted` and `outcome=quarantine`); each partition folder
+    reads as a table of its own.
+    """
     base = out or fresh_dir(spark, "validated")
-    accepted, rejected = maintenance.split_valid(tables.quotes(spark, root))
-    maintenance.write_table(accepted, os.path.join(base, "accepted"))
-    maintenance.write_table(rejected, os.path.join(base, "quarantine"))
-    return spark.read.parquet(os.path.join(base, "accepted")).unionByName(
-        spark.read.parquet(os.path.join(base, "quarantine"))
-    )
+    checked = quality.validate_quotes(tables.quotes(spark, root))
+    outcome = F.when(F.array_size("failed_rules") == 0, F.lit("accepted")).otherwise(F.lit("quarantine"))
+    write_parquet(checked.withColumn("outcome", outcome), f"{base}/validated", partition_by=("outcome",))
+    return spark.read.parquet(f"{base}/validated").drop("outcome")
