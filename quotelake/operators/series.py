@@ -72,14 +72,31 @@ def window_return(quotes: DataFrame, start, end) -> DataFrame:
     return period_return(quotes.where((F.col("ts") >= lo) & (F.col("ts") < hi)))
 
 
-def rank_by_return(returns: DataFrame) -> DataFrame:
-    """Add a distinct 1-based position, best return first, NULL returns last.
+def global_positions(df: DataFrame, ordering: list[Column], name: str = "position") -> DataFrame:
+    """Add distinct 1-based positions in a global order, without one-task windows.
 
-    The input holds one row per asset, so the single ordered window runs
-    over the asset count, not the quote count.
+    The rows are range-partitioned on the ordering, ranked inside each range
+    partition by a window partitioned by that range, and shifted by the
+    number of rows in the ranges before it, taken from a table with one row
+    per range partition. The ordering must be total (end with a unique key).
     """
-    w = Window.orderBy(F.desc_nulls_last("return_pct"), F.asc("asset_name"))
-    return returns.withColumn("position", F.row_number().over(w)).orderBy("position")
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *ordering).withColumn("_range", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*ordering)))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (
+        local.join(offsets, "_range")
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .drop("_range", "_local", "_offset")
+    )
+
+
+def rank_by_return(returns: DataFrame) -> DataFrame:
+    """Add a distinct 1-based position, best return first, NULL returns last."""
+    ranked = global_positions(returns, [F.desc_nulls_last("return_pct"), F.asc("asset_name")])
+    return ranked.orderBy("position")
 
 
 def rank_returns(quotes: DataFrame) -> DataFrame:
@@ -413,8 +430,8 @@ def rolling_return(quotes: DataFrame, days: int = 7) -> DataFrame:
 
 def liquidity_ranking(quotes: DataFrame) -> DataFrame:
     """Assets ranked by mean daily volume, most liquid first, ties by name."""
-    w = Window.orderBy(F.desc("mean_daily_volume"), F.asc("asset_name"))
-    return mean_daily_volume(quotes).withColumn("position", F.row_number().over(w)).orderBy("position")
+    ordering = [F.desc("mean_daily_volume"), F.asc("asset_name")]
+    return global_positions(mean_daily_volume(quotes), ordering).orderBy("position")
 
 
 def intraday_day_range(quotes: DataFrame) -> DataFrame:

@@ -46,10 +46,17 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert scans and all("volume" not in s and "batch_id" not in s for s in scans)
 
 
-def test_only_the_asset_ranking_uses_a_single_partition(quotes):
-    text = plan_of(series.pct_changes(quotes))
-    assert "SinglePartition" not in text
-    assert "SinglePartition" in plan_of(series.rank_returns(quotes))
+def test_no_rows_are_gathered_in_one_partition(quotes):
+    assert "SinglePartition" not in plan_of(series.pct_changes(quotes))
+    # The ranking's only single-partition step runs over one row per range partition.
+    text = plan_of(series.rank_returns(quotes))
+    assert "rangepartitioning" in text
+
+
+def test_global_positions_are_a_permutation(spark):
+    df = spark.range(0, 997).select((F.col("id") * 7919 % 997).alias("k"), F.col("id"))
+    got = sorted((r.k, r.position) for r in series.global_positions(df, [F.asc("k")]).collect())
+    assert got == [(k, k + 1) for k in range(997)]
 
 
 @pytest.mark.parametrize("job", [series.rank_returns, series.pct_changes, distribution.asset_distribution, series.asset_scorecard])
