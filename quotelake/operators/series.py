@@ -75,19 +75,26 @@ def window_return(quotes: DataFrame, start, end) -> DataFrame:
 def global_positions(df: DataFrame, ordering: list[Column], name: str = "position") -> DataFrame:
     """Add distinct 1-based positions in a global order, without one-task windows.
 
-    The rows are range-partitioned on the ordering, ranked inside each range
-    partition by a window partitioned by that range, and shifted by the
-    number of rows in the ranges before it, taken from a table with one row
-    per range partition. The ordering must be total (end with a unique key).
+    The rows are range-partitioned on the ordering and sorted within each
+    range; a row's rank inside its range is its place in the partition
+    (`monotonically_increasing_id` minus the partition's base), and each
+    range is shifted by the rows of the ranges before it, from a table with
+    one row per range partition (at most the shuffle partition count, so it
+    is broadcast). The ordering must be total (end with a unique key).
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *ordering).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*ordering)))
+    ranged = (
+        df.repartitionByRange(parts, *ordering)
+        .sortWithinPartitions(*ordering)
+        .withColumn("_range", F.spark_partition_id())
+    )
+    base = F.col("_range").cast("long") * F.lit(1 << 33)
+    local = ranged.withColumn("_local", F.monotonically_increasing_id() - base + 1)
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (
-        local.join(offsets, "_range")
+        local.join(F.broadcast(offsets), "_range")
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
         .drop("_range", "_local", "_offset")
     )
