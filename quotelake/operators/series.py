@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.numeric import is_number, nan_to_null, pct_change, pct_return, pearson
 from quotelake.functions.time import lit_utc, utc_date
+from quotelake.session import shuffle_partitions
 from quotelake.sources.tables import HISTORY, INTRADAY
 
 
@@ -82,7 +83,7 @@ def global_positions(df: DataFrame, ordering: list[Column], name: str = "positio
     one row per range partition (at most the shuffle partition count, so it
     is broadcast). The ordering must be total (end with a unique key).
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = shuffle_partitions(df.sparkSession)
     ranged = (
         df.repartitionByRange(parts, *ordering)
         .sortWithinPartitions(*ordering)
@@ -134,7 +135,7 @@ def expand_copies(rows: DataFrame, count: str, chunk: int = COPY_CHUNK) -> DataF
     chunks: a row with a billion copies becomes many small tasks, and the
     output is balanced whatever the input partitioning was.
     """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = shuffle_partitions(rows.sparkSession)
     chunked = rows.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / chunk).cast("long")))
     )

@@ -51,6 +51,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def shuffle_partitions(spark: SparkSession, default: int = 200) -> int:
+    """The session's shuffle partition count, or `default` when it is not a number."""
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", str(default))))
+    except ValueError:
+        return default
+
+
 def local_path(path: str) -> str:
     """Strip a `file:` scheme so Python file APIs can use the path."""
     if path.startswith("file://"):
