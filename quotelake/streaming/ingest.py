@@ -220,18 +220,31 @@ def silver_rows(history: DataFrame, intraday: DataFrame, canonical: bool = False
     return align_history(history, canonical).unionByName(align_intraday(intraday))
 
 
-def append_batch(silver: str, cluster_keys=("asset_name", "ts")) -> Callable[[DataFrame, int], None]:
+def register_silver(spark: SparkSession, table: str, silver: str) -> None:
+    """Make `table` a catalog table over the silver folder, partitioned by batch id."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SILVER_SCHEMA.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (batch_id) LOCATION '{silver}'"
+    )
+
+
+def append_batch(
+    silver: str, cluster_keys=("asset_name", "ts"), table: str | None = None
+) -> Callable[[DataFrame, int], None]:
     """A micro-batch writer that is idempotent on the batch id.
 
     Rows are range-partitioned and sorted on the cluster keys within the
     batch's partition, so silver stays clustered by asset and time, and
-    adaptive execution coalesces the batch into few files.
+    adaptive execution coalesces the batch into few files. With a catalog
+    `table`, the batch's partition is registered once written.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         clustered = out.repartitionByRange(*cluster_keys).sortWithinPartitions(*cluster_keys)
         write_parquet(clustered, silver, partition_by=("batch_id",), replace_partitions=True)
+        if table is not None:
+            batch.sparkSession.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (batch_id={int(batch_id)})")
 
     return write
 
@@ -251,6 +264,7 @@ def start_silver(
     silver: str,
     checkpoint: str,
     canonical: bool = False,
+    table: str | None = None,
 ) -> StreamingQuery:
     """Unify both bronze tables into silver, one batch-id partition per micro-batch.
 
@@ -271,7 +285,7 @@ def start_silver(
     )
     unified = silver_rows(history, intraday, canonical)
     return (
-        unified.writeStream.foreachBatch(append_batch(silver))
+        unified.writeStream.foreachBatch(append_batch(silver, table=table))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -307,9 +321,11 @@ class LandingToSilver:
         path_prefix: str = "",
         validate: bool = False,
         canonical: bool = False,
+        table: str | None = None,
     ):
         self.spark = spark
         self.canonical = canonical
+        self.table = table
         self.history_folder = history_folder
         self.intraday_folder = intraday_folder
         self.layout = ensure_layers(root)
@@ -361,9 +377,17 @@ class LandingToSilver:
                     query.stop()
 
     def run_silver(self) -> None:
+        if self.table is not None:
+            register_silver(self.spark, self.table, self.silver)
         drain(
             start_silver(
-                self.spark, self.history_bronze, self.intraday_bronze, self.silver, self.cp["silver"], self.canonical
+                self.spark,
+                self.history_bronze,
+                self.intraday_bronze,
+                self.silver,
+                self.cp["silver"],
+                self.canonical,
+                self.table,
             )
         )
 

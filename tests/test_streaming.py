@@ -231,3 +231,13 @@ def test_replayed_bronze_batch_is_not_written_twice(lake, spark):
         os.remove(crc)
     lake["make"]().run_bronze()
     assert read_bronze(spark, p.intraday_bronze, "intraday").count() == before
+
+
+def test_silver_catalog_table_sees_every_batch(lake, spark):
+    p = lake["make"]()
+    p.table = "silver_quotes_test"
+    p.run()
+    put(lake["intr"], "cripto/alpha_daily_2024-01-01-redelivered.json", INTRADAY_DOC)
+    p.run()
+    spark.catalog.refreshTable("silver_quotes_test")
+    assert spark.table("silver_quotes_test").count() == len(silver_keys(p)) == 6
