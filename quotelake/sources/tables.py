@@ -1,7 +1,9 @@
 """Batch reads of the lakehouse tables by name.
 
-Every table is a Parquet dataset `<root>/<name>.parquet`. Reading by name
-keeps filters and projections lazy, so Catalyst pushes them into the scan
+A root is either a folder holding each table as a Parquet dataset
+`<root>/<name>.parquet`, or `catalog:<namespace>` for tables registered in
+the session's catalog as `<namespace>.<name>`. Reading by name keeps
+filters and projections lazy, so Catalyst pushes them into the scan
 (`PushedFilters`, pruned `ReadSchema`).
 """
 
@@ -46,8 +48,13 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of a lakehouse root."""
+    """Read one table of a lakehouse root (a folder or `catalog:<namespace>`)."""
+    if root.startswith(CATALOG_PREFIX):
+        return spark.read.table(f"{root[len(CATALOG_PREFIX):]}.{name}")
     return spark.read.parquet(table_path(root, name))
 
 

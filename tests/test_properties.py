@@ -142,3 +142,10 @@ def test_written_tables_keep_time_statistics(spark, quotes, scratch):
     stats = meta.row_group(0).column(column).statistics
     assert stats is not None and stats.has_min_max
     assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
+def test_jobs_read_catalog_tables(spark, sf001):
+    spark.sql("CREATE DATABASE IF NOT EXISTS lake_catalog_test")
+    tables.quotes(spark, sf001).write.mode("errorifexists").saveAsTable("lake_catalog_test.quotes")
+    got = gold.rank_returns(spark, "catalog:lake_catalog_test")
+    assert spark_rows(got) == spark_rows(gold.rank_returns(spark, sf001))
