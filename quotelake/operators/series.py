@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.numeric import is_number, nan_to_null, pct_change, pct_return, pearson
 from quotelake.functions.time import lit_utc, utc_date
-from quotelake.session import shuffle_partitions
+from quotelake.session import checkpoint_root, shuffle_partitions
 from quotelake.sources.tables import HISTORY, INTRADAY
 
 
@@ -78,20 +78,25 @@ def global_positions(df: DataFrame, ordering: list[Column], name: str = "positio
 
     The rows are range-partitioned on the ordering and sorted within each
     range; a row's rank inside its range is its place in the partition
-    (`monotonically_increasing_id` minus the partition's base), and each
-    range is shifted by the rows of the ranges before it, from a table with
-    one row per range partition (at most the shuffle partition count, so it
-    is broadcast). The ordering must be total (end with a unique key).
+    (`monotonically_increasing_id` minus the partition's base). That result
+    is checkpointed once into the shared checkpoint folder, so the range
+    sizes and the ranks come from the same partitioning (range bounds are
+    sampled, and a second evaluation could draw others). Each range is then
+    shifted by the rows of the ranges before it, from a table with one row
+    per range partition (at most the shuffle partition count, so it is
+    broadcast). The ordering must be total (end with a unique key).
     """
-    parts = shuffle_partitions(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = shuffle_partitions(spark)
     ranged = (
         df.repartitionByRange(parts, *ordering)
         .sortWithinPartitions(*ordering)
         .withColumn("_range", F.spark_partition_id())
     )
     base = F.col("_range").cast("long") * F.lit(1 << 33)
-    local = ranged.withColumn("_local", F.monotonically_increasing_id() - base + 1)
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    local = ranged.withColumn("_local", F.monotonically_increasing_id() - base + 1).checkpoint(eager=True)
+    sizes = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (

@@ -149,3 +149,14 @@ def test_jobs_read_catalog_tables(spark, sf001):
     tables.quotes(spark, sf001).write.mode("errorifexists").saveAsTable("lake_catalog_test.quotes")
     got = gold.rank_returns(spark, "catalog:lake_catalog_test")
     assert spark_rows(got) == spark_rows(gold.rank_returns(spark, sf001))
+
+
+def test_global_positions_hold_when_range_bounds_are_sampled(spark):
+    n = 300_000
+    df = spark.range(0, n, numPartitions=6).select((F.col("id") * 104_729 % n).alias("k"), (F.col("id") % 7).alias("g"))
+    ranked = series.global_positions(df, [F.asc("k")])
+    check = ranked.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("position") != F.col("k") + 1).alias("wrong"),
+    ).first()
+    assert (check.rows, check.wrong) == (n, 0)
