@@ -39,7 +39,7 @@ def test_analytics_plans_stay_in_the_jvm(quotes, job):
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
-    df = gold.rank_returns(spark, sf001)
+    df = gold.period_return(spark, sf001)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(asset_name), IsNotNull(ts)]" in text
     scans = [line for line in text.splitlines() if "ReadSchema" in line]
