@@ -177,3 +177,20 @@ def test_daily_run_lands_documents_and_reruns_in_place(spark, tmp_path):
         doc = json.load(fh)
     assert doc["metadata"]["ticker"] == "BET-USD" and doc["metadata"]["total_records"] == 2
     assert [d["price_usd"] for d in doc["data"]] == [1.5, 1.7]
+
+
+def test_epoch_edge_cases(spark):
+    # Epoch spellings made up for the test.
+    body = (
+        '{"prices": [[1704067200000.9, 1], [1704067200, 2], [-5, 3], [1e12, 4], '
+        '[253402300799999, 5], [253402300800000, 6], ["+1704067200001", "7.5"], ["12x", 8], [1704067200002, "n/a"]]}'
+    )
+    p = payloads(spark, [(1, "alpha", AS_OF, AS_OF, 200, body)])
+    got = {r.seq: (r.ts, r.price_usd) for r in collection.valid_price_points(p).collect()}
+    assert sorted(got) == [0, 1, 4, 6, 8]
+    assert got[0] == (dt.datetime(2024, 1, 1, 0, 0, 0), 1.0)
+    assert got[1][0] == dt.datetime(1970, 1, 20, 17, 21, 7, 200000)
+    assert got[6] == (dt.datetime(2024, 1, 1, 0, 0, 0, 1000), 7.5)
+    assert got[8][1] is None
+    kept = sorted(r.seq for r in collection.yesterday_points(p).collect())
+    assert kept == [0, 6, 8]
