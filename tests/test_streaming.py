@@ -241,3 +241,11 @@ def test_silver_catalog_table_sees_every_batch(lake, spark):
     p.run()
     spark.catalog.refreshTable("silver_quotes_test")
     assert spark.table("silver_quotes_test").count() == len(silver_keys(p)) == 6
+
+
+def test_command_line_load(lake, capsys):
+    from quotelake.__main__ import main
+
+    args = ["load", "--history", lake["hist"], "--intraday", lake["intr"], "--lake", os.path.join(lake["root"], "cli")]
+    assert main(args) == 0
+    assert "silver rows: 4" in capsys.readouterr().out
