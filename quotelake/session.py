@@ -68,24 +68,36 @@ def local_path(path: str) -> str:
     return path
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, the way Spark's own readers and writers resolve it.
+
+    A path without a scheme lies on the cluster's default file system, which
+    need not be the local disk.
+    """
+    if "://" in path:
+        return path
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    plain = hadoop.Path(path)
+    store = plain.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = store.makeQualified(plain).toString()
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and "://" not in uri else uri
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under the shared checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    name = f"{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" in root and not root.startswith("file:"):
-        # A distributed file system: Spark's writers create the folder.
-        return f"{root.rstrip('/')}/{name}"
-    path = os.path.join(local_path(root), name)
-    os.makedirs(path, exist_ok=False)
-    return path
+    """A new folder name under the shared checkpoint root for one run."""
+    return f"{qualify(spark, checkpoint_root(spark)).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
 
+def filesystem(path: str):
+    """The pyarrow file system of `path` and the path within it.
 
-def _filesystem(path: str):
-    """The pyarrow file system of `path` and the path within it."""
+    Spark names S3 stores `s3a://` (or `s3n://`); pyarrow names them `s3://`.
+    """
     from pyarrow import fs
 
-    if "://" in path and not path.startswith("file:"):
-        return fs.FileSystem.from_uri(path)
+    scheme, found, rest = path.partition("://")
+    if found and scheme != "file":
+        return fs.FileSystem.from_uri(f"s3://{rest}" if scheme in ("s3a", "s3n") else path)
     return fs.LocalFileSystem(), os.path.abspath(local_path(path))
 
 
@@ -93,33 +105,33 @@ def exists(path: str) -> bool:
     """Whether a file or folder exists, on any file system pyarrow knows."""
     from pyarrow import fs
 
-    filesystem, inner = _filesystem(path)
-    return filesystem.get_file_info(inner).type != fs.FileType.NotFound
+    store, inner = filesystem(path)
+    return store.get_file_info(inner).type != fs.FileType.NotFound
 
 
 def children(path: str) -> list[str]:
     """Names directly inside a folder; empty when it does not exist."""
     from pyarrow import fs
 
-    filesystem, inner = _filesystem(path)
-    if filesystem.get_file_info(inner).type != fs.FileType.Directory:
+    store, inner = filesystem(path)
+    if store.get_file_info(inner).type != fs.FileType.Directory:
         return []
-    return [info.base_name for info in filesystem.get_file_info(fs.FileSelector(inner))]
+    return [info.base_name for info in store.get_file_info(fs.FileSelector(inner))]
 
 
 def make_dirs(path: str) -> None:
-    filesystem, inner = _filesystem(path)
-    filesystem.create_dir(inner, recursive=True)
+    store, inner = filesystem(path)
+    store.create_dir(inner, recursive=True)
 
 
 def read_text(path: str) -> str:
-    filesystem, inner = _filesystem(path)
-    with filesystem.open_input_stream(inner) as fh:
+    store, inner = filesystem(path)
+    with store.open_input_stream(inner) as fh:
         return fh.read().decode("utf-8")
 
 
 def write_text(path: str, text: str) -> None:
-    filesystem, inner = _filesystem(path)
-    filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
-    with filesystem.open_output_stream(inner) as fh:
+    store, inner = filesystem(path)
+    store.create_dir(inner.rsplit("/", 1)[0], recursive=True)
+    with store.open_output_stream(inner) as fh:
         fh.write(text.encode("utf-8"))
