@@ -6,10 +6,13 @@ per document, query hit or placement as its docstring says.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import ngram
+from quotelake.llm import bpe, ngram
+from quotelake.llm.near_duplicates import near_duplicate_groups
 from quotelake.sources.tables import read_table
 
 
@@ -31,3 +34,22 @@ def perplexity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root).select("doc_id", "text", (fold("doc_id", 7) == 2).alias("held_out"))
     model = ngram.train(docs.where(~F.col("held_out")))
     return model.score(docs).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of all documents by their four-word shingles at 80 percent.
+
+    Returns doc_id, n_shingles, component_id, kept.
+    """
+    return near_duplicate_groups(documents(spark, root), words=4)
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with the 50k byte-level vocabulary and decode it again.
+
+    The rank file lies in `tokenizer_dir`, by default the folder that the
+    environment variable TOKENIZER_DIR names. Returns doc_id, n_tokens,
+    ids_sha256 and decoded_sha256.
+    """
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return bpe.round_trip_digests(documents(spark, root).select("doc_id", "text"), ranks)
