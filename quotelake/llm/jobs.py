@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm import bpe, ngram
+from quotelake.llm.fingerprints import edited_fingerprints
 from quotelake.llm.near_duplicates import near_duplicate_groups
 from quotelake.sources.tables import read_table
 
@@ -53,3 +54,12 @@ def byte_pair_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | No
     """
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return bpe.round_trip_digests(documents(spark, root).select("doc_id", "text"), ranks)
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of all documents and of copies whose second half is replaced.
+
+    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
+    near_edited, near_next and common_start.
+    """
+    return edited_fingerprints(documents(spark, root))
