@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import bpe, ngram
+from quotelake.llm import bpe, ngram, toxicity
 from quotelake.llm.fingerprints import edited_fingerprints
+from quotelake.llm.licenses import license_scan
 from quotelake.llm.near_duplicates import near_duplicate_groups
 from quotelake.sources.tables import read_table
 
@@ -63,3 +64,22 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     near_edited, near_next and common_start.
     """
     return edited_fingerprints(documents(spark, root))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside fold 0 of 5.
+
+    Returns doc_id, held_out, score and predicted.
+    """
+    docs = documents(spark, root).select("doc_id", "text", (fold("doc_id", 5) == 0).alias("held_out"))
+    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
+    model = toxicity.train(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    return model.score(docs).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and notices in every document.
+
+    Returns doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
+    """
+    return license_scan(documents(spark, root))
