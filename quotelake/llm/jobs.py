@@ -15,6 +15,7 @@ from quotelake.llm import bpe, ngram, toxicity
 from quotelake.llm.fingerprints import edited_fingerprints
 from quotelake.llm.licenses import license_scan
 from quotelake.llm.near_duplicates import near_duplicate_groups
+from quotelake.llm.neighbours import nearest
 from quotelake.sources.tables import read_table
 
 
@@ -83,3 +84,11 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
     Returns doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
     """
     return license_scan(documents(spark, root))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector among all others.
+
+    Returns query_id, rank, vec_id, score (Euclidean distance).
+    """
+    return nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
