@@ -13,17 +13,19 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotelake.llm.text import blocks, span_hashes
+from quotelake.llm.text import add_columns, blocks, span_hashes
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 # Merged pre-tokens a worker remembers before it starts afresh.
@@ -248,20 +250,10 @@ def _encoder(name: str, ranks: dict[bytes, int]) -> Encoder:
     return _encoders[name]
 
 
-def _with_ids(docs: DataFrame, ranks_path: str, text: str, schema: str, columns) -> DataFrame:
-    """`docs` without its text plus the arrays that `columns(encoder, texts)` gives."""
+def _with_vocabulary(docs: DataFrame, ranks_path: str, column: str, fields: str, compute: Callable[[Encoder, pa.Array], list[pa.Array]]) -> DataFrame:
+    """Replace the text column by what `compute` derives with the vocabulary's encoder."""
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))  # a vocabulary file: of fixed size
-    at = docs.columns.index(text)
-    names = [c for c in docs.columns if c != text]
-    new = [field.split()[0] for field in schema.split(", ")]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = [c for i, c in enumerate(batch.columns) if i != at]
-            yield pa.RecordBatch.from_arrays(kept + columns(_encoder(ranks_path, shared.value), batch.column(at)), names=names + new)
-
-    fields = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text]
-    return docs.mapInArrow(run, ", ".join([*fields, schema]))
+    return add_columns(docs, column, fields, lambda texts: compute(_encoder(ranks_path, shared.value), texts))
 
 
 def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
@@ -273,16 +265,19 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
         flat = pa.array(np.concatenate([np.zeros(0, np.int64), *found]).astype(np.int32))
         return [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), flat), pa.array(sizes)]
 
-    return _with_ids(docs, ranks_path, text, "ids array<int>, n_tokens long", columns)
+    return _with_vocabulary(docs, ranks_path, text, "ids array<int>, n_tokens long", columns)
 
 
 def decode(docs: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:
-    """Replace token ids by the `text` they stand for; null ids give an empty text."""
+    """Add the `text` that token ids stand for; null ids give an empty text."""
+    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
-    def columns(encoder: Encoder, lists: pa.Array) -> list[pa.Array]:
-        return [pa.array([encoder.decode(x or []).decode("utf-8", "replace") for x in lists.to_pylist()], pa.string())]
+    @F.pandas_udf("string")
+    def text_of(lists: pd.Series) -> pd.Series:
+        encoder = _encoder(ranks_path, shared.value)
+        return lists.map(lambda found: encoder.decode([] if found is None else list(found)).decode("utf-8", "replace"))
 
-    return _with_ids(docs, ranks_path, ids, "text string", columns)
+    return docs.withColumn("text", text_of(ids))
 
 
 def round_trip_digests(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
@@ -298,4 +293,4 @@ def round_trip_digests(docs: DataFrame, ranks_path: str, text: str = "text") ->
             text_digest.append(hashlib.sha256(encoder.decode(ids)).hexdigest())
         return [pa.array(sizes, pa.int64()), pa.array(ids_digest, pa.string()), pa.array(text_digest, pa.string())]
 
-    return _with_ids(docs, ranks_path, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", columns)
+    return _with_vocabulary(docs, ranks_path, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", columns)

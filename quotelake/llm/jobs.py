@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import bpe, ngram, toxicity
+from quotelake.llm import bpe, mixing, ngram, quality, toxicity
 from quotelake.llm.fingerprints import edited_fingerprints
 from quotelake.llm.licenses import license_scan
 from quotelake.llm.near_duplicates import near_duplicate_groups
@@ -92,3 +93,28 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     Returns query_id, rank, vec_id, score (Euclidean distance).
     """
     return nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def quality_model(spark: SparkSession, root: str) -> np.ndarray:
+    """Text-sign weights learned from the labelled documents of `root`."""
+    labels = read_table(spark, root, "labels").select("doc_id", "quality")
+    return quality.train(documents(spark, root).select("doc_id", "text").join(labels, "doc_id"))
+
+
+def quality_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document from its text, its source and the source's languages.
+
+    Returns doc_id, evidence, site_rate, path_rate, quality and good (quality of 0.5 or more).
+    """
+    docs = documents(spark, root).select("doc_id", "source", "lang", "text")
+    rated = quality.quality_posteriors(docs, quality_model(spark, root))
+    return rated.select("doc_id", "evidence", "site_rate", "path_rate", "quality", (F.col("quality") >= 0.5).alias("good"))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in a mixture that favours small sources.
+
+    Returns doc_id, source, n_chars (measured), slot and place.
+    """
+    docs = documents(spark, root).select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"))
+    return mixing.mix(docs, text="n_chars")

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.model_files import load, save
-from quotelake.llm.runs import count_runs, merge_runs, run_rows, shard_of
-from quotelake.llm.text import blocks, mix, span_hashes, word_spans
-from quotelake.session import fresh_dir, shuffle_partitions
+from quotelake.llm.runs import RUN_SCHEMA, count_runs, merge_runs, run_rows, shard_of
+from quotelake.llm.text import add_columns, blocks, mix, span_hashes, word_spans
+from quotelake.session import children, fresh_dir, shuffle_partitions
 
 END = np.uint64(0)
 LOW = np.uint64(32)
@@ -154,24 +154,15 @@ class PairModel:
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """`docs` without its text, plus n_tokens, n_known, base_score and score
         (log10 probabilities of the whole text)."""
-        kept = [c for c in docs.columns if c != text]
-        at = docs.columns.index(text)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                parts = []
-                for hashes, rows in _tokens(batch.column(at)):
-                    known, base, full = self.score_tokens(hashes, rows)
-                    parts.append([np.diff(rows), *(np.add.reduceat(x, rows[:-1]) for x in (known.astype(np.int64), base, full))])
-                if parts:
-                    found = [pa.array(np.concatenate(x)) for x in zip(*parts)]
-                    yield pa.RecordBatch.from_arrays([c for i, c in enumerate(batch.columns) if i != at] + found, names=kept + NAMES)
+        def totals(texts: pa.Array) -> list[pa.Array]:
+            parts = [[np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0)]]
+            for hashes, rows in _tokens(texts):
+                known, base, full = self.score_tokens(hashes, rows)
+                parts.append([np.diff(rows), *(np.add.reduceat(x, rows[:-1]) for x in (known.astype(np.int64), base, full))])
+            return [pa.array(np.concatenate(x)) for x in zip(*parts)]
 
-        fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text)
-        return docs.mapInArrow(run, f"{fields}, {SCORE_SCHEMA}" if fields else SCORE_SCHEMA)
-
-
-NAMES = [field.split()[0] for field in SCORE_SCHEMA.split(", ")]
+        return add_columns(docs, text, SCORE_SCHEMA, totals)
 
 
 def _collect(parts: DataFrame, shards: int) -> tuple[list[int], int, list[int]]:
@@ -194,7 +185,6 @@ def train(docs: DataFrame, text: str = "text", folder: str | None = None, shards
     folder = folder or fresh_dir(spark, "word-pairs")
     shards = shards or shuffle_partitions(spark)
     texts = docs.select(F.col(text).cast("string").alias("text"))
-    run_schema = "shard int, high binary, low binary, counts binary"
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return count_runs((hashes for b in batches for hashes, _ in _tokens(b.column(0))), lambda k: shard_of(k, shards))
@@ -204,7 +194,7 @@ def train(docs: DataFrame, text: str = "text", folder: str | None = None, shards
         save(f"{folder}/word_counts-{shard}.npy", counts)
         yield _part(shard, len(keys), int(counts.sum()), _shape(counts))
 
-    sizes, tokens, _ = _collect(merge_runs(texts.mapInArrow(count_words, run_schema), shards, store_words, PART_SCHEMA), shards)
+    sizes, tokens, _ = _collect(merge_runs(texts.mapInArrow(count_words, RUN_SCHEMA), shards, store_words, PART_SCHEMA), shards)
     vocabulary = _Vocabulary(folder, sizes)
     offsets = vocabulary.offsets
 
@@ -235,7 +225,7 @@ def train(docs: DataFrame, text: str = "text", folder: str | None = None, shards
         save(f"{folder}/left-{shard}.npy", counts.astype(np.uint32))
         yield _part(shard, len(keys), int(counts.sum()), _shape(counts))
 
-    lefts = merge_runs(merge_runs(texts.mapInArrow(count_pairs, run_schema), shards, store_pairs, run_schema), shards, store_left, PART_SCHEMA)
+    lefts = merge_runs(merge_runs(texts.mapInArrow(count_pairs, RUN_SCHEMA), shards, store_pairs, RUN_SCHEMA), shards, store_left, PART_SCHEMA)
     _, pairs, left_shape = _collect(lefts, shards)
     stored = {s: load(f"{folder}/pair_shape-{s}.npy") for s in _stored(folder, "pair_shape", shards)}
     pair_shape = [int(sum(x[k] for x in stored.values())) for k in range(1, 5)]
@@ -248,7 +238,5 @@ def train(docs: DataFrame, text: str = "text", folder: str | None = None, shards
 
 def _stored(folder: str, name: str, shards: int) -> list[int]:
     """The shards that have an array of this name."""
-    from quotelake.session import children
-
     present = set(children(folder))
     return [s for s in range(shards) if f"{name}-{s}.npy" in present]

@@ -7,12 +7,14 @@ bytes of a whole batch at once, without making a Python string per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Bytes handled at once: bounds the working memory of a task, not the texts.
 BLOCK_BYTES = 4 << 20
@@ -110,3 +112,29 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bo
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_values(fold)[data] * powers[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+
+
+def add_columns(docs: DataFrame, text: str, fields: str, compute: Callable[[pa.Array], list[pa.Array]], keep_text: bool = False) -> DataFrame:
+    """Add the columns that `compute` derives from a batch of texts.
+
+    `fields` names and types them (`"n_tokens long, score double"`). They
+    replace columns of the same name, whatever its case. The text column itself
+    is dropped unless `keep_text`.
+    """
+    new = [field.split()[0] for field in fields.split(", ")]
+    taken = {name.lower() for name in new}
+    kept = [f for f in docs.schema if f.name.lower() not in taken and f.name != text]
+    source = docs.select(F.col(_quoted(text)).cast("string").alias("text"), *(F.col(_quoted(f.name)) for f in kept))
+    names = [f"c{k}" for k in range(len(kept) + keep_text)] + new
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *batch.columns[: int(keep_text)], *compute(batch.column(0))], names=names)
+
+    types = [f"c{k} {f.dataType.simpleString()}" for k, f in enumerate(kept)] + [f"c{len(kept)} string"] * keep_text
+    found = source.mapInArrow(run, ", ".join([*types, fields]))
+    return found.toDF(*(f.name for f in kept), *[text] * keep_text, *new)
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

@@ -14,7 +14,6 @@ score of their counts, all zero.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm import logistic
-from quotelake.llm.text import blocks, byte_class, span_hashes, word_spans
+from quotelake.llm.text import add_columns, blocks, byte_class, span_hashes, word_spans
 
 # Words are runs of letters, taking every non-ASCII character for one.
 LETTERS = byte_class(bytes(b for b in range(128) if not chr(b).isalpha()))
@@ -108,17 +107,11 @@ class ToxicityModel:
 
 
 def _counts(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
-    at = docs.columns.index(text)
-    names = [c for c in docs.columns if c != text] + ["windows"]
+    def windows(texts: pa.Array) -> list[pa.Array]:
+        counts = model.window_counts(texts)
+        return [pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * counts.shape[1], pa.int32()), pa.array(counts.reshape(-1)))]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = model.window_counts(batch.column(at))
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * counts.shape[1], pa.int32()), pa.array(counts.reshape(-1)))
-            yield pa.RecordBatch.from_arrays([c for i, c in enumerate(batch.columns) if i != at] + [lists], names=names)
-
-    fields = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text]
-    return docs.mapInArrow(run, ", ".join([*fields, "windows array<long>"]))
+    return add_columns(docs, text, "windows array<long>", windows)
 
 
 def train(labelled: DataFrame, label: str = "toxic", text: str = "text", most: int = 20_000) -> ToxicityModel:
