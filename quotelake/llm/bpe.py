@@ -257,15 +257,17 @@ def _with_vocabulary(docs: DataFrame, ranks_path: str, column: str, fields: str,
 
 
 def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
-    """Replace each text by its token ids: `ids array<int>` and `n_tokens long`."""
+    """Replace each text by its token ids: `ids`, `n_tokens`, and `decodes`, whether the
+    ids give back exactly the text's bytes."""
 
     def columns(encoder: Encoder, texts: pa.Array) -> list[pa.Array]:
         found = list(encoder.encode(texts))
         sizes = np.array([len(x) for x in found], np.int64)
         flat = pa.array(np.concatenate([np.zeros(0, np.int64), *found]).astype(np.int32))
-        return [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), flat), pa.array(sizes)]
+        decodes = [encoder.decode(ids.tolist()) == (value.as_py() or "").encode() for ids, value in zip(found, texts)]
+        return [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), flat), pa.array(sizes), pa.array(decodes, pa.bool_())]
 
-    return _with_vocabulary(docs, ranks_path, text, "ids array<int>, n_tokens long", columns)
+    return _with_vocabulary(docs, ranks_path, text, "ids array<int>, n_tokens long, decodes boolean", columns)
 
 
 def decode(docs: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quotelake.llm import bpe, mixing, ngram, quality, toxicity
 from quotelake.llm.fingerprints import edited_fingerprints
 from quotelake.llm.licenses import license_scan
+from quotelake.llm.lines import without_repeated_lines
 from quotelake.llm.near_duplicates import near_duplicate_groups
 from quotelake.llm.neighbours import nearest
 from quotelake.sources.tables import read_table
@@ -118,3 +119,11 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = documents(spark, root).select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"))
     return mixing.mix(docs, text="n_chars")
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with each longer line kept only where it first occurs.
+
+    Returns doc_id, text and removed_lines.
+    """
+    return without_repeated_lines(documents(spark, root).select("doc_id", "text"))

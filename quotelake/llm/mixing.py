@@ -64,8 +64,8 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, source: str =
 
     `weights` maps sources to target weights; by default they follow from the
     sources' sizes. The largest half-period of sources have a stream each; any
-    further ones share one stream that gets their weights' sum, so any number of
-    sources can be mixed. `text` may also be a column that holds lengths.
+    further ones share one stream, so any number of sources can be mixed. Streams
+    that `weights` does not name get its smallest weight. `text` may also be a column that holds lengths.
     """
     spark = docs.sparkSession
     chars = F.length(text) if dict(docs.dtypes)[text] == "string" else F.col(text)

@@ -41,7 +41,8 @@ def _pack(keys: np.ndarray) -> tuple[bytes, bytes]:
     return np.diff(high, prepend=np.uint32(0)).tobytes(), keys.astype(np.uint32).tobytes()
 
 
-def _unpack(high: bytes, low: bytes) -> np.ndarray:
+def unpack(high: bytes, low: bytes) -> np.ndarray:
+    """The keys of a run's row."""
     upper = np.cumsum(np.frombuffer(high, np.uint32), dtype=np.uint32).astype(np.uint64)
     return upper << np.uint64(32) | np.frombuffer(low, np.uint32)
 
@@ -91,7 +92,7 @@ def merge_runs(runs: DataFrame, shards: int, finish: Callable[[int, np.ndarray,
         for batch in batches:
             for number, high, low, n in zip(*(batch.column(i).to_pylist() for i in range(4))):
                 shard = number
-                pending.append((_unpack(high, low), np.frombuffer(n, np.uint64)))
+                pending.append((unpack(high, low), np.frombuffer(n, np.uint64)))
                 if sum(len(k) for k, _ in pending) > max(RUN_KEYS, len(keys)):
                     settle()
         if shard is not None:
