@@ -4,8 +4,8 @@ Lines within a small edit distance are found by a segment-partition join: of
 two lines within `EDITS` edits, one of the `EDITS` + 1 equal segments of the
 shorter one occurs unchanged in the longer one, near its old place. Segments
 are indexed by line length and number, and each line probes the few substrings
-that can match by length and position. Pairs found are verified with a banded
-bit-parallel edit distance.
+that can match by length and position. Lines that meet at a key are compared, each
+until an earlier one is found, with a banded bit-parallel edit distance.
 
 Equal lines are one line from the start, so a line in a third of all documents
 costs as much as any other. Edits count in UTF-8 bytes.
@@ -16,13 +16,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.runs import RUN_SCHEMA, run_rows, shard_of, unpack
-from quotelake.llm.text import blocks, mix, span_hashes
+from quotelake.llm.text import blocks, byte_sums, hashes_between, mix, span_hashes
 from quotelake.session import fresh_dir, shuffle_partitions
 
 EDITS = 2
@@ -30,7 +29,6 @@ EDITS = 2
 LEAST_BYTES = 30
 # Lines whose ids may be broadcast: 16 MB of them.
 BROADCAST_LINES = 2_000_000
-PAIRS_AT_ONCE = 4_000_000
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -67,14 +65,14 @@ def segments(length: np.ndarray) -> np.ndarray:
     return length[:, None] * np.arange(EDITS + 2) // (EDITS + 1)
 
 
-def segment_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def segment_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(line index, key, whether it probes) for every indexed segment and probed substring."""
     lengths = ends - starts
     every = np.arange(len(starts))
 
     def keys(which: np.ndarray, at: np.ndarray, size: np.ndarray, of_length: np.ndarray, segment: int) -> np.ndarray:
         place = (of_length * (EDITS + 1) + segment).astype(np.uint64)
-        return mix(span_hashes(data, starts[which] + at, starts[which] + at + size, fold=False) ^ mix(place))
+        return mix(hashes_between(sums, starts[which] + at, starts[which] + at + size) ^ mix(place))
 
     found = []
     for segment in range(EDITS + 1):
@@ -141,8 +139,9 @@ def _keyed(shards: int):
         for batch in batches:
             for _, _, data, offsets in blocks(batch.column(0)):
                 starts, ends, _, _ = _lines(data, offsets)
-                hashes, once = np.unique(span_hashes(data, starts, ends, fold=False), return_index=True)
-                which, keys, probes = segment_keys(data, starts[once], ends[once])
+                sums = byte_sums(data, fold=False)
+                hashes, once = np.unique(hashes_between(sums, starts, ends), return_index=True)
+                which, keys, probes = segment_keys(sums, starts[once], ends[once])
                 order = np.argsort(keys)
                 keys, lines = keys[order], (hashes[which] & ~np.uint64(1) | probes)[order]
                 yield run_rows(keys, lines, shard_of(keys, shards))
@@ -150,28 +149,36 @@ def _keyed(shards: int):
     return run
 
 
-def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of an indexed and a probing line with the same segment key."""
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For segment keys where different lines meet: each line and whether it is indexed (1),
+    probes (2) or both (3)."""
     runs = [(unpack(high, low), np.frombuffer(lines, np.uint64)) for b in batches for high, low, lines in zip(*(b.column(k).to_pylist() for k in (1, 2, 3)))]
     if not runs:
         return
     keys, lines = (np.concatenate(x) for x in zip(*runs))
     order = np.lexsort([lines, keys])
     keys, lines = keys[order], lines[order]
-    new = np.append(True, (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1]))
-    keys, lines = keys[new], lines[new]
-    probes = (lines & np.uint64(1)) == 1
-    indexed, names = keys[~probes], lines[~probes]
-    wanted, askers = keys[probes], lines[probes] & ~np.uint64(1)
-    first = np.searchsorted(indexed, wanted)
-    counts = np.searchsorted(indexed, wanted, "right") - first
-    cuts = np.searchsorted(np.cumsum(counts), np.arange(0, counts.sum() + PAIRS_AT_ONCE, PAIRS_AT_ONCE), "right")
-    for a, b in zip(cuts, [*cuts[1:], len(counts)]):
-        n = counts[a:b]
-        at = np.repeat(first[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        one, other = names[at], np.repeat(askers[a:b], n)
-        pairs = np.unique(np.stack([np.minimum(one, other), np.maximum(one, other)])[:, one != other], axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in np.ascontiguousarray(pairs)], names=["a", "b"])
+    names, roles = lines & ~np.uint64(1), (lines & np.uint64(1)).astype(np.int32) + 1
+    entry = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (names[1:] != names[:-1])))
+    keys, names, roles = keys[entry], names[entry], np.bitwise_or.reduceat(roles, entry)
+    group = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    sizes = np.diff(np.append(group, len(keys)))
+    kept = np.repeat((sizes > 1) & (np.bitwise_or.reduceat(roles, group) == 3), sizes)
+    yield pa.RecordBatch.from_arrays([pa.array(keys[kept].view(np.int64)), pa.array(names[kept].view(np.int64)), pa.array(roles[kept])], names=["segment", "line", "role"])
+
+
+def _later_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines that have an earlier one within EDITS edits, from rows (segment, line, role,
+    text) sorted by segment and first occurrence. A line is compared until one is found."""
+    segment, earlier, later = None, [], set()
+    for batch in batches:
+        for key, line, role, text in zip(*(c.to_pylist() for c in batch.columns[:4])):
+            if key != segment:
+                segment, earlier = key, []
+            if line not in later and any((role | other) == 3 and _differ_little(text, before) for other, before in earlier):
+                later.add(line)
+            earlier.append((role, text))
+    yield pa.RecordBatch.from_arrays([pa.array(sorted(later), pa.int64())], names=["line"])
 
 
 def _texts_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -195,22 +202,17 @@ def _texts_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return (found if few else found.join(lines, "line", "left_semi")).dropDuplicates(["line"])
 
 
-def near_lines(docs: DataFrame) -> DataFrame:
-    """(a, b) for the pairs of different lines of `docs` (text) within EDITS edits."""
+def later_near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The distinct lines of `docs` (text) that have one within EDITS edits which occurs
+    earlier. `firsts` holds the place (first) where each line first occurs."""
     spark = docs.sparkSession
     folder, shards = fresh_dir(spark, "near-lines"), shuffle_partitions(spark)
-    met = docs.select("text").mapInArrow(_keyed(shards), RUN_SCHEMA).repartitionById(shards, "shard").mapInArrow(_met, "a long, b long")
-    met.distinct().write.parquet(f"{folder}/met")
+    met = docs.select("text").mapInArrow(_keyed(shards), RUN_SCHEMA).repartitionById(shards, "shard").mapInArrow(_meetings, "segment long, line long, role int")
+    met.write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
-    _texts_of(docs, met.select(F.col("a").alias("line")).union(met.select("b")).distinct()).write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-
-    @F.pandas_udf("boolean")
-    def alike(one: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series([_differ_little(x, y) for x, y in zip(one, other)], dtype=bool)
-
-    both = met.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return both.where(alike("text_a", "text_b")).select("a", "b")
+    texts = _texts_of(docs, met.select("line").distinct())
+    rows = met.join(texts.join(firsts.select("line", "first"), "line"), "line").select("segment", "line", "role", "text", "first")
+    return rows.repartition("segment").sortWithinPartitions("segment", "first").mapInArrow(_later_lines, "line long").distinct()
 
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -232,9 +234,7 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     firsts = found.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     firsts.write.parquet(f"{folder}/firsts")
     firsts = spark.read.parquet(f"{folder}/firsts")
-    pairs = near_lines(texts).join(firsts.select(F.col("line").alias("a"), F.col("first").alias("first_a")), "a")
-    pairs = pairs.join(firsts.select(F.col("line").alias("b"), F.col("first").alias("first_b")), "b")
-    later = pairs.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("line")).distinct().withColumn("later", F.lit(True))
+    later = later_near_lines(texts, firsts).withColumn("later", F.lit(True))
     repeated = firsts.join(later, "line", "left").where("n > 1 or later")
     extra = found.join(repeated, "line").where(F.col("later").isNotNull() | (place != F.col("first")))
     removed = extra.groupBy(F.col("key").alias("_key")).agg(F.collect_set("number").alias("_removed"))

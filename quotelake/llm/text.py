@@ -106,14 +106,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
-    """A 64-bit hash of each byte span; with `fold`, equal for A-Z and a-z."""
-    powers, inverses = _power_tables(len(data))
+def byte_sums(data: np.ndarray, fold: bool = True) -> np.ndarray:
+    """Prefix sums from which `hashes_between` takes the hash of any span."""
+    powers, _ = _power_tables(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_values(fold)[data] * powers[: len(data)], out=sums[1:])
+    return sums
+
+
+def hashes_between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    _, inverses = _power_tables(len(sums) - 1)
     return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """A 64-bit hash of each byte span; with `fold`, equal for A-Z and a-z."""
+    return hashes_between(byte_sums(data, fold), starts, ends)
+
+
 def add_columns(docs: DataFrame, text: str, fields: str, compute: Callable[[pa.Array], list[pa.Array]], keep_text: bool = False) -> DataFrame:
     """Add the columns that `compute` derives from a batch of texts.
 
