@@ -115,7 +115,7 @@ def map_with_next(docs: DataFrame, doc_id: str, function: Callable[[Iterator[tup
     order = F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63)))
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"), order.alias("order"), order.cast("double").alias("at"))
     parts = shuffle_partitions(spark)
-    cuts = docs.agg(F.percentile_approx(order, [k / parts for k in range(1, parts)] or [0.5], 100 * parts)).first()[0] or []
+    cuts = docs.agg(F.percentile_approx(order, [k / parts for k in range(1, parts)] or [0.5], 100 * parts)).first()[0] or [0]
     splits = [float("-inf"), *sorted({float(x) for x in cuts}), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="at", outputCol="range").transform(rows).withColumn("range", -F.col("range").cast("int"))
     heads = sorted(ranged.groupBy("range").agg(F.max("order")).collect())  # one row per range

@@ -33,8 +33,6 @@ GAINS = (4, 6, 8, 10, 12)  # bytes saved by the toxic dictionary from which a wi
 COMMON_WORDS = 300
 MARKED_WORDS = 200
 LEAST_DOCUMENTS = 3
-# How clearly a word must stand out: its documents times the log ratio of its shares.
-LEAST_WEIGHT = 12
 KEPT_WORDS = 1_000_000
 
 
@@ -117,7 +115,7 @@ def _counts(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
 def train(labelled: DataFrame, label: str = "toxic", text: str = "text", most: int = 20_000) -> ToxicityModel:
     """Train on at most `most` rows of `labelled`, chosen by the hash of their text.
 
-    Two thirds of them give the dictionaries, the rest the calibration. Repeated
+    Half of them give the dictionaries, the other half the calibration. Repeated
     texts count once, so copies do not make their words stand out. Rows with a
     null label or text are left out.
     """
@@ -125,7 +123,7 @@ def train(labelled: DataFrame, label: str = "toxic", text: str = "text", most: i
     chosen = texts.groupBy(F.xxhash64("text").alias("key")).agg(F.max("label").alias("label")).orderBy(F.hash("key"), "key").limit(most)
     sample = texts.select("text", F.xxhash64("text").alias("key")).join(chosen, "key").dropDuplicates(["key"]).select("key", "label", "text").persist()
     try:
-        main: Column = F.pmod("key", F.lit(3)) != 0
+        main: Column = F.pmod("key", F.lit(2)) == 0
         words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), F.lit(0)))).alias("word")
         seen = sample.where(main).select("label", words).groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
         sizes = sample.where(main).agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
@@ -133,11 +131,13 @@ def train(labelled: DataFrame, label: str = "toxic", text: str = "text", most: i
 
         def marked(one: str, other: str, ratio: float) -> list[str]:
             weight = F.col(one) * F.log((F.col(one) + 0.5) / (F.col(other) + 0.5) * F.lit(ratio))
-            found = seen.where(F.col(one) >= LEAST_DOCUMENTS).select("word", weight.alias("weight")).where(F.col("weight") > LEAST_WEIGHT)
+            found = seen.where(F.col(one) >= LEAST_DOCUMENTS).select("word", weight.alias("weight")).where("weight > 0")
             return [r.word for r in found.orderBy(F.desc("weight"), "word").limit(MARKED_WORDS).collect()]
 
-        common = [r.word for r in seen.orderBy(F.desc("ordinary"), "word").limit(COMMON_WORDS).collect()]
-        marks = marked("toxic", "ordinary", ordinary / toxic), [w for w in marked("ordinary", "toxic", toxic / ordinary) if w not in common]
+        toxic_words = marked("toxic", "ordinary", ordinary / toxic)
+        usual = seen.where("ordinary > 0").orderBy(F.desc("ordinary"), "word").limit(COMMON_WORDS + MARKED_WORDS)
+        common = [r.word for r in usual.collect() if r.word not in toxic_words][:COMMON_WORDS]
+        marks = toxic_words, [w for w in marked("ordinary", "toxic", toxic / ordinary) if w not in common]
         # The best words stand last, where a match costs least.
         frame = _frame(common[:8][::-1])
         contents = [_frame(m[::-1]) + _frame(common[::-1]) + frame for m in marks]
