@@ -61,4 +61,6 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     a, b = _col(x), _col(y)
     both = a.isNotNull() & b.isNotNull()
     xa, yb = F.when(both, a), F.when(both, b)
-    return F.try_divide(F.covar_samp(xa, yb), F.stddev_samp(xa) * F.stddev_samp(yb))
+    # Merging partial moments can leave a constant side a tiny variance, so compare its ends.
+    varies = (F.min(xa) < F.max(xa)) & (F.min(yb) < F.max(yb))
+    return F.when(varies, F.try_divide(F.covar_samp(xa, yb), F.stddev_samp(xa) * F.stddev_samp(yb)))

@@ -18,8 +18,8 @@ MICROS_PER_HOUR = 3_600_000_000
 
 # Exact shape of timestamps in landing documents and envelopes,
 # `yyyy-MM-dd HH:mm:ss`; anything else is not a timestamp.
-TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-TEXT_GROUPS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+TEXT_GROUPS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 # The first day a history backfill asks the provider for.
 HISTORY_START = "2010-01-01 00:00:00"

@@ -91,5 +91,6 @@ def new_asset_history(spark: SparkSession, root: str, as_of: str = defaults.AS_O
     dest = f"{out or fresh_dir(spark, 'history-load')}/history_load"
     run_date = F.date_format(utc_date(lit_utc(as_of)), "yyyy-MM-dd")
     write_parquet(selected.withColumn("as_of", run_date), dest, ("as_of",), replace_partitions=True)
-    return spark.read.parquet(dest).drop("as_of")
+    written = spark.read.schema(f"{', '.join(f'{n} {t}' for n, t in selected.dtypes)}, as_of string").parquet(dest)
+    return written.where(F.col("as_of") == run_date).drop("as_of")
 

@@ -56,7 +56,8 @@ def _as_text(value) -> str | None:
     if value is None:
         return None
     if isinstance(value, str):
-        return str(value)
+        # JSON can escape half a surrogate pair, which no UTF-8 column can hold.
+        return value.encode("utf-8", "replace").decode("utf-8")
     return json.dumps(value, separators=(",", ":"))
 
 
