@@ -18,12 +18,15 @@ from heapq import heappop, heappush
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.session import shuffle_partitions
+
 # The shared stream of the smaller sources; no source has this name.
 REST = "\0rest"
 PERIOD = 1_000
 BLOCK_CHARS = 100_000
-# Characters whose order within a source is settled in one task.
-TASK_CHARS = 50_000_000
+# Parts, for each shuffle partition, that the whole input is cut into to settle the
+# order within sources. The order does not depend on their number.
+PARTS = 4
 
 
 def slots_of(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
@@ -83,10 +86,11 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, source: str =
     wanted = weights or target_weights(largest)
     slots = slots_of({s: wanted.get(s, min(wanted.values())) for s in largest}, period)
 
-    streams = spark.createDataFrame([(s, n, -(-largest[s] // TASK_CHARS)) for s, n in slots.items()], "stream string, share long, parts long")
+    part_chars = -(-everything[0] // (PARTS * shuffle_partitions(spark)))
+    streams = spark.createDataFrame([(s, n, -(-largest[s] // part_chars)) for s, n in slots.items()], "stream string, share long, parts long")
     stream = F.when(F.col("_source").isin([s for s in largest if s != REST]), F.col("_source")).otherwise(F.lit(REST))
-    placed = sized.withColumn("stream", stream).join(F.broadcast(streams), "stream").withColumn("_part", F.pmod("_key", "parts"))
-    # Parts of a stream follow each other: first the characters before each part, then before each document.
+    placed = sized.withColumn("stream", stream).join(F.broadcast(streams), "stream").withColumn("_part", F.shiftright((F.shiftright("_key", 32) + 2**31) * F.col("parts"), 32))
+    # Parts are ranges of the key and follow each other: first the characters before each part, then before each document.
     parts = placed.groupBy("stream", "_part").agg(F.sum("_chars").alias("in_part"))
     before = parts.select("stream", "_part", (F.sum("in_part").over(Window.partitionBy("stream").orderBy("_part")) - F.col("in_part")).alias("_before"))
     within = Window.partitionBy("stream", "_part").orderBy("_key", doc_id, "_chars").rowsBetween(Window.unboundedPreceding, Window.currentRow)
