@@ -9,15 +9,19 @@ the trees become candidates, and links are confirmed on the full sets.
 Documents with equal sets are one node from the start, so a group of copies
 of any size costs one comparison. Links are confirmed in three waves: each
 node's best candidate; every candidate between nodes still in different
-groups; and, for nodes that came close to a group without a link, all of the
-group's members in blocks.
+groups; and, for nodes in regions too crowded to meet everyone near them,
+all partners that an exact prefix-filter join leaves possible.
+
+That join orders shingles from rare to common. Sets that are alike enough must
+share a shingle among the first few of each, so a passage that a whole crowd
+shares brings no one together.
 
 Null and wordless texts have an empty set and are linked with nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +29,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.components import components
+from quotelake.llm.model_files import load, save
+from quotelake.llm.runs import RUN_SCHEMA, count_runs, merge_runs, shard_of
 from quotelake.llm.text import blocks, mix, span_hashes, word_spans
-from quotelake.session import fresh_dir
+from quotelake.session import fresh_dir, shuffle_partitions
 
 TREES = 16
 DEPTH = 4
 # Sorted neighbours each document is paired with in a tree, and the prefix they must share.
+# Documents that share the prefix with more are searched exactly.
 NEIGHBOURS = 4
 SHARED = 2
 # Nodes of one side in a block of the comparison within groups.
@@ -104,27 +111,43 @@ def _signed(words: int):
 
 
 def _sorted_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of nodes close together in a tree's order, with the depth they share."""
+    """Pairs of nodes close together in a tree's order, with the depth they share.
+
+    A node paired with itself may share the prefix with nodes farther away, or
+    in the next partition.
+    """
+    reach = NEIGHBOURS + 1
     tail: list[np.ndarray] | None = None
+    opening = reach
+
+    def rows(one: np.ndarray, other: np.ndarray, depth: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other)), pa.array(depth.astype(np.int64))], names=["a", "b", "depth"])
+
     for batch in batches:
         if not len(batch):
             continue
         tree, ids = batch.column(0).to_numpy(), batch.column(2).to_numpy()
         order = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u4").reshape(-1, DEPTH)
+        edge = ids[:opening]
+        opening -= len(edge)
         if tail is not None:
             tree, order, ids = (np.concatenate([t, x]) for t, x in zip(tail, (tree, order, ids)))
         carried = len(tail[0]) if tail is not None else 0
-        pairs = []
-        for k in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
+        pairs = [(edge, edge, np.zeros(len(edge)))]
+        for k in range(1, min(reach, len(ids) - 1) + 1):
             later = np.arange(max(carried, k), len(ids))
             same = (order[later] == order[later - k]) & (tree[later] == tree[later - k])[:, None]
             depth = np.minimum.accumulate(same, axis=1).sum(axis=1)
             close = later[depth >= SHARED]
-            pairs.append((ids[close], ids[close - k], depth[depth >= SHARED]))
-        tail = [x[-NEIGHBOURS:] for x in (tree, order, ids)]
-        if pairs:
-            one, other, depth = (np.concatenate(x) for x in zip(*pairs))
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other)), pa.array(depth.astype(np.int64))], names=["a", "b", "depth"])
+            if k < reach:
+                pairs.append((ids[close], ids[close - k], depth[depth >= SHARED]))
+            else:
+                unmet = np.unique(ids[np.concatenate([close, close - k])])
+                pairs.append((unmet, unmet, np.zeros(len(unmet))))
+        tail = [x[-reach:] for x in (tree, order, ids)]
+        yield rows(*(np.concatenate(x) for x in zip(*pairs)))
+    if tail is not None:
+        yield rows(tail[2], tail[2], np.zeros(len(tail[2])))
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -174,14 +197,12 @@ def _block_links(percent: int):
     return run
 
 
-def _links_into_groups(near: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links from nodes that came close to a group to any of its members.
+def _links_into_groups(visits: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links from nodes (id) to any member of the groups (component) they visit.
 
-    A node may be alike only to members that no tree put beside it. Nodes and
-    members meet in blocks of bounded size, and one link per node and block
-    is returned, which is all that joining the groups takes.
+    Nodes and members meet in blocks of bounded size, and one link per node and
+    block is returned, which is all that joining the groups takes.
     """
-    visits = near.select(F.col("a").alias("id"), F.col("group_b").alias("component")).union(near.select("b", "group_a")).distinct()
     members = groups.join(visits.select("component").distinct(), "component", "left_semi")
     blocks_of = lambda rows, name: rows.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias(name))
     counts = blocks_of(members, "m").join(blocks_of(visits, "v"), "component")
@@ -193,6 +214,70 @@ def _links_into_groups(near: DataFrame, groups: DataFrame, sets: DataFrame, perc
     return met.join(sets, "id").groupBy("component", "row", "column").applyInArrow(_block_links(percent), "a long, b long")
 
 
+def _first_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(shingle, id, size, slack) for the first shingles of each set, from rare to common.
+
+    Two sets that are alike at `percent` have a first common shingle where the
+    slack of each is at least `percent` times the other's size. Shingles of a
+    single set are left out.
+    """
+    folder, shards = fresh_dir(sets.sparkSession, "shingle-counts"), shuffle_partitions(sets.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count_runs((b.column(0).flatten().to_numpy().view(np.uint64) for b in batches), lambda k: shard_of(k, shards))
+
+    def store(shard: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        common = counts > 1
+        if common.any():
+            save(f"{folder}/shingles-{shard}.npy", keys[common])
+            save(f"{folder}/counts-{shard}.npy", counts[common])
+            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32())], names=["shard"])
+
+    stored = {r.shard for r in merge_runs(sets.select("shingles").mapInArrow(count, RUN_SCHEMA), shards, store, "shard int").collect()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            sizes, values = lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().to_numpy().view(np.uint64)
+            distinct, back = np.unique(values, return_inverse=True)
+            counts = np.ones(len(distinct), np.int64)
+            cuts = np.searchsorted(shard_of(distinct, shards), np.arange(shards + 1))
+            for s in stored:
+                here = slice(cuts[s], cuts[s + 1])
+                keys = load(f"{folder}/shingles-{s}.npy")
+                at = np.minimum(np.searchsorted(keys, distinct[here]), len(keys) - 1)
+                counts[here] = np.where(keys[at] == distinct[here], load(f"{folder}/counts-{s}.npy")[at], 1)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort([values, counts[back], owner])
+            left = np.cumsum(sizes)[owner] - np.arange(len(values))
+            size = sizes[owner]
+            first = (counts[back][order] > 1) & (100 * left >= percent * size)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values[order][first].view(np.int64)), batch.column(0).take(pa.array(owner[first])), pa.array(size[first]), pa.array(((100 + percent) * left - percent * size)[first])],
+                names=["shingle", "id", "size", "slack"],
+            )
+
+    return sets.select("id", "shingles").mapInArrow(run, "shingle long, id long, size long, slack long")
+
+
+def _crowd_links(crowd: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links between groups that nodes of the crowd (id) have with each other,
+    or enough of them to join the same groups."""
+    members = groups.groupBy("component").agg(F.count("*").alias("members"))
+    first = _first_shingles(sets.join(crowd, "id", "left_semi"), percent).join(groups.join(members, "component"), "id", "left")
+    first = first.withColumns({"component": F.coalesce("component", "id"), "members": F.coalesce("members", F.lit(1))})
+    # Nodes visit groups larger than their own, so a large group is one row of a shingle.
+    met = first.groupBy("shingle", "members", "component").agg(F.min("size").alias("least"), F.max("slack").alias("most"))
+    other = met.toDF("shingle", "other_members", "other", "least", "most")
+    larger = F.struct("members", "component") < F.struct(F.col("other_members").alias("members"), F.col("other").alias("component"))
+    possible = (F.col("slack") >= percent * F.col("least")) & (F.col("most") >= percent * F.col("size"))
+    path = f"{fresh_dir(sets.sparkSession, 'crowd-visits')}/visits"
+    first.join(other, "shingle").where(larger & possible).select("id", F.col("other").alias("component"), "other_members").distinct().write.parquet(path)
+    visits = sets.sparkSession.read.parquet(path)
+    single = _compared(visits.where("other_members = 1").toDF("a", "b", "members"), sets).where(_at_least(percent)).select("a", "b")
+    return single.union(_links_into_groups(visits.where("other_members > 1").select("id", "component"), groups, sets, percent))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, n_shingles, component_id (the smallest id
     reachable over links) and kept (whether it is that smallest one).
@@ -201,8 +286,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, do
     Jaccard similarity of at least `percent` percent. Each of the 16 trees
     finds an isolated pair at 80 percent with probability 0.64, so a link is
     missed about once in ten million. In a crowd of documents sharing long
-    passages it takes all four hashes of a tree, and the chance is about 1 in
-    5,000 for a pair at exactly the threshold that no other link connects.
+    passages the trees only tell who belongs to it, and its links are found
+    exactly.
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "near-duplicates")
@@ -215,29 +300,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, do
     ordered = nodes.select("node", F.posexplode("trees").alias("tree", "order")).select("tree", "order", "node")
     candidates = ordered.repartitionByRange("tree", "order").sortWithinPartitions("tree", "order", "node").mapInArrow(_sorted_neighbours, "a long, b long, depth long")
     candidates.groupBy("a", "b").agg(F.sum("depth").alias("weight")).write.parquet(f"{folder}/candidates")
-    pairs = spark.read.parquet(f"{folder}/candidates")
+    found = spark.read.parquet(f"{folder}/candidates")
+    pairs, crowd = found.where("a <> b"), found.where("a = b").select(F.col("a").alias("id"))
 
-    involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    involved = found.select(F.col("a").alias("id")).union(found.select("b")).distinct()
     _sets(texts.join(involved, "id", "left_semi"), words).dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    def linked(links: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-        """The links' groups, and a function that adds both ends' groups to pairs."""
-        groups = components(links)
-        of = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}"))
-        known = lambda rows: rows.join(of("a"), "a", "left").join(of("b"), "b", "left").withColumns({f"group_{x}": F.coalesce(f"group_{x}", x) for x in "ab"})
-        return groups, known
-
     best = pairs.groupBy(F.col("b").alias("node")).agg(F.max_by("a", F.struct("weight", -F.col("a"))).alias("a")).select("a", F.col("node").alias("b"))
-    groups, with_groups = linked(_compared(best, sets).where(_at_least(percent)))
-    _compared(with_groups(pairs).where("group_a <> group_b"), sets).write.parquet(f"{folder}/compared")
-    compared = spark.read.parquet(f"{folder}/compared")
+    groups = components(_compared(best, sets).where(_at_least(percent)))
+    group_of = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}"))
+    apart = pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left").where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
+    more = _compared(apart, sets).where(_at_least(percent))
     stars = lambda found: found.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    groups, with_groups = linked(stars(groups).union(compared.where(_at_least(percent)).select("a", "b")))
-    # Alike to a group's member at `percent`, whose own links are as strong, means
-    # at least this much alike to those it is linked with.
-    near = with_groups(compared.where(_at_least(2 * percent - 100))).where("group_a <> group_b")
-    groups = components(stars(groups).union(_links_into_groups(near, groups, sets, percent)))
+    groups = components(stars(groups).union(more.select("a", "b")))
+    groups = components(stars(groups).union(_crowd_links(crowd, groups, sets, percent)))
 
     lowest = nodes.select(*same_set, "node").join(groups.withColumnRenamed("id", "node"), "node", "left").select(*same_set, F.coalesce("component", "node").alias("component"))
     return (

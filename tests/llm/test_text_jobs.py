@@ -61,6 +61,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {k: (len(sets[k]), group[k], group[k] == k) for k in range(len(texts))} == {k: (r.n_shingles, r.component_id, r.kept) for k, r in found.items()}
 
 
+def test_near_duplicates_in_a_crowd_with_a_common_passage(spark):
+    common = " ".join(f"c{k}" for k in range(85))
+    texts = [" ".join([common, *(f"p{n % 2000}x{k}" for k in range(5)), *(f"d{n}x{k}" for k in range(10))]) for n in range(4000)]
+    found = near_duplicate_groups(table(spark, texts), words=1).select("doc_id", "component_id").collect()
+    assert {r.doc_id: r.component_id for r in found} == {n: n % 2000 for n in range(4000)}
+
+
 def test_token_ids_equal_the_public_encoder():
     rng = random.Random(1)
     ranks = bpe.read_ranks(ranks_path())
