@@ -1,14 +1,17 @@
 """License notices in documents: exact phrases, and an exact set-similarity join
-of text lines with notice templates. DataFrame functions only.
+of text windows with notice templates. DataFrame functions only.
 
-A line matches a template when it holds at least THRESHOLD percent of the
-template's distinct words. The join is exact. Words are ordered from rare to
-common over the whole corpus; a line and a template that share enough words
-must share one within the first few of each, so only those are joined. Pairs
-whose remaining words cannot reach the threshold any more, by the lines'
-lengths or by the positions of the shared word, are dropped before the whole
-sets are compared. Only words of the templates can add to an overlap, so all
-other words are left out of the sets.
+A text matches a template when a run of its words, at most SPREAD times as long
+as the template, holds at least THRESHOLD percent of the template's distinct
+words. Line breaks do not matter. Windows overlap by the longest such run, so
+every run lies whole in one of them.
+
+The join is exact. Words are ordered from rare to common over all windows; a
+window and a template that share enough words must share one within the first
+few of each, so only those are joined. Pairs whose remaining words cannot reach
+the threshold any more, by the windows' sizes or by the positions of the shared
+word, are dropped before the whole sets and then the runs are compared. Only
+words of the templates can add to an overlap, so all others are left out of the sets.
 
 A-Z are lowered. Words are runs of ASCII letters and digits and of any
 non-ASCII characters. Null texts are empty: no words, no labels, score 0.
@@ -28,7 +31,7 @@ from quotelake.session import fresh_dir
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Phrases and the labels they give.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# Common one-line notices and their labels.
+# Common notices and their labels.
 TEMPLATES = {
     "This work is licensed under the GNU General Public License, version 3.": "gpl",
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
@@ -46,6 +49,8 @@ TEMPLATES = {
     "Copyright all rights reserved.": "reserved",
 }
 THRESHOLD = 85
+# Names, years and the like may stand between a notice's words.
+SPREAD = 2
 
 
 def _lowered(text: Column) -> Column:
@@ -56,10 +61,15 @@ def _spaces(text: Column) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))).cast("long")
 
 
+def _framed_words(text: Column) -> Column:
+    """Every word with one space on both sides."""
+    return F.concat(F.lit(" "), F.trim(F.regexp_replace(_lowered(F.coalesce(text, F.lit(""))), SEPARATORS, " ")), F.lit(" "))
+
+
 def _phrase_columns(docs: DataFrame) -> DataFrame:
     """Word counts and the places of the phrases. `words` is every word with one
     space on both sides, so a place's word number is the spaces before it."""
-    docs = docs.withColumn("words", F.concat(F.lit(" "), F.trim(F.regexp_replace(_lowered(F.coalesce("text", F.lit(""))), SEPARATORS, " ")), F.lit(" ")))
+    docs = docs.withColumn("words", _framed_words(F.col("text")))
     words = F.col("words")
     firsts, lasts, counts, labels = [], [], [], []
     for phrase, label in PHRASES.items():
@@ -83,42 +93,47 @@ def _phrase_columns(docs: DataFrame) -> DataFrame:
 
 
 def _template_words(notice: str) -> list[str]:
-    return sorted(set(re.sub(SEPARATORS, " ", notice.lower()).split()))
+    return re.sub(SEPARATORS, " ", notice.lower()).split()
 
 
 def template_matches(docs: DataFrame, templates: dict[str, str] | None = None, percent: int = THRESHOLD) -> DataFrame:
-    """(key, label, share) for every line of `docs` (key, text) and template where the
-    line holds at least `percent` percent of the template's words."""
+    """(key, label, share) for every window of `docs` (key, text) and template where a run
+    of words holds at least `percent` percent of the template's words."""
     spark = docs.sparkSession
-    sets = {notice: _template_words(notice) for notice in templates or TEMPLATES}
+    templates = templates or TEMPLATES
+    spans = {notice: SPREAD * len(_template_words(notice)) for notice in templates}
+    sets = {notice: sorted(set(_template_words(notice))) for notice in templates}
     needed = {notice: ceil(len(words) * percent / 100) for notice, words in sets.items()}
+    least, longest = min(needed.values()), max(spans.values())
     vocabulary = sorted({word for words in sets.values() for word in words})
-    line = F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line")
-    held = F.array_intersect(F.split(F.regexp_replace(_lowered(F.col("line")), SEPARATORS, " "), " "), F.lit(vocabulary))
-    path = f"{fresh_dir(spark, 'license-lines')}/lines"
-    docs.select("key", line).select("key", held.alias("words")).where(F.size("words") > 0).write.parquet(path)
-    lines = spark.read.parquet(path)
+    # Words of no template become dots, which keep the others' distances.
+    others = f"(?<= )(?!(?:{'|'.join(vocabulary)}) )[^ ]++"
+    texts = docs.select("key", F.split(F.trim(F.regexp_replace(_framed_words(F.col("text")), others, ".")), " ").alias("all"))
+    last = F.greatest(F.ceil(F.size("all") / longest) - 2, F.lit(0)).cast("int")
+    windows = texts.select("key", "all", F.explode(F.sequence(F.lit(0), last)).alias("k")).select("key", F.slice("all", F.col("k") * longest + 1, F.lit(2 * longest)).alias("run"))
+    path = f"{fresh_dir(spark, 'license-windows')}/windows"
+    windows.withColumn("words", F.array_except("run", F.array(F.lit("."), F.lit("")))).where(F.size("words") >= least).write.parquet(path)
+    windows = spark.read.parquet(path)
 
     # One row per word of the templates.
-    counted = dict(lines.select(F.explode("words").alias("word")).groupBy("word").count().collect())
+    counted = dict(windows.select(F.explode("words").alias("word")).groupBy("word").count().collect())
     rank = {word: k for k, word in enumerate(sorted(vocabulary, key=lambda w: (counted.get(w, 0), w)))}
     probes = []
     for notice, words in sets.items():
         ordered = sorted(words, key=rank.__getitem__)
-        label = (templates or TEMPLATES)[notice]
-        probes += [(word, notice, label, ordered, needed[notice], at) for at, word in enumerate(ordered[: len(words) - needed[notice] + 1])]
-    probe_table = spark.createDataFrame(probes, "word string, notice string, label string, template array<string>, needed int, at int")
+        probes += [(word, spans[notice], templates[notice], ordered, needed[notice], at) for at, word in enumerate(ordered[: len(words) - needed[notice] + 1])]
+    probe_table = spark.createDataFrame(probes, "word string, span int, label string, template array<string>, needed int, at int")
 
     ranks = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
     ordered = F.array_sort(F.transform("words", lambda w: F.struct(ranks[w].alias("rank"), w.alias("word"))))
-    least = min(needed.values())
-    prefixes = lines.where(F.size("words") >= least).select("key", "words", F.size("words").alias("size"), ordered.alias("ordered"))
-    prefixes = prefixes.select("key", "words", "size", F.posexplode(F.slice("ordered", F.lit(1), F.col("size") - least + 1)).alias("place", "entry"))
+    prefixes = windows.select("key", "run", "words", F.size("words").alias("size"), ordered.alias("ordered"))
+    prefixes = prefixes.select("key", "run", "words", "size", F.posexplode(F.slice("ordered", F.lit(1), F.col("size") - least + 1)).alias("place", "entry"))
     rest = F.least(F.size("template") - F.col("at"), F.col("size") - F.col("place"))
     possible = (F.col("size") >= F.col("needed")) & (F.least("at", "place") + rest >= F.col("needed"))
-    met = prefixes.withColumn("word", F.col("entry.word")).join(probe_table, "word").where(possible)
-    shared = F.size(F.array_intersect("words", "template"))
-    return met.where(shared >= F.col("needed")).select("key", "label", (shared / F.size("template")).alias("share"))
+    met = prefixes.withColumn("word", F.col("entry.word")).join(F.broadcast(probe_table), "word").where(possible)
+    whole = met.where(F.size(F.array_intersect("words", "template")) >= F.col("needed"))
+    held = F.transform(F.sequence(F.lit(1), F.size("run")), lambda at: F.size(F.array_intersect(F.slice("run", at, F.col("span")), "template")))
+    return whole.withColumn("shared", F.array_max(held)).where("shared >= needed").select("key", "label", (F.col("shared") / F.size("template")).alias("share"))
 
 
 def license_scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

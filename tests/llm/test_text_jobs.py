@@ -193,6 +193,14 @@ def test_license_phrases_and_notices(spark):
     assert rows[4][5] == ""
 
 
+def test_license_notices_over_line_breaks_and_scattered_words(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that"
+    scattered = " ".join(f"{word} {'filler ' * 9}" for word in "this work is dedicated to the public domain".split())
+    texts = [bsd, "filler " * 70 + bsd + " filler" * 70, scattered, *("filler " * n + bsd for n in range(30, 50))]
+    labels = {r.doc_id: r.labels for r in license_scan(table(spark, texts)).collect()}
+    assert labels == {k: "" if k == 2 else "bsd" for k in range(len(texts))}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(7)
     insults = ["grumblefink", "snortwaddle", "blatherskite"]  # made up for the test
