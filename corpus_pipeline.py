@@ -9,6 +9,9 @@ executor never repeats an earlier stage:
 3. near duplicates: one document of each group stays.
 4. mixture: documents are put in an order that favours small sources.
 5. tokens: each text becomes token ids, checked by decoding them.
+
+Files are read back in any order, so the documents' slot and place in the
+mixture stay beside them: sorting the result by both restores it.
 """
 
 from __future__ import annotations
@@ -45,14 +48,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Order the documents so that every source follows its target weight."""
-    return mixing.in_order(mixing.mix(docs), shuffle_partitions(spark)).select(docs.columns)
+    """Order the documents so that every source follows its target weight; adds slot and place."""
+    return mixing.in_order(mixing.mix(docs), shuffle_partitions(spark))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text: doc_id, source, ids, n_tokens and whether they decode to the text."""
+    """Token ids of every text: doc_id, source, slot, place, ids, n_tokens and whether they decode to the text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return bpe.encode(docs.select("doc_id", "source", "text"), ranks)
+    return bpe.encode(docs.select("doc_id", "source", "slot", "place", "text"), ranks)
 
 
 STAGES = [
