@@ -16,8 +16,11 @@ from quotelake.llm import bpe, mixing, ngram, quality, toxicity
 from quotelake.llm.fingerprints import edited_fingerprints
 from quotelake.llm.licenses import license_scan
 from quotelake.llm.lines import without_repeated_lines
+from quotelake.llm.merkle import verify
 from quotelake.llm.near_duplicates import near_duplicate_groups
 from quotelake.llm.neighbours import nearest
+from quotelake.llm.search import LexicalIndex
+from quotelake.llm.simhash import simhash_groups
 from quotelake.sources.tables import read_table
 
 
@@ -127,3 +130,29 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     Returns doc_id, text and removed_lines.
     """
     return without_repeated_lines(documents(spark, root).select("doc_id", "text"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that best match each benchmark item.
+
+    Returns item_id, rank, doc_id and score.
+    """
+    return LexicalIndex.build(documents(spark, root)).search(read_table(spark, root, "benchmark"))
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of all documents by 64-bit SimHash, at up to four differing bits.
+
+    Returns doc_id, fingerprint and component_id.
+    """
+    return simhash_groups(documents(spark, root))
+
+
+def verified_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle manifest of all documents, checked against texts of which about half
+    have lost their line breaks on the way.
+
+    Returns doc_id, leaf, subroot, root, proof_sha256, folded_root and verified.
+    """
+    received = F.when(fold("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return verify(documents(spark, root), received)
