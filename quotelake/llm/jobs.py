@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm import bpe, mixing, ngram, quality, toxicity
@@ -72,14 +72,24 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return edited_fingerprints(documents(spark, root))
 
 
+def labelled_documents(spark: SparkSession, root: str, label: str, usable: Column = F.lit(True), most: int = 20_000) -> DataFrame:
+    """Texts with a label (doc_id, text, `label`), at most `most` of them.
+
+    The rows are chosen among the labels by the hash of their id. Only the chosen ids
+    travel, so the documents are filtered where they lie.
+    """
+    labels = read_table(spark, root, "labels").where(F.col(label).isNotNull() & usable).select("doc_id", label)
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id", label).limit(most)
+    return documents(spark, root).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones outside fold 0 of 5.
 
     Returns doc_id, held_out, score and predicted.
     """
     docs = documents(spark, root).select("doc_id", "text", (fold("doc_id", 5) == 0).alias("held_out"))
-    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = toxicity.train(labelled_documents(spark, root, "toxic", fold("doc_id", 5) != 0))
     return model.score(docs).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -101,8 +111,7 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, root: str) -> np.ndarray:
     """Text-sign weights learned from the labelled documents of `root`."""
-    labels = read_table(spark, root, "labels").select("doc_id", "quality")
-    return quality.train(documents(spark, root).select("doc_id", "text").join(labels, "doc_id"))
+    return quality.train(labelled_documents(spark, root, "quality"))
 
 
 def quality_classes(spark: SparkSession, root: str) -> DataFrame:
