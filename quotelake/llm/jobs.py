@@ -72,13 +72,13 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return edited_fingerprints(documents(spark, root))
 
 
-def labelled_documents(spark: SparkSession, root: str, label: str, usable: Column = F.lit(True), most: int = 20_000) -> DataFrame:
+def labelled_documents(spark: SparkSession, root: str, label: str, usable: Column | None = None, most: int = 20_000) -> DataFrame:
     """Texts with a label (doc_id, text, `label`), at most `most` of them.
 
     The rows are chosen among the labels by the hash of their id. Only the chosen ids
     travel, so the documents are filtered where they lie.
     """
-    labels = read_table(spark, root, "labels").where(F.col(label).isNotNull() & usable).select("doc_id", label)
+    labels = read_table(spark, root, "labels").where(F.col(label).isNotNull() & (F.lit(True) if usable is None else usable)).select("doc_id", label)
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id", label).limit(most)
     return documents(spark, root).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 

@@ -101,7 +101,9 @@ def quality_posteriors(docs: DataFrame, weights: np.ndarray, site: str = "source
     site_prior = _prior_size(sites, whole)
     both = paths.alias("p").join(sites.toDF("above", "site_good", "site_n").alias("s"), F.col("site").eqNullSafe(F.col("above")))
     path_prior = _prior_size(both, F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), F.col("site_good") / F.col("site_n"))))
-    groups = both.select(*(F.col(c).alias(f"_{c}") for c in ("site", "path", "good", "n", "site_good", "site_n")))
+    # Written, so that its size is known and the texts stay where they are if it is small.
+    both.select(*(F.col(c).alias(f"_{c}") for c in ("site", "path", "good", "n", "site_good", "site_n"))).write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
 
     signed = with_signs(docs, text, keep_text).withColumn("evidence", evidence).drop("signs")
     joined = signed.join(groups, F.col(site).eqNullSafe(F.col("_site")) & F.col(path).eqNullSafe(F.col("_path")))
