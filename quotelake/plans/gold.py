@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.operators import distribution, series
+from quotelake.operators import distribution, forecast, series
 from quotelake.plans import defaults
 from quotelake.session import fresh_dir
 from quotelake.sources import tables
@@ -140,6 +140,16 @@ def asset_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return series.asset_scorecard(tables.quotes(spark, root))
 
 
+def forecast_daily_close(spark: SparkSession, root: str, as_of: str = defaults.AS_OF) -> DataFrame:
+    """Each asset's next daily close, and forecasts of held-out days to judge them by."""
+    return forecast.forecast_daily_close(tables.quotes(spark, root), as_of)
+
+
+def asset_clusters(spark: SparkSession, root: str, k: int = 4, as_of: str = defaults.AS_OF) -> DataFrame:
+    """Assets grouped by trend, volatility and traded volume."""
+    return forecast.asset_clusters(tables.quotes(spark, root), as_of, k)
+
+
 def feed_close_agreement(spark: SparkSession, root: str) -> DataFrame:
     """History close against the last intraday price, per registered asset and day."""
     return series.feed_close_agreement(tables.quotes(spark, root), tables.registry(spark, root))
