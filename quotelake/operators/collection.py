@@ -181,17 +181,23 @@ def extraction_report(payloads: DataFrame) -> DataFrame:
 
 
 def _latest_per_run(df: DataFrame) -> DataFrame:
-    """The response with the latest fetch per (asset, run); ties: highest id.
+    """The latest ok response per (asset, run), or the latest of all if none is ok;
+    ties: highest id.
 
     The choice is made on the key columns alone (two hash aggregations and
     a semi-join), so a run retried many times is combined map-side; the
     wide rows then pass through one semi-join on the winning ids.
     """
     run = ["asset_name", "as_of"]
-    keys = df.select(*run, "fetched_at", "request_id")
-    latest = keys.groupBy(*run).agg(F.max("fetched_at").alias("fetched_at"))
+    ok = F.col("status") == OK
+    keys = df.select(*run, "fetched_at", "request_id", ok.alias("_ok"))
+    latest = (
+        keys.groupBy(*run)
+        .agg(F.max(F.when(F.col("_ok"), F.col("fetched_at"))).alias("_ok_at"), F.max("fetched_at").alias("_any_at"))
+        .select(*run, F.col("_ok_at").isNotNull().alias("_ok"), F.coalesce("_ok_at", "_any_at").alias("fetched_at"))
+    )
     winners = (
-        keys.join(latest, [*run, "fetched_at"], "left_semi")
+        keys.join(latest, [*run, "_ok", "fetched_at"], "left_semi")
         .groupBy(*run)
         .agg(F.max("request_id").alias("request_id"))
         .select("request_id")
@@ -224,6 +230,12 @@ def rebuild_intraday_landing(payloads: DataFrame) -> DataFrame:
     return intraday_envelopes(_latest_per_run(outcomes))
 
 
+def latest_per_path(envelopes: DataFrame) -> DataFrame:
+    """One envelope per path, the latest extraction's."""
+    latest = envelopes.groupBy("path").agg(F.max_by(F.struct(*envelopes.columns), "extraction_date").alias("_latest"))
+    return latest.select("_latest.*")
+
+
 def intraday_document(envelopes: DataFrame) -> DataFrame:
     """(path, document) with the landing document's field order."""
     meta = F.struct("extraction_date", "source", "asset_name", "time_interval", "total_records")
@@ -321,7 +333,7 @@ def history_document(envelopes: DataFrame) -> DataFrame:
 
 
 def run_outcomes(payloads: DataFrame, as_of) -> DataFrame:
-    """The latest response of each asset for one run, with its outcome and points."""
+    """The response that counts of each asset for one run, with its outcome and points."""
     run = payloads.where(F.col("as_of") == lit_utc(as_of))
     outcomes = with_outcome(run).drop("body")
     return _latest_per_run(outcomes)
@@ -382,6 +394,14 @@ def new_assets(quotes: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def assets_without_history(quotes: DataFrame, registry: DataFrame) -> DataFrame:
+    """Names of new assets for which silver has no history rows under exactly that name."""
+    seen = quotes.where(F.col("asset_name").isNotNull()).groupBy("asset_name").agg(
+        F.max(F.col("source_type") == "intradiario").alias("_intraday"), F.max(F.col("source_type") == "historico").alias("_history")
+    )
+    return seen.where("_intraday and not _history").join(registry, "asset_name", "left_anti").select("asset_name")
+
+
 def new_asset_history(quotes: DataFrame, registry: DataFrame, bars: DataFrame, as_of) -> DataFrame:
     """Clean daily closes of every newly detected asset."""
     fresh = new_assets(quotes, registry).select("asset_name")

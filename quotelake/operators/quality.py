@@ -135,6 +135,18 @@ def hourly_completeness(quotes: DataFrame) -> DataFrame:
     )
 
 
+def missing_hours(quotes: DataFrame) -> DataFrame:
+    """The UTC hours without any quote, per intraday asset-day that has quotes but not in every hour.
+
+    An asset-day's hours are bits of one number, merged before the shuffle.
+    """
+    rows = quotes.where((F.col("source_type") == INTRADAY) & F.col("asset_name").isNotNull() & F.col("ts").isNotNull())
+    days = rows.select("asset_name", utc_date("ts").alias("day"), utc_hour("ts").alias("hour"))
+    seen = days.groupBy("asset_name", "day").agg(F.expr("bit_or(shiftleft(1, hour))").alias("seen"))
+    missing = F.expr("filter(sequence(0, 23), h -> (shiftright(seen, h) & 1) = 0)")
+    return seen.where(F.col("seen") != (1 << 24) - 1).select("asset_name", "day", missing.alias("hours"))
+
+
 def file_lineage(quotes: DataFrame) -> DataFrame:
     """Rows loaded per landing file against the count the file declared."""
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.time import lit_utc, utc_date
-from quotelake.operators import collection, quality
+from quotelake.operators import collection, landing, quality
 from quotelake.plans import defaults
 from quotelake.session import fresh_dir
 from quotelake.sources import tables
@@ -63,6 +63,21 @@ def hourly_completeness(spark: SparkSession, root: str) -> DataFrame:
     return quality.hourly_completeness(tables.quotes(spark, root))
 
 
+def missing_hours(spark: SparkSession, root: str) -> DataFrame:
+    """The hours without quotes of each intraday asset-day that lacks some."""
+    return quality.missing_hours(tables.quotes(spark, root))
+
+
+def landing_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing file, the delay between the last day it covers and its listing."""
+    return landing.landing_latency(tables.landing_files(spark, root))
+
+
+def landing_silver_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Landing files against silver: items that are missing, repeated or have no landed document."""
+    return landing.landing_silver_reconciliation(tables.landing_files(spark, root), tables.quotes(spark, root))
+
+
 def file_lineage(spark: SparkSession, root: str) -> DataFrame:
     """Rows loaded per landing file against the count the file declared."""
     return quality.file_lineage(tables.quotes(spark, root))

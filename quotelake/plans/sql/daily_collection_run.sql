@@ -31,7 +31,7 @@ rep AS (SELECT r.request_id, r.asset_name, r.as_of,
 FROM price_payloads r LEFT JOIN rc USING (request_id) LEFT JOIN vc USING (request_id) LEFT JOIN kc USING (request_id)),
 run AS (SELECT rep.*, p.fetched_at FROM rep JOIN price_payloads p USING (request_id)
         WHERE p.as_of = TIMESTAMPTZ '2027-01-01 06:00:00+00'
-        QUALIFY row_number() OVER (PARTITION BY rep.asset_name ORDER BY p.fetched_at DESC, rep.request_id DESC) = 1),
+        QUALIFY row_number() OVER (PARTITION BY rep.asset_name ORDER BY rep.status = 'ok' DESC, p.fetched_at DESC, rep.request_id DESC) = 1),
 present AS (SELECT DISTINCT a.asset_name FROM asset_registry a JOIN landing_files l
             ON l.feed = 'history' AND l.modified_at <= TIMESTAMPTZ '2027-01-01 06:00:00+00'
            AND suffix(l.path, '/historico/' || a.asset_name || '_historico.json')),
