@@ -18,10 +18,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from quotelake.plans import collection, gold, maintenance, quality
+from quotelake.plans import collection, gold, loads, maintenance, quality
 from quotelake.sources.sinks import write_parquet
 
-MODULES = (gold, quality, collection, maintenance)
+MODULES = (gold, quality, collection, loads, maintenance)
 
 
 def find_job(name: str):

@@ -130,8 +130,29 @@ def read_text(path: str) -> str:
         return fh.read().decode("utf-8")
 
 
+def publish(store, path: str, data: bytes) -> None:
+    """Write one file so that it appears whole, replacing any older one.
+
+    An object store publishes a whole object on a single write; elsewhere the file
+    is written beside its place and then renamed.
+    """
+    folder, name = path.rsplit("/", 1)
+    store.create_dir(folder, recursive=True)
+    staging = path if store.type_name in ("s3", "gcs", "abfs") else f"{folder}/.{uuid.uuid4().hex}.tmp"
+    with store.open_output_stream(staging) as out:
+        out.write(data)
+    if staging != path:
+        store.move(staging, path)
+
+
 def write_text(path: str, text: str) -> None:
     store, inner = filesystem(path)
-    store.create_dir(inner.rsplit("/", 1)[0], recursive=True)
-    with store.open_output_stream(inner) as fh:
-        fh.write(text.encode("utf-8"))
+    publish(store, inner, text.encode("utf-8"))
+
+
+def file_sizes(path: str, suffix: str) -> list[int]:
+    """Bytes of each file below a folder whose name ends with `suffix`."""
+    from pyarrow import fs
+
+    store, inner = filesystem(path)
+    return [f.size for f in store.get_file_info(fs.FileSelector(inner, recursive=True)) if f.is_file and f.path.endswith(suffix)]

@@ -11,24 +11,24 @@ document passes through Spark's driver.
 
 from __future__ import annotations
 
-import os
 import sys
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.session import local_path
+from quotelake.session import filesystem, publish
 
 # Executors run this module's functions; ship them by value so workers
 # need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(sys.modules[publish.__module__])
 
-WRITTEN_SCHEMA = "path string, bytes long"
+WRITTEN_SCHEMA = "path string, bytes long, error string"
+# How often a document is tried before its error is reported.
+ATTEMPTS = 3
 JSON_OPTIONS = {"pretty": "true", "ignoreNullFields": "false"}
 
 
@@ -37,33 +37,25 @@ def render(document: Column) -> Column:
     return F.to_json(document, JSON_OPTIONS)
 
 
-def _filesystem(root: str):
-    """The pyarrow file system of `root` and the root's path within it."""
-    if "://" in root and not root.startswith("file:"):
-        return fs.FileSystem.from_uri(root)
-    return fs.LocalFileSystem(), os.path.abspath(local_path(root))
-
-
 def _writer(root: str):
+    def attempt(store, path: str, data: bytes) -> str | None:
+        for _ in range(ATTEMPTS):
+            try:
+                publish(store, path, data)
+                return None
+            except (OSError, ValueError) as problem:
+                error = str(problem) or type(problem).__name__
+        return error
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(root)
-        local = filesystem.type_name == "local"
+        store, base = filesystem(root)
         for batch in batches:
-            sizes = []
-            for rel, text in zip(batch["path"], batch["text"]):
-                target = f"{base.rstrip('/')}/{rel}"
-                folder = target.rsplit("/", 1)[0]
-                filesystem.create_dir(folder, recursive=True)
+            found = []
+            for path, text in zip(batch["path"], batch["text"]):
                 data = text.encode("utf-8")
-                # Locally a rename publishes the document atomically; an
-                # object store publishes a whole object on a single write.
-                staging = f"{folder}/.{target.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.tmp" if local else target
-                with filesystem.open_output_stream(staging) as out:
-                    out.write(data)
-                if local:
-                    filesystem.move(staging, target)
-                sizes.append(len(data))
-            yield pd.DataFrame({"path": batch["path"], "bytes": pd.Series(sizes, dtype="int64")})
+                error = attempt(store, f"{base.rstrip('/')}/{path}", data)
+                found.append((path, None if error else len(data), error))
+            yield pd.DataFrame(found, columns=["path", "bytes", "error"]).astype({"bytes": "Int64"})
 
     return write
 
@@ -71,8 +63,9 @@ def _writer(root: str):
 def write_documents(documents: DataFrame, root: str, path: str = "path", document: str = "document") -> DataFrame:
     """Write each row's document to `<root>/<path>`, replacing any older one.
 
-    `documents` holds a relative path column and a struct column. Returns the
-    (path, bytes) rows written; the write happens when that is evaluated.
+    `documents` holds a relative path column and a struct column. Returns one row
+    (path, bytes, error) per document; the write happens when that is evaluated. A
+    document that cannot be written gives its error there and stops no other.
     """
     texts = documents.select(F.col(path).alias("path"), render(F.col(document)).alias("text"))
     return texts.mapInPandas(_writer(root), WRITTEN_SCHEMA)

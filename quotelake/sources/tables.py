@@ -13,6 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.sources.landing import allow_repeated_keys
+
 QUOTES = "quotes"
 REGISTRY = "asset_registry"
 DAILY_BARS = "daily_bars"
@@ -75,6 +77,7 @@ def payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landing_files(spark: SparkSession, root: str) -> DataFrame:
+    allow_repeated_keys(spark)
     return read_table(spark, root, LANDING)
 
 

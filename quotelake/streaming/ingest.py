@@ -5,9 +5,9 @@
   not read again) and appends one row per price item to a Parquet file sink.
   The sink's commit log makes the append exactly-once.
 * Silver: both bronze tables are read as streams, aligned, tagged by origin
-  and unioned; each micro-batch is written by `foreachBatch` into its own
-  `batch_id` partition with dynamic partition overwrite, so a batch replayed
-  after a failure replaces its own rows instead of adding them twice.
+  and unioned; `foreachBatch` appends each micro-batch to a live table, which
+  ignores a batch that it already holds, so one replayed after a failure adds
+  nothing. After the load, small files are merged while readers go on.
 * Every query uses `trigger(availableNow=True)`: it processes what has
   arrived and stops. A later run resumes from the checkpoint.
 
@@ -34,10 +34,12 @@ from quotelake.operators.landing import (
     history_bronze,
     intraday_bronze,
 )
-from quotelake.session import children, exists, local_path, make_dirs, read_text, write_text
-from quotelake.sources.landing import relative_path
+from quotelake.session import children, exists, local_path, make_dirs, qualify, read_text, write_text
+from quotelake.sources.landing import allow_repeated_keys, relative_path
+from quotelake.sources.new_fields import FIELD, field_columns
 from quotelake.sources.sinks import write_parquet
-from quotelake.streaming.validation import accepted, rejected_with_rules
+from quotelake.streaming.live_table import LiveTable
+from quotelake.streaming.validation import ACCEPTED, QUARANTINE, with_outcome
 
 # A landing file older than this is still new to the stream: histories of
 # newly added assets and files landed weeks late must all be read.
@@ -88,6 +90,8 @@ SILVER_SCHEMA = T.StructType(
     ]
 )
 
+NEW_FIELDS = f"new_fields array<{FIELD}>"
+
 HISTORY, INTRADAY = "history", "intraday"
 
 
@@ -98,11 +102,10 @@ def ensure_namespaces(spark: SparkSession, names=("bronze", "silver")) -> None:
 
 
 def ensure_layers(root: str) -> dict[str, str]:
-    """Create the bronze, silver, quarantine and checkpoint folders under root."""
+    """Create the bronze, silver, schema and checkpoint folders under root."""
     layout = {
         "bronze": os.path.join(root, "bronze"),
         "silver": os.path.join(root, "silver"),
-        "quarantine": os.path.join(root, "quarantine"),
         "checkpoints": os.path.join(root, "checkpoints"),
         "schemas": os.path.join(root, "schemas"),
     }
@@ -114,15 +117,17 @@ def ensure_layers(root: str) -> dict[str, str]:
 # ---------------------------------------------------------------- sources
 
 
-def landing_stream(spark: SparkSession, folder: str, path_prefix: str = "") -> DataFrame:
+def landing_stream(spark: SparkSession, folder: str, path_prefix: str = "", below: str | None = None) -> DataFrame:
     """New landing documents under `folder` as a stream of (source_file, content).
 
     Each file is one whole document. `source_file` is the file's path below
-    `folder`, prefixed with `path_prefix` (the store's name for the folder),
-    so lineage shows the landing path rather than the mount point.
+    `below` (by default `folder`), prefixed with `path_prefix` (the store's name for
+    that folder), so lineage shows the landing path rather than the mount point.
     """
-    remote = "://" in folder and not folder.startswith("file:")
-    base = folder.rstrip("/") if remote else os.path.abspath(local_path(folder)).rstrip("/")
+    allow_repeated_keys(spark)
+    base = below or folder
+    remote = "://" in base and not base.startswith("file:")
+    base = base.rstrip("/") if remote else os.path.abspath(local_path(base)).rstrip("/")
     raw = (
         spark.readStream.format("text")
         .option("wholetext", True)
@@ -158,9 +163,9 @@ def ensure_document_schema(spark: SparkSession, folder: str, schema_file: str) -
 # ---------------------------------------------------------------- bronze
 
 
-def bronze_rows(files: DataFrame, feed: str, extra=()) -> DataFrame:
+def bronze_rows(files: DataFrame, feed: str, new_fields: bool = False) -> DataFrame:
     shape = history_bronze if feed == HISTORY else intraday_bronze
-    return shape(files, path="source_file", content="content", extra=extra)
+    return shape(files, path="source_file", content="content", new_fields=new_fields)
 
 
 def start_bronze(
@@ -170,21 +175,22 @@ def start_bronze(
     bronze: str,
     checkpoint: str,
     path_prefix: str = "",
-    keep: Callable[[DataFrame], DataFrame] | None = None,
-    extra: tuple[tuple[str, str], ...] = (),
+    below: str | None = None,
+    validate: bool = False,
+    new_fields: bool = False,
 ) -> StreamingQuery:
     """Append the items of new landing documents of one feed to a bronze table.
 
-    `keep` optionally narrows the rows (e.g. to those passing load rules).
-    `extra` names unknown (level, field) pairs to keep as nullable text
-    columns: files written from then on carry them, older files read them
-    as NULL (read with `mergeSchema`).
+    With `validate`, rows go to the partition `outcome=accepted` or
+    `outcome=quarantine`, the latter with the rules they break. Both come from one
+    read of a file and one commit, so together they always hold each row once.
+    `new_fields` keeps fields beyond the known shape; rows written before
+    have none.
     """
-    rows = bronze_rows(landing_stream(spark, folder, path_prefix), feed, extra)
-    if keep is not None:
-        rows = keep(rows)
+    rows = bronze_rows(landing_stream(spark, folder, path_prefix, below), feed, new_fields)
+    writer = with_outcome(rows, feed).writeStream.partitionBy("outcome") if validate else rows.writeStream
     return (
-        rows.writeStream.format("parquet")
+        writer.format("parquet")
         .option("path", bronze)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -199,14 +205,8 @@ def drain(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def read_bronze(spark: SparkSession, path: str, feed: str, widened: bool = False) -> DataFrame:
-    """Batch read of a bronze table written by the stream (committed files only).
-
-    `widened=True` merges the file schemas, so columns added for extra
-    fields appear, NULL in files written before them.
-    """
-    if widened:
-        return spark.read.option("mergeSchema", True).parquet(path)
+def read_bronze(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Batch read of a bronze table written by the stream (committed files only)."""
     schema = HISTORY_BRONZE_SCHEMA if feed == HISTORY else INTRADAY_BRONZE_SCHEMA
     cols = HISTORY_BRONZE_COLUMNS if feed == HISTORY else INTRADAY_BRONZE_COLUMNS
     return spark.read.schema(schema).parquet(path).select(*cols)
@@ -215,42 +215,9 @@ def read_bronze(spark: SparkSession, path: str, feed: str, widened: bool = False
 # ---------------------------------------------------------------- silver
 
 
-def silver_rows(history: DataFrame, intraday: DataFrame, canonical: bool = False) -> DataFrame:
+def silver_rows(history: DataFrame, intraday: DataFrame, canonical: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Bronze rows of both feeds in silver shape, duplicates kept."""
-    return align_history(history, canonical).unionByName(align_intraday(intraday))
-
-
-def register_silver(spark: SparkSession, table: str, silver: str) -> None:
-    """Make `table` a catalog table over the silver folder, partitioned by batch id."""
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SILVER_SCHEMA.fields)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (batch_id) LOCATION '{silver}'"
-    )
-
-
-def append_batch(
-    silver: str, cluster_keys=("asset_name", "ts"), table: str | None = None
-) -> Callable[[DataFrame, int], None]:
-    """A micro-batch writer that is idempotent on the batch id.
-
-    Rows are range-partitioned and sorted on the cluster keys within the
-    batch's partition, so silver stays clustered by asset and time, and
-    adaptive execution coalesces the batch into few files. With a catalog
-    `table`, the batch's partition is registered once written.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        clustered = out.repartitionByRange(*cluster_keys).sortWithinPartitions(*cluster_keys)
-        write_parquet(clustered, silver, partition_by=("batch_id",), replace_partitions=True)
-        if table is not None:
-            batch.sparkSession.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (batch_id={int(batch_id)})")
-
-    return write
-
-
-def _has_data(path: str) -> bool:
-    return any(name.startswith("batch_id=") for name in children(path))
+    return align_history(history, canonical, carry).unionByName(align_intraday(intraday, carry))
 
 
 def _has_checkpoint(path: str) -> bool:
@@ -261,47 +228,36 @@ def start_silver(
     spark: SparkSession,
     history_bronze: str,
     intraday_bronze: str,
-    silver: str,
+    write: Callable[[DataFrame, int], None],
     checkpoint: str,
     canonical: bool = False,
-    table: str | None = None,
+    validated: bool = False,
+    new_fields: bool = False,
 ) -> StreamingQuery:
-    """Unify both bronze tables into silver, one batch-id partition per micro-batch.
-
-    Refuses to start on a silver table that has rows but no checkpoint: a
-    fresh checkpoint would restart at batch 0 and overwrite older batches.
-    """
-    if _has_data(silver) and not _has_checkpoint(checkpoint):
-        raise RuntimeError(f"silver table {silver} has rows but no checkpoint at {checkpoint}")
-    history = (
-        spark.readStream.schema(HISTORY_BRONZE_SCHEMA)
-        .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-        .parquet(history_bronze)
+    """Unify both bronze tables and pass each micro-batch, with its number, to `write`."""
+
+    def bronze(path: str, schema: T.StructType) -> DataFrame:
+        if new_fields:
+            schema = T.StructType([*schema, *T.StructType.fromDDL(NEW_FIELDS)])
+        if validated:
+            schema = schema.add("outcome", T.StringType()) if "outcome" not in schema.names else schema
+        rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).parquet(path)
+        return rows.where(F.col("outcome") == ACCEPTED) if validated else rows
+
+    unified = silver_rows(
+        bronze(history_bronze, HISTORY_BRONZE_SCHEMA),
+        bronze(intraday_bronze, INTRADAY_BRONZE_SCHEMA),
+        canonical,
+        ("new_fields",) if new_fields else (),
     )
-    intraday = (
-        spark.readStream.schema(INTRADAY_BRONZE_SCHEMA)
-        .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-        .parquet(intraday_bronze)
-    )
-    unified = silver_rows(history, intraday, canonical)
     return (
-        unified.writeStream.foreachBatch(append_batch(silver, table=table))
+        unified.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def read_silver(spark: SparkSession, silver: str) -> DataFrame:
-    """Batch read of the silver table, typed (batch_id stays bigint)."""
-    return spark.read.schema(SILVER_SCHEMA).parquet(silver)
-
-
-def read_batches(spark: SparkSession, silver: str, after: int, upto: int) -> DataFrame:
-    """Rows written by micro-batches after < batch_id <= upto (partition pruning)."""
-    return read_silver(spark, silver).where((F.col("batch_id") > after) & (F.col("batch_id") <= upto))
-
-
 # ---------------------------------------------------------------- pipeline
 
 
@@ -310,6 +266,11 @@ class LandingToSilver:
 
     `run()` drains both bronze streams and then the silver stream; calling
     it again later picks up only files that arrived since.
+
+    `validate` keeps rows that break the load rules out of silver. `new_fields` carries fields
+    beyond the known shape along; it can be turned on at any time, rows loaded before
+    have none. `below` is the folder that `source_file` is relative to, if not
+    the feeds' own folders. `table` names a catalog view of silver.
     """
 
     def __init__(
@@ -322,51 +283,43 @@ class LandingToSilver:
         validate: bool = False,
         canonical: bool = False,
         table: str | None = None,
+        new_fields: bool = False,
+        below: str | None = None,
     ):
         self.spark = spark
         self.canonical = canonical
-        self.table = table
-        self.history_folder = history_folder
-        self.intraday_folder = intraday_folder
-        self.layout = ensure_layers(root)
+        self.history_folder = qualify(spark, history_folder)
+        self.intraday_folder = qualify(spark, intraday_folder)
+        self.below = below and qualify(spark, below)
+        self.layout = ensure_layers(qualify(spark, root))
         self.path_prefix = path_prefix
         self.validate = validate
+        self.new_fields = new_fields
         b, c = self.layout["bronze"], self.layout["checkpoints"]
         self.history_bronze = os.path.join(b, "history")
         self.intraday_bronze = os.path.join(b, "intraday")
-        self.silver = self.layout["silver"]
+        schema = T.StructType([*SILVER_SCHEMA, *(T.StructType.fromDDL(NEW_FIELDS) if new_fields else [])])
+        self.silver = LiveTable(spark, self.layout["silver"], schema, view=table)
         self.cp = {
             "history": os.path.join(c, "bronze_history"),
             "intraday": os.path.join(c, "bronze_intraday"),
-            "history_rejected": os.path.join(c, "quarantine_history"),
-            "intraday_rejected": os.path.join(c, "quarantine_intraday"),
             "silver": os.path.join(c, "silver"),
         }
         self.schema_file = os.path.join(self.layout["schemas"], "intraday.json")
+        self.fields_table = os.path.join(self.layout["schemas"], "new_fields")
 
-    def _bronze(self, feed: str, folder: str) -> list[StreamingQuery]:
+    def _bronze(self, feed: str, folder: str) -> StreamingQuery:
         target = self.history_bronze if feed == HISTORY else self.intraday_bronze
-        if not self.validate:
-            return [start_bronze(self.spark, folder, feed, target, self.cp[feed], self.path_prefix)]
-        return [
-            start_bronze(self.spark, folder, feed, target, self.cp[feed], self.path_prefix, accepted(feed)),
-            start_bronze(
-                self.spark,
-                folder,
-                feed,
-                f"{self.layout['quarantine']}/{feed}",
-                self.cp[f"{feed}_rejected"],
-                self.path_prefix,
-                rejected_with_rules(feed),
-            ),
-        ]
+        return start_bronze(
+            self.spark, folder, feed, target, self.cp[feed], self.path_prefix, self.below, self.validate, self.new_fields
+        )
 
     def run_bronze(self) -> None:
-        """Drain every bronze stream; the streams are independent and run together."""
+        """Drain both bronze streams; they are independent and run together."""
         for folder in (self.history_folder, self.intraday_folder):
             make_dirs(folder)
         ensure_document_schema(self.spark, self.intraday_folder, self.schema_file)
-        queries = self._bronze(HISTORY, self.history_folder) + self._bronze(INTRADAY, self.intraday_folder)
+        queries = [self._bronze(HISTORY, self.history_folder), self._bronze(INTRADAY, self.intraday_folder)]
         try:
             for query in queries:
                 drain(query)
@@ -376,24 +329,62 @@ class LandingToSilver:
                 if query.isActive:
                     query.stop()
 
+    def _load(self, batch: DataFrame, batch_id: int) -> None:
+        if self.new_fields:
+            self._extend_schema(batch, batch_id)
+        self.silver.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+
     def run_silver(self) -> None:
-        if self.table is not None:
-            register_silver(self.spark, self.table, self.silver)
+        """Load new bronze rows, then merge small files.
+
+        Refuses to start on a silver table that has rows but no checkpoint: a fresh
+        checkpoint would count batches from 0 again and the table would ignore them.
+        """
+        if self.silver.state()["parts"] and not _has_checkpoint(self.cp["silver"]):
+            raise RuntimeError(f"silver table {self.silver.path} has rows but no checkpoint at {self.cp['silver']}")
         drain(
             start_silver(
                 self.spark,
                 self.history_bronze,
                 self.intraday_bronze,
-                self.silver,
+                self._load,
                 self.cp["silver"],
                 self.canonical,
-                self.table,
+                self.validate,
+                self.new_fields,
             )
         )
+        self.silver.merge()
 
     def run(self) -> None:
         self.run_bronze()
         self.run_silver()
 
     def silver_table(self) -> DataFrame:
-        return read_silver(self.spark, self.silver)
+        rows = self.silver.read()
+        return rows.withColumn("new_fields", F.coalesce("new_fields", F.array().cast(f"array<{FIELD}>"))) if self.new_fields else rows
+
+    def quarantine(self, feed: str) -> DataFrame:
+        """Rows of one feed that broke load rules, with the rules' names (`failed_rules`)."""
+        path = self.history_bronze if feed == HISTORY else self.intraday_bronze
+        return self.spark.read.parquet(path).where(F.col("outcome") == QUARANTINE).drop("outcome")
+
+    # ------------------------------------------------------------ new fields
+
+    def stored_fields(self) -> DataFrame:
+        """The stored schema beyond the known shape: (source_type, level, field) and the batch that brought it."""
+        schema = "source_type string, level string, field string, batch_id long"
+        if not exists(self.fields_table):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.fields_table)
+
+    def _extend_schema(self, batch: DataFrame, batch_id: int) -> None:
+        """Add fields that the stored schema lacks; a replayed batch finds its own there."""
+        found = batch.select("source_type", F.explode("new_fields").alias("x")).select("source_type", "x.level", "x.field").distinct()
+        fresh = found.join(self.stored_fields(), ["source_type", "level", "field"], "left_anti")
+        write_parquet(fresh.withColumn("batch_id", F.lit(batch_id).cast("long")), self.fields_table, ("batch_id",), replace_partitions=True)
+
+    def wide_table(self) -> DataFrame:
+        """Silver with one text column for every field of the stored schema."""
+        names = self.stored_fields().select("level", "field").distinct().orderBy("level", "field").collect()
+        return self.silver_table().select("*", *field_columns([(r.level, r.field) for r in names])).drop("new_fields")

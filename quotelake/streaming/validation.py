@@ -8,14 +8,13 @@ Rejected rows keep every bronze column plus the names of the rules broken.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.time import parse_utc
 
 HISTORY = "history"
+ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
 
 def _rules(feed: str) -> list[tuple[str, Column]]:
@@ -33,15 +32,7 @@ def failed_rules(feed: str) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(n)) for n, cond in _rules(feed)]))
 
 
-def accepted(feed: str) -> Callable[[DataFrame], DataFrame]:
-    def keep(rows: DataFrame) -> DataFrame:
-        return rows.where(F.array_size(failed_rules(feed)) == 0)
-
-    return keep
-
-
-def rejected_with_rules(feed: str) -> Callable[[DataFrame], DataFrame]:
-    def keep(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("failed_rules", failed_rules(feed)).where(F.array_size("failed_rules") > 0)
-
-    return keep
+def with_outcome(rows: DataFrame, feed: str) -> DataFrame:
+    """Add the names of the rules each row breaks and where it goes."""
+    checked = rows.withColumn("failed_rules", failed_rules(feed))
+    return checked.withColumn("outcome", F.when(F.size("failed_rules") == 0, ACCEPTED).otherwise(QUARANTINE))

@@ -13,6 +13,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from quotelake.session import local_path
 from quotelake.streaming.ingest import LandingToSilver, read_bronze
 
 HISTORY_DOC = {
@@ -59,8 +60,8 @@ def lake(spark, tmp_path):
     put(hist, "historico/alpha_historico.json", HISTORY_DOC)
     put(intr, "cripto/alpha_daily_2024-01-01.json", INTRADAY_DOC)
 
-    def make(validate: bool = False) -> LandingToSilver:
-        return LandingToSilver(spark, hist, intr, os.path.join(root, "tables"), path_prefix="store://", validate=validate)
+    def make(**options) -> LandingToSilver:
+        return LandingToSilver(spark, hist, intr, os.path.join(root, "tables"), path_prefix="store://", **options)
 
     return {"hist": hist, "intr": intr, "make": make, "root": root}
 
@@ -142,7 +143,7 @@ def test_replayed_batch_leaves_silver_unchanged(lake):
     p = lake["make"]()
     p.run()
     before = silver_keys(p)
-    commits = os.path.join(p.cp["silver"], "commits")
+    commits = os.path.join(local_path(p.cp["silver"]), "commits")
     last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
     os.remove(os.path.join(commits, last))
     crc = os.path.join(commits, f".{last}.crc")
@@ -174,34 +175,51 @@ def test_validated_load_quarantines_bad_rows(lake, spark):
     p = lake["make"](validate=True)
     p.run()
     assert len(silver_keys(p)) == 4
-    quarantine = spark.read.parquet(os.path.join(p.layout["quarantine"], "intraday"))
+    quarantine = p.quarantine("intraday")
     rules = sorted(tuple(r.failed_rules) for r in quarantine.collect())
     assert rules == [("price_invalid",), ("price_invalid",), ("timestamp_invalid",)]
     assert quarantine.where(F.col("source_file").endswith("beta_daily_2024-01-01.json")).count() == 3
 
 
-def test_extra_fields_widen_bronze_when_named(lake, spark):
-    from quotelake.operators.landing import extra_field_list, surface_extra_fields
-    from quotelake.streaming.ingest import drain, start_bronze
+def test_new_fields_are_carried_with_any_name_and_value(lake):
+    p = lake["make"]()
+    p.run()
+    before = silver_keys(p)
+    text = json.dumps(INTRADAY_DOC)
+    text = text.replace('"data"', '"Region": "EU", "region": null, "o\'clock": 1.50, "data"', 1)
+    text = text.replace('"source"', '"a.b c": {"x": [1.0, true], "y": "q\\"ü"}, "source"', 1)
+    text = text.replace('"price_usd": 10.0', '"price_usd": 10.0, "vol": 1704107403290.0, "vol": 2e5', 1)
+    put(lake["intr"], "cripto/delta_daily_2024-01-01.json", text)
+    p = lake["make"](new_fields=True)
+    p.run()
+    rows = {(r.source_file[15:20], r.seq): [tuple(x) for x in r.new_fields] for r in p.silver_table().collect() if r.source_type == "intradiario"}
+    shared = [("metadata", "a.b c", '{"x":[1.0,true],"y":"q\\"ü"}'), ("top", "Region", "EU"), ("top", "o'clock", "1.50"), ("top", "region", None)]
+    assert rows == {("alpha", 0): [], ("alpha", 1): [], ("delta", 0): [("item", "vol", "2e5"), *shared], ("delta", 1): shared}
+    # Rows loaded before stay, and a document with new fields is loaded like any other.
+    assert len(silver_keys(p)) == len(before) + 2 and set(before) < set(silver_keys(p))
+    wide = p.wide_table()
+    assert wide.columns[-5:] == ["item_vol", "metadata_a.b c", "top_Region", "top_o'clock", "top_region_2"]
+    assert wide.where("top_Region = 'EU'").count() == 2
+    assert {r.field: r.batch_id for r in p.stored_fields().collect()} == {f: 1 for f in ("vol", "a.b c", "Region", "region", "o'clock")}
+
+
+def test_text_behind_a_document_makes_it_malformed_and_a_repeated_key_does_not(lake):
+    put(lake["intr"], "cripto/beta_daily_2024-01-01.json", json.dumps(INTRADAY_DOC) + " stray")
+    put(lake["intr"], "cripto/gamma_daily_2024-01-01.json", json.dumps(INTRADAY_DOC).replace("{", '{"note": 1, "note": 2, ', 1))
+    p = lake["make"]()
+    p.run()
+    assert {r.source_file[15:20] for r in p.silver_table().collect() if r.source_type == "intradiario"} == {"alpha", "gamma"}
 
-    doc = json.loads(json.dumps(INTRADAY_DOC))
-    doc["data"][0]["volume"] = 3.0
-    put(lake["intr"], "cripto/delta_daily_2024-01-01.json", doc)
-    listing = spark.createDataFrame(
-        [(1, "a.json", "intraday", json.dumps(doc))], "file_id long, path string, feed string, content string"
-    )
-    extra = tuple(extra_field_list(surface_extra_fields(listing), "intraday"))
-    assert extra == (("item", "volume"),)
-    target = os.path.join(lake["root"], "wide")
-    drain(start_bronze(spark, lake["intr"], "intraday", target, os.path.join(lake["root"], "cp-wide"), extra=extra))
-    wide = read_bronze(spark, target, "intraday", widened=True)
-    values = sorted((r.source_file, r.seq, r.item_volume) for r in wide.collect())
-    assert values == [
-        ("cripto/alpha_daily_2024-01-01.json", 0, None),
-        ("cripto/alpha_daily_2024-01-01.json", 1, None),
-        ("cripto/delta_daily_2024-01-01.json", 0, "3"),
-        ("cripto/delta_daily_2024-01-01.json", 1, None),
-    ]
+
+def test_many_small_loads_end_in_few_files(lake):
+    for k in range(6):
+        put(lake["intr"], f"cripto/a{k}_daily_2024-01-01.json", INTRADAY_DOC)
+        p = lake["make"]()
+        p.run()
+    state = p.silver.state()
+    assert sum(part["files"] for part in state["parts"]) <= 3 and len(silver_keys(p)) == 16
+    assert len({r.batch_id for r in p.silver_table().collect()}) == 6
+    assert p.silver.loads(3, 5).count() == 4
 
 
 def test_canonical_silver_joins_the_series(lake):
@@ -223,7 +241,7 @@ def test_replayed_bronze_batch_is_not_written_twice(lake, spark):
     p = lake["make"]()
     p.run_bronze()
     before = read_bronze(spark, p.intraday_bronze, "intraday").count()
-    commits = os.path.join(p.cp["intraday"], "commits")
+    commits = os.path.join(local_path(p.cp["intraday"]), "commits")
     last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
     os.remove(os.path.join(commits, last))
     crc = os.path.join(commits, f".{last}.crc")
@@ -234,12 +252,10 @@ def test_replayed_bronze_batch_is_not_written_twice(lake, spark):
 
 
 def test_silver_catalog_table_sees_every_batch(lake, spark):
-    p = lake["make"]()
-    p.table = "silver_quotes_test"
+    p = lake["make"](table="silver_quotes_test")
     p.run()
     put(lake["intr"], "cripto/alpha_daily_2024-01-01-redelivered.json", INTRADAY_DOC)
     p.run()
-    spark.catalog.refreshTable("silver_quotes_test")
     assert spark.table("silver_quotes_test").count() == len(silver_keys(p)) == 6
 
 
