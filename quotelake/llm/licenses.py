@@ -3,7 +3,8 @@ of text windows with notice templates. DataFrame functions only.
 
 A text matches a template when a run of its words, at most SPREAD times as long
 as the template, holds at least THRESHOLD percent of the template's distinct
-words. Line breaks do not matter. Windows overlap by the longest such run, so
+words, among them its license's NAMES, and no other TERMS than the template: one such word makes
+another license of it. Line breaks do not matter. Windows overlap by the longest such run, so
 every run lies whole in one of them.
 
 The join is exact. Words are ordered from rare to common over all windows; a
@@ -36,18 +37,24 @@ TEMPLATES = {
     "This work is licensed under the GNU General Public License, version 3.": "gpl",
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
     "This library is free software licensed under the GNU Lesser General Public License": "lgpl",
+    "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License": "agpl",
     "Released under the MIT License.": "mit",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
     "Licensed under the Apache License, Version 2.0.": "apache",
     "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
     "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
-    "Licensed under CC BY 4.0.": "cc-by",
-    "Licensed under CC BY-NC 4.0.": "cc-by-nc",
-    "Licensed under CC BY-SA 4.0.": "cc-by-sa",
-    "This work is licensed under a Creative Commons Attribution International License": "cc-by",
     "This work is dedicated to the public domain": "public-domain",
     "Copyright all rights reserved.": "reserved",
 }
+# The terms that a Creative Commons attribution license can add: in its short and in its long name.
+ADDED = {"nc": "NonCommercial", "nd": "NoDerivatives", "sa": "ShareAlike"}
+for _terms in ((), ("nc",), ("nd",), ("sa",), ("nc", "nd"), ("nc", "sa")):
+    _label = "-".join(("cc-by", *_terms))
+    TEMPLATES[f"Licensed under CC {'-'.join(('BY', *_terms))} 4.0."] = _label
+    TEMPLATES[f"This work is licensed under a Creative Commons {'-'.join(('Attribution', *(ADDED[t] for t in _terms)))} International License"] = _label
+TERMS = ("affero", "lesser", *ADDED, *(name.lower() for name in ADDED.values()))
+NAMES = ("apache", "cc", "commons", "domain", "gnu", "mit", "mozilla")
 THRESHOLD = 85
 # Names, years and the like may stand between a notice's words.
 SPREAD = 2
@@ -105,7 +112,7 @@ def template_matches(docs: DataFrame, templates: dict[str, str] | None = None, p
     sets = {notice: sorted(set(_template_words(notice))) for notice in templates}
     needed = {notice: ceil(len(words) * percent / 100) for notice, words in sets.items()}
     least, longest = min(needed.values()), max(spans.values())
-    vocabulary = sorted({word for words in sets.values() for word in words})
+    vocabulary = sorted({*TERMS, *(word for words in sets.values() for word in words)})
     # Words of no template become dots, which keep the others' distances.
     others = f"(?<= )(?!(?:{'|'.join(vocabulary)}) )[^ ]++"
     texts = docs.select("key", F.split(F.trim(F.regexp_replace(_framed_words(F.col("text")), others, ".")), " ").alias("all"))
@@ -132,7 +139,16 @@ def template_matches(docs: DataFrame, templates: dict[str, str] | None = None, p
     possible = (F.col("size") >= F.col("needed")) & (F.least("at", "place") + rest >= F.col("needed"))
     met = prefixes.withColumn("word", F.col("entry.word")).join(F.broadcast(probe_table), "word").where(possible)
     whole = met.where(F.size(F.array_intersect("words", "template")) >= F.col("needed"))
-    held = F.transform(F.sequence(F.lit(1), F.size("run")), lambda at: F.size(F.array_intersect(F.slice("run", at, F.col("span")), "template")))
+    terms = F.array(*map(F.lit, TERMS))
+    telling = F.array_intersect("template", F.array(*map(F.lit, TERMS + NAMES)))
+
+    def shared(run: Column) -> Column:
+        same = (F.size(F.array_except(telling, run)) == 0) & (F.size(F.array_except(F.array_intersect(run, terms), "template")) == 0)
+        return F.when(same, F.size(F.array_intersect(run, "template"))).otherwise(0)
+
+    # Runs of the template's own length are compared too: a longer one may reach into the next notice.
+    lengths = (F.col("span"), (F.col("span") / SPREAD).cast("int"))
+    held = F.transform(F.sequence(F.lit(1), F.size("run")), lambda at: F.greatest(*(shared(F.slice("run", at, n)) for n in lengths)))
     return whole.withColumn("shared", F.array_max(held)).where("shared >= needed").select("key", "label", (F.col("shared") / F.size("template")).alias("share"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm import bpe, mixing, ngram, quality, toxicity
 from quotelake.llm.fingerprints import PrefixHashes, common_extension, edited_fingerprints, fingerprint
-from quotelake.llm.licenses import license_scan
+from quotelake.llm.licenses import NAMES, PHRASES, TEMPLATES, TERMS, license_scan, template_matches
 from quotelake.llm.lines import within_edits, without_repeated_lines
 from quotelake.llm.near_duplicates import near_duplicate_groups
 
@@ -201,6 +201,43 @@ def test_license_notices_over_line_breaks_and_scattered_words(spark):
     assert labels == {k: "" if k == 2 else "bsd" for k in range(len(texts))}
 
 
+def test_license_templates_are_told_from_their_relatives(spark):
+    texts = {notice: {label} for notice, label in TEMPLATES.items()} | {
+        "This library is free software licensed under the GNU General Public License": {"gpl"},
+        "Licensed under the License, Version 2.0.": set(),
+        "Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0.": {"cc-by", "cc-by-sa"},
+        "This work is licensed by Ann under a Creative Commons Attribution-NonCommercial 4.0 International License": {"cc-by-nc"},
+    }
+    # The phrases of the scan itself keep their labels, whatever follows them.
+    words = {text: " ".join(re.findall(r"[a-z0-9]+", text.lower())) for text in texts}
+    expected = {k: labels | {label for phrase, label in PHRASES.items() if phrase in words[text]} for k, (text, labels) in enumerate(texts.items())}
+    found = {r.doc_id: set(filter(None, r.labels.split(","))) for r in license_scan(table(spark, list(texts))).collect()}
+    assert found == expected
+
+
+def test_license_join_equals_comparing_every_run(spark):
+    rng = random.Random(9)
+    templates = {"the quick brown fox jumps over the lazy dog": "fox", "a lesser quick fox sleeps": "small", "mit lazy dog": "dog"}
+    pool = sorted({word for notice in templates for word in notice.split()}) + ["affero", "other", "more"]
+    texts = [" ".join(rng.choices(pool, k=rng.randrange(60))) for _ in range(150)]
+    for notice in list(templates) * 20:
+        words = notice.split()
+        words[rng.randrange(len(words))] = rng.choice(pool)
+        texts.append(" ".join([*rng.choices(pool, k=rng.randrange(30)), *words, *rng.choices(pool, k=rng.randrange(9))]))
+    expected = set()
+    for k, text in enumerate(texts):
+        words = text.split()
+        for notice, label in templates.items():
+            wanted, n = set(notice.split()), len(notice.split())
+            telling = wanted & {*TERMS, *NAMES}
+            runs = [set(words[at : at + size]) for at in range(len(words)) for size in (n, 2 * n)]
+            if any(100 * len(run & wanted) >= 70 * len(wanted) and telling <= run and run & set(TERMS) <= wanted for run in runs):
+                expected.add((k, label))
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    found = {(r.key, r.label) for r in template_matches(docs, templates, 70).collect()}
+    assert found == expected and 50 < len(found) < 3 * len(texts)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(7)
     insults = ["grumblefink", "snortwaddle", "blatherskite"]  # made up for the test
@@ -245,6 +282,26 @@ def test_mixture_stays_within_one_block_of_its_targets(spark):
     assert [(r.slot, r.place) for r in mixed] == sorted((r.slot, r.place) for r in mixed)
 
 
+@pytest.mark.parametrize("groups, blocks", [(1000, 1), (50, 2)])
+def test_every_source_of_many_follows_its_weight(spark, groups, blocks):
+    """Documents of one block each, so a source's documents up to a slot are its blocks."""
+    weights = {f"s{k}": 50.0 if k % 100 == 0 else 1.0 + k % 3 for k in range(700)}
+    total = sum(weights.values())
+    rows = [(n * 1000 + d, f"s{n}", "x" * 9, 1, 2, "a", "b") for n in range(700) for d in range(int(4 * weights[f"s{n}"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, share int, parts int, Slot string, stream string")
+    mixed = mixing.mix(docs, weights, block_chars=10, groups=groups)
+    assert mixed.columns == ["doc_id", "source", "text", "share", "parts", "stream", "slot", "place"]
+    found = mixed.orderBy("slot", "place").collect()
+    assert sorted(r.doc_id for r in found) == sorted(r[0] for r in rows)
+    taken = dict.fromkeys(weights, 0)
+    # Shares are whole slots of a period, 20 for each source on average.
+    exact = {s: w / total for s, w in weights.items()}
+    for at, r in enumerate(found[: len(found) * 3 // 4], 1):
+        taken[r.source] += 1
+        if at % 500 == 0:
+            assert all(abs(taken[s] - exact[s] * at) < blocks + 0.1 * exact[s] * at + 0.1 for s in weights)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, [None]).limit(0)
     assert near_duplicate_groups(none).count() == 0
