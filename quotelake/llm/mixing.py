@@ -7,22 +7,33 @@ keeps every source within one block of its target at every slot. Weights are
 whole numbers of slots in a period, so one period's schedule, computed once,
 holds for all periods, and every document finds its slot on its own.
 
+More than GROUPS sources are scheduled in two steps by the same rule: first groups of sources,
+each with the sum of its sources' weights, then the sources within their group. A source
+is then within two blocks of its target.
+
+Sums over parts of the sources tell in which range of slots a part begins, so every
+text moves once, to the task that writes this range.
+
 No document is dropped or repeated: once a source has run out, its slots stay
-empty and the others keep their order. Null sources form one of their own.
+empty and the others keep their order. Null sources form one of their own. A text longer than
+a block takes the place where it begins, and its source's next ones follow after as many blocks.
+Columns named `slot` or `place` are replaced; any others may have any name.
 """
 
 from __future__ import annotations
 
 from heapq import heappop, heappush
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.session import shuffle_partitions
+from quotelake.session import fresh_dir, shuffle_partitions
 
-# The shared stream of the smaller sources; no source has this name.
-REST = "\0rest"
 PERIOD = 1_000
+GROUPS = 1_000
+# Slots of a period for each source or group, at least: how finely weights can differ.
+FINENESS = 20
 BLOCK_CHARS = 100_000
 # Parts, for each shuffle partition, that the whole input is cut into to settle the
 # order within sources. The order does not depend on their number.
@@ -57,50 +68,87 @@ def schedule(slots: dict[str, int], period: int = PERIOD) -> list[tuple[str, int
     return placed
 
 
-def target_weights(sizes: dict[str, float], power: float = 0.7) -> dict[str, float]:
-    """Weights that favour small sources: sizes to a power below 1."""
-    return {source: max(size, 1) ** power for source, size in sizes.items()}
+def _timetable(weights: dict[str, float], period: int) -> tuple[int, dict[str, int], list[tuple[str, int, int]]]:
+    """The period, each name's slots in it, and the schedule."""
+    period = max(period, FINENESS * len(weights))
+    slots = slots_of(weights, period)
+    return period, slots, schedule(slots, period)
+
+
+def _within_groups(sources: DataFrame, period: int) -> DataFrame:
+    """One period's schedule of every group: (name, turn, at), with the source's share and the group's cycle."""
+
+    def one(rows: pd.DataFrame) -> pd.DataFrame:
+        cycle, slots, places = _timetable(dict(zip(rows["name"], rows["weight"])), period)
+        table = pd.DataFrame(places, columns=["name", "turn", "at"])
+        return table.assign(share=table["name"].map(slots), cycle=cycle)
+
+    return sources.groupBy("stream").applyInPandas(one, "name string, turn long, at long, share long, cycle long")
 
 
-def mix(docs: DataFrame, weights: dict[str, float] | None = None, source: str = "source", text: str = "text", doc_id: str = "doc_id", period: int = PERIOD, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def mix(docs: DataFrame, weights: dict[str, float] | None = None, source: str = "source", text: str = "text", doc_id: str = "doc_id", period: int = PERIOD, block_chars: int = BLOCK_CHARS, groups: int = GROUPS, power: float = 0.7) -> DataFrame:
     """Add `slot` and `place`, the order within the slot; sorting by both gives the mixture.
 
-    `weights` maps sources to target weights; by default they follow from the
-    sources' sizes. The largest half-period of sources have a stream each; any
-    further ones share one stream, so any number of sources can be mixed. Streams
-    that `weights` does not name get its smallest weight. `text` may also be a column that holds lengths.
+    `weights` maps sources to target weights, with "" for null; sources that it does not name get its
+    smallest one. By default a source's weight is its size to `power`, which favours small
+    sources. `text` may also be a column that holds lengths. Each partition of the
+    result holds one range of slots, in order; neighbours may overlap by a part.
     """
     spark = docs.sparkSession
-    chars = F.length(text) if dict(docs.dtypes)[text] == "string" else F.col(text)
-    name = F.coalesce(F.col(source).cast("string"), F.lit(""))
-    key: Column = F.xxhash64(doc_id)
-    sized = docs.withColumns({"_chars": F.coalesce(chars, F.lit(0)).cast("long") + 1, "_source": name, "_key": key})
-    totals = sized.groupBy("_source").agg(F.sum("_chars").alias("chars"))
-    largest = {r["_source"]: r.chars for r in totals.orderBy(F.desc("chars"), "_source").limit(period // 2).collect()}
-    everything = totals.agg(F.sum("chars"), F.count("*")).first()
-    rest = (everything[0] or 0) - sum(largest.values())
-    if everything[1] > len(largest):
-        largest[REST] = rest
-    if not largest:
+    folder = fresh_dir(spark, "mixture")
+    names = docs.columns
+    own = dict(zip(names, (f"c{k}" for k in range(len(names)))))
+    chars = F.length(own[text]) if dict(docs.dtypes)[text] == "string" else F.col(own[text])
+    sized = docs.toDF(*own.values()).withColumns({
+        "name": F.coalesce(F.col(own[source]).cast("string"), F.lit("")),
+        "key": F.xxhash64(own[doc_id]),
+        "chars": F.coalesce(chars, F.lit(0)).cast("long") + 1,
+    })
+
+    totals = sized.groupBy("name").agg(F.sum("chars").alias("total"))
+    if weights:
+        given = spark.createDataFrame(list(weights.items()), "name string, weight double")
+        totals = totals.join(F.broadcast(given), "name", "left").withColumn("weight", F.coalesce("weight", F.lit(float(min(weights.values())))))
+    else:
+        totals = totals.withColumn("weight", F.pow("total", F.lit(power)))
+    totals.write.parquet(f"{folder}/sources")
+    sources = spark.read.parquet(f"{folder}/sources")
+    number, everything = sources.agg(F.count("*"), F.sum("total")).first()
+    grouped = number > groups
+    sources = sources.withColumn("stream", F.pmod(F.xxhash64("name"), F.lit(groups)).cast("string") if grouped else F.col("name"))
+    streams = {r.stream: r.weight for r in sources.groupBy("stream").agg(F.sum("weight").alias("weight")).collect()}
+    if not streams:
         return docs.withColumns({"slot": F.lit(0).cast("long"), "place": F.lit(0).cast("long")})
-    wanted = weights or target_weights(largest)
-    slots = slots_of({s: wanted.get(s, min(wanted.values())) for s in largest}, period)
+    cycle, slots, places = _timetable(streams, period)
+    outer = F.broadcast(spark.createDataFrame([(s, turn, at, slots[s]) for s, turn, at in places], "stream string, turn long, at long, share long"))
+    shares = F.broadcast(spark.createDataFrame(list(slots.items()), "stream string, share long"))
+    if grouped:
+        _within_groups(sources, period).write.parquet(f"{folder}/groups")
+        inner = spark.read.parquet(f"{folder}/groups")
+
+    def timed(rows: DataFrame) -> DataFrame:
+        """Add slot and place to rows that have a name, a stream and the characters before them."""
+        rows = rows.withColumns({"block": F.floor(F.col("start") / block_chars), "place": F.col("start") % block_chars})
+        if grouped:
+            rows = rows.join(inner.select("name", "share", "cycle").distinct(), "name").withColumns({"turn": F.col("block") % F.col("share"), "round": F.floor(F.col("block") / F.col("share"))})
+            rows = rows.drop("share", "cycle").join(inner, ["name", "turn"]).withColumn("block", F.col("round") * F.col("cycle") + F.col("at")).drop("turn", "at", "share", "cycle", "round")
+        rows = rows.join(shares, "stream").withColumns({"turn": F.col("block") % F.col("share"), "round": F.floor(F.col("block") / F.col("share"))}).drop("share")
+        return rows.join(outer, ["stream", "turn"]).withColumn("slot", F.col("round") * cycle + F.col("at")).drop("turn", "at", "share", "round", "block")
 
-    part_chars = -(-everything[0] // (PARTS * shuffle_partitions(spark)))
-    streams = spark.createDataFrame([(s, n, -(-largest[s] // part_chars)) for s, n in slots.items()], "stream string, share long, parts long")
-    stream = F.when(F.col("_source").isin([s for s in largest if s != REST]), F.col("_source")).otherwise(F.lit(REST))
-    placed = sized.withColumn("stream", stream).join(F.broadcast(streams), "stream").withColumn("_part", F.shiftright((F.shiftright("_key", 32) + 2**31) * F.col("parts"), 32))
     # Parts are ranges of the key and follow each other: first the characters before each part, then before each document.
-    parts = placed.groupBy("stream", "_part").agg(F.sum("_chars").alias("in_part"))
-    before = parts.select("stream", "_part", (F.sum("in_part").over(Window.partitionBy("stream").orderBy("_part")) - F.col("in_part")).alias("_before"))
-    within = Window.partitionBy("stream", "_part").orderBy("_key", doc_id, "_chars").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = placed.withColumn("_start", F.sum("_chars").over(within) - F.col("_chars")).join(before, ["stream", "_part"])
-    start = F.col("_before") + F.col("_start")
-    block = F.floor(start / block_chars)
-    table = spark.createDataFrame(schedule(slots, period), "stream string, _turn long, _slot long")
-    timed = running.withColumns({"_period": F.floor(block / F.col("share")), "_turn": F.pmod(block, F.col("share")), "place": start % block_chars})
-    found = timed.join(F.broadcast(table), ["stream", "_turn"]).withColumn("slot", F.col("_period") * period + F.col("_slot"))
-    return found.select(*docs.columns, "slot", "place")
+    tasks = shuffle_partitions(spark)
+    parts = F.ceil(F.col("total") / (everything / (PARTS * tasks) + 1))
+    cut = sized.join(sources.select("name", "stream", parts.alias("parts")), "name").withColumn("part", F.shiftright((F.shiftright("key", 32) + 2**31) * F.col("parts"), 32))
+    sums = cut.groupBy("stream", "name", "part").agg(F.sum("chars").alias("inside"))
+    before = F.sum("inside").over(Window.partitionBy("name").orderBy("part")) - F.col("inside")
+    timed(sums.select("stream", "name", "part", before.alias("start"))).write.parquet(f"{folder}/parts")
+    begins = spark.read.parquet(f"{folder}/parts").select("name", "part", F.col("start").alias("before"), F.col("slot").alias("first"))
+    last = begins.agg(F.max("first")).first()[0]
+    placed = cut.join(begins, ["name", "part"]).withColumn("task", F.floor(F.col("first") * (PARTS * tasks) / (last + 1)))
+    within = Window.partitionBy("task", "name", "part").orderBy("key", own[doc_id], "chars").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = placed.repartition(tasks, "task").withColumn("start", F.col("before") + F.sum("chars").over(within) - F.col("chars"))
+    kept = [F.col(own[n]).alias(n) for n in names if n.lower() not in ("slot", "place")]
+    return timed(running).sortWithinPartitions("slot", "place").select(*kept, "slot", "place")
 
 
 def in_order(mixed: DataFrame, parts: int) -> DataFrame:
