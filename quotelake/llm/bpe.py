@@ -261,9 +261,9 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     ids give back exactly the text's bytes."""
 
     def columns(encoder: Encoder, texts: pa.Array) -> list[pa.Array]:
-        found = list(encoder.encode(texts))
+        found = [ids.astype(np.int32) for ids in encoder.encode(texts)]
         sizes = np.array([len(x) for x in found], np.int64)
-        flat = pa.array(np.concatenate([np.zeros(0, np.int64), *found]).astype(np.int32))
+        flat = pa.array(np.concatenate([np.zeros(0, np.int32), *found]))
         decodes = [encoder.decode(ids.tolist()) == (value.as_py() or "").encode() for ids, value in zip(found, texts)]
         return [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), flat), pa.array(sizes), pa.array(decodes, pa.bool_())]
 
