@@ -25,7 +25,7 @@ from quotelake.llm import bpe, jobs, mixing
 from quotelake.llm.lines import without_repeated_lines
 from quotelake.llm.near_duplicates import near_duplicate_groups
 from quotelake.llm.quality import quality_posteriors
-from quotelake.session import fresh_dir, shuffle_partitions
+from quotelake.session import fresh_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Order the documents so that every source follows its target weight; adds slot and place."""
-    return mixing.in_order(mixing.mix(docs), shuffle_partitions(spark))
+    return mixing.mix(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
