@@ -194,3 +194,17 @@ def test_epoch_edge_cases(spark):
     assert got[8][1] is None
     kept = sorted(r.seq for r in collection.yesterday_points(p).collect())
     assert kept == [0, 6, 8]
+
+
+def test_a_failed_retry_does_not_hide_an_earlier_ok_response(spark):
+    at = dt.datetime(2024, 1, 3, 6, tzinfo=dt.timezone.utc)
+    good = '{"prices": [[1704171600000, 5.0]]}'  # 2024-01-02 05:00 UTC
+    rows = [
+        (1, "alpha", at, at, 200, good),
+        (2, "alpha", at, at + dt.timedelta(minutes=5), 502, None),
+        (3, "beta", at, at, 502, None),
+        (4, "beta", at, at + dt.timedelta(minutes=5), 200, "{}"),
+    ]
+    payloads = spark.createDataFrame(rows, "request_id long, asset_name string, as_of timestamp, fetched_at timestamp, http_status int, body string")
+    found = {r.asset_name: (r.request_id, r.status, r.kept) for r in collection.run_outcomes(payloads, "2024-01-03 06:00:00").collect()}
+    assert found == {"alpha": (1, "ok", 1), "beta": (4, "empty", 0)}
