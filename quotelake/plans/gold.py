@@ -140,6 +140,16 @@ def asset_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return series.asset_scorecard(tables.quotes(spark, root))
 
 
+def chronological_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """All quotes in time order, for exports that are read from the start; rows without a time come last."""
+    return series.chronological(tables.quotes(spark, root))
+
+
+def preview_quotes(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The first n quotes by asset and time: the same rows on every look at the same table."""
+    return series.preview(tables.quotes(spark, root), n)
+
+
 def forecast_daily_close(spark: SparkSession, root: str, as_of: str = defaults.AS_OF) -> DataFrame:
     """Each asset's next daily close, and forecasts of held-out days to judge them by."""
     return forecast.forecast_daily_close(tables.quotes(spark, root), as_of)
