@@ -1,18 +1,24 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
-Each table turns unit vectors with a fast pseudo-rotation (three rounds of
-random signs and a Hadamard transform) and assigns them to the nearest signed
-axis. A query looks into the buckets of its own largest coordinates over all
-tables, largest first, so a clear coordinate in one table is probed before a
-doubtful one in another. Every vector found is ranked by its exact distance.
+A hash turns unit vectors with a fast pseudo-rotation (three rounds of random
+signs and a Hadamard transform) and assigns them to the nearest signed axis.
+Each table combines several hashes, one more for every tenfold number of
+vectors. A query probes all buckets whose axes lie close enough to its own
+rotated coordinates, so a clear match in one hash makes up for a doubtful one
+in another. Every vector found is ranked by its exact distance.
+
+The vectors lie in blocks, each with its own tables, and every query visits
+all blocks; vectors are shuffled once, however many tables there are. A query
+that finds too few neighbours is compared with every vector.
 
 Vectors that are null, zero, of another length than most, or that hold null or
-non-finite components take no part. Null ids take no part either.
+non-finite components take no part. Null ids take no part either. Rows that
+repeat an id and its vector count once. An empty table has no neighbours.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +27,11 @@ from pyspark.sql import functions as F
 
 from quotelake.session import fresh_dir
 
-TABLES = 16
-# Buckets a query looks into at least, and the vectors they must hold together
-# (a vector counts once per table).
-PROBES = 64
-LEAST_SEEN = 1_000
-# Vectors of one bucket compared in one task.
+TABLES = 8
+# Vectors, and queries, that meet in one task.
 BLOCK_ROWS = 4_000
+# Components held at once while distances are measured.
+BLOCK_VALUES = 1 << 22
 
 
 def _hadamard(x: np.ndarray) -> np.ndarray:
@@ -41,100 +45,123 @@ def _hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(width)
 
 
-def rotations(vectors: np.ndarray, tables: int = TABLES) -> np.ndarray:
-    """Pseudo-rotated unit vectors: rows x tables x width."""
+def rotations(vectors: np.ndarray, hashes: int) -> Iterator[np.ndarray]:
+    """The unit vectors under one pseudo-rotation after another: rows x width each."""
     width = 1 << max(vectors.shape[1] - 1, 0).bit_length()
     unit = np.zeros((len(vectors), width))
-    unit[:, : vectors.shape[1]] = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    signs = np.random.default_rng(23).choice([-1.0, 1.0], (tables, 3, width))
-    turned = []
-    for rounds in signs:
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = vectors / largest
+    unit[:, : vectors.shape[1]] = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    for rounds in np.random.default_rng(23).choice([-1.0, 1.0], (hashes, 3, width)):
         x = unit
         for flips in rounds:
             x = _hadamard(x * flips)
-        turned.append(x)
-    return np.stack(turned, axis=1)
+        yield x
 
 
-def _signed_axes(turned: np.ndarray) -> np.ndarray:
-    """Closeness to every signed axis: rows x (tables * 2 * width), bucket by bucket."""
-    return np.concatenate([turned, -turned], axis=2).reshape(len(turned), -1)
+def hashes_per_table(rows: int) -> int:
+    """Two below 10,000 vectors, and one more for each further digit."""
+    return max(2, len(str(rows)) - 2)
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+def reach(hashes: int) -> float:
+    """How close a bucket's axes must lie to a query for it to be probed, in standard
+    deviations of the closeness of unrelated vectors. It grows with the hashes, as
+    related vectors then stand out more."""
+    return 1.2 + 0.3 * hashes
 
 
-def _assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in (batch.slice(k, 1_000) for k in range(0, len(batch), 1_000)):
-            turned = rotations(_matrix(part.column(1)))
-            axes = _signed_axes(turned).reshape(len(part), TABLES, -1)
-            buckets = axes.argmax(axis=2) + np.arange(TABLES) * axes.shape[2]
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1) * TABLES, pa.int32()), pa.array(buckets.reshape(-1).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([*part.columns, lists], names=["id", "vector", "buckets"])
+def buckets(vectors: np.ndarray, hashes: int) -> np.ndarray:
+    """The nearest signed axis of every vector under each hash of each table."""
+    found = np.zeros((TABLES * hashes, len(vectors)), np.int32)
+    for k, turned in enumerate(rotations(vectors, TABLES * hashes)):
+        axis = np.abs(turned).argmax(axis=1)
+        found[k] = np.where(turned[np.arange(len(turned)), axis] < 0, axis + turned.shape[1], axis)
+    return found
 
 
-def _probe(counts: dict[int, int]):
-    """The buckets each query looks into."""
+def probed(queries: np.ndarray, members: np.ndarray, hashes: int) -> np.ndarray:
+    """Whether each query (row) probes a bucket that holds each member (column), given
+    the queries' vectors and the members' `buckets`."""
+    hit = np.zeros((len(queries), members.shape[1]), bool)
+    close = np.zeros(hit.shape, np.float32)
+    for k, turned in enumerate(rotations(queries, TABLES * hashes)):
+        axes = np.concatenate([turned, -turned], axis=1).astype(np.float32)
+        close += np.take(axes, members[k], axis=1)
+        if k % hashes == hashes - 1:
+            hit |= close >= reach(hashes) * np.sqrt(hashes / turned.shape[1])
+            close[:] = 0
+    return hit
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(k, 1_000) for k in range(0, len(batch), 1_000)):
-                axes = _signed_axes(rotations(_matrix(part.column(1))))
-                held = np.array([counts.get(b, 0) for b in range(axes.shape[1])])
-                order = np.argsort(-axes, axis=1, kind="stable")
-                seen = np.cumsum(held[order], axis=1)
-                wanted = np.maximum((seen < LEAST_SEEN).sum(axis=1) + 1, PROBES)
-                lists = pa.array([row[:n].astype(np.int32) for row, n in zip(order, wanted)], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], names=["id", "vector", "buckets"])
 
-    return run
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    column = column.combine_chunks()
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _nearest_in_block(k: int):
-    def run(table: pa.Table) -> pa.Table:
-        asks = table.column("asks").to_numpy()
-        ids = table.column("id").to_numpy()
-        vectors = _matrix(table.column("vector").combine_chunks())
-        members, names = vectors[~asks], ids[~asks]
+def _nearest_in_block(k: int, hashes: int | None) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The `k` nearest members of a block for each query; without `hashes` all are compared."""
+
+    def run(block: pa.Table, asked: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        for query, vector in zip(ids[asks], vectors[asks]) if len(members) else ():
-            away = np.sqrt(np.square(members - vector).sum(axis=1))
-            away[names == query] = np.inf
-            limit = np.partition(away, k - 1)[k - 1] if len(away) > k else np.inf
-            near = np.flatnonzero((away <= limit) & np.isfinite(away))
-            near = near[np.lexsort([names[near], away[near]])][:k]
-            found.append((np.full(len(near), query), names[near], away[near]))
-        query_ids, near_ids, scores = (np.concatenate(x) for x in zip(*found))
-        return pa.table({"query_id": query_ids, "vec_id": near_ids, "score": scores})
+        if len(block) and len(asked):
+            names, members = block.column("id").to_numpy(), _matrix(block.column("vector"))
+            query_ids, queries = asked.column("query_id").to_numpy(), _matrix(asked.column("query"))
+            held = buckets(members, hashes) if hashes else None
+            step = max(1, BLOCK_VALUES // members.size)
+            for first in range(0, len(queries), step):
+                some, own = queries[first : first + step], query_ids[first : first + step]
+                hit = own[:, None] != names
+                if hashes:
+                    hit &= probed(some, held, hashes)
+                who, which = np.nonzero(hit)
+                away = np.sqrt(np.square(members[which] - some[who]).sum(axis=1))
+                order = np.lexsort([names[which], away, who])
+                who, near, away = who[order], names[which][order], away[order]
+                fresh = np.append(True, (who[1:] != who[:-1]) | (near[1:] != near[:-1]) | (away[1:] != away[:-1]))[: len(who)]
+                who, near, away = who[fresh], near[fresh], away[fresh]
+                best = np.arange(len(who)) - np.searchsorted(who, who) < k
+                found.append((own[who[best]], near[best], away[best]))
+        return pa.table(dict(zip(["query_id", "vec_id", "score"], (np.concatenate(x) for x in zip(*found)))))
 
     return run
 
 
+def _search(members: DataFrame, asked: DataFrame, rows: int, queries: int, k: int, hashes: int | None) -> DataFrame:
+    """(query_id, best): up to `k` neighbours found for every query, nearest first."""
+    blocks, shares = (max(1, -(-n // BLOCK_ROWS)) for n in (rows, queries))
+    position = F.monotonically_increasing_id()
+    left = members.select((position % blocks).cast("int").alias("block"), "id", "vector")
+    left = left.select("block", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"), "id", "vector")
+    right = asked.select((position % shares).cast("int").alias("share"), F.col("id").alias("query_id"), F.col("vector").alias("query"))
+    right = right.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "share", "query_id", "query")
+    pairs = left.groupBy("block", "share").cogroup(right.groupBy("block", "share"))
+    found = pairs.applyInArrow(_nearest_in_block(k, hashes), "query_id long, vec_id long, score double")
+    # A query has at most k rows from each block.
+    return found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_set(F.struct("score", "vec_id"))), 1, k).alias("best"))
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int = 10, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The `k` nearest other vectors of every row for which `queries` holds.
 
     Returns query_id, rank (from 1), vec_id and score, the Euclidean distance of
-    the original vectors in double precision; ties go to the smaller vec_id.
+    the original vectors in double precision; ties go to the smaller vec_id. All
+    others are returned where there are fewer than `k`.
     """
     spark = vectors.sparkSession
     folder = fresh_dir(spark, "neighbours")
     values = F.col(vector).cast("array<double>")
     usable = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
     rows = vectors.where(F.col(vec_id).isNotNull() & usable).select(F.col(vec_id).cast("long").alias("id"), values.alias("vector"), queries.alias("asks"))
-    length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = rows.where(F.size("vector") == (length.n if length else 0))
-    schema = "id long, vector array<double>, buckets array<int>"
-    rows.select("id", "vector").mapInArrow(_assign, schema).write.parquet(f"{folder}/assigned")
-    assigned = spark.read.parquet(f"{folder}/assigned").select("id", "vector", F.explode("buckets").alias("bucket"))
-    # One row per bucket; their number is fixed by the vectors' length.
-    counts = dict(assigned.groupBy("bucket").count().collect())
-    parts = spark.createDataFrame([(b, -(-n // BLOCK_ROWS)) for b, n in counts.items()], "bucket int, parts int")
-    members = assigned.join(parts, "bucket").select("bucket", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), "id", "vector", F.lit(False).alias("asks"))
-    asked = rows.where("asks").select("id", "vector").mapInArrow(_probe(counts), schema).select("id", "vector", F.explode("buckets").alias("bucket"))
-    asked = asked.join(parts, "bucket").select("bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "id", "vector", F.lit(True).alias("asks"))
-    found = members.union(asked).groupBy("bucket", "part").applyInArrow(_nearest_in_block(k), "query_id long, vec_id long, score double")
-    # A query has at most k rows per block it looked into.
-    best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_set(F.struct("score", "vec_id"))), 1, k).alias("best"))
+    length = rows.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("rows"), F.count_if("asks").alias("asked")).orderBy(F.desc("rows"), "n").first()
+    size, total, asking = (length.n, length.rows, length.asked) if length else (0, 0, 0)
+    rows = rows.where(F.size("vector") == size)
+    asked = rows.where("asks")
+    _search(rows, asked, total, asking, k, hashes_per_table(total)).write.parquet(f"{folder}/found")
+    best = spark.read.parquet(f"{folder}/found")
+    enough = best.where(F.size("best") == k)
+    short = asked.join(enough.select(F.col("query_id").alias("id")), "id", "left_anti")
+    missing = short.count()
+    if missing:
+        best = enough.union(_search(rows, short, total, missing, k, None))
     return best.select("query_id", F.posexplode("best").alias("at", "hit")).select("query_id", (F.col("at") + 1).alias("rank"), "hit.vec_id", "hit.score")
