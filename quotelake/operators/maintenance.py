@@ -66,6 +66,14 @@ def merge_latest(quotes: DataFrame, corrections: DataFrame) -> DataFrame:
     volume, so the result never depends on row order. One aggregation with
     `max_by` over a ranking struct, partially aggregated before the shuffle.
     """
+    winner = ranked_candidates(quotes, corrections).groupBy("asset_name", "ts").agg(
+        F.max_by(F.struct(*MERGED_COLUMNS[2:]), "_rank").alias("w")
+    )
+    return winner.select("asset_name", "ts", "w.*")
+
+
+def ranked_candidates(quotes: DataFrame, corrections: DataFrame) -> DataFrame:
+    """All quotes and corrections that can be merged, with `_rank`, which the winner has highest."""
     price = F.col("price_usd")
     lowest_first = F.struct(price.isNull().alias("is_null"), F.when(~F.isnan(price), -price).alias("neg"))
     cand_q = quotes.where(F.col("asset_name").isNotNull() & F.col("ts").isNotNull()).select(
@@ -98,11 +106,7 @@ def merge_latest(quotes: DataFrame, corrections: DataFrame) -> DataFrame:
             F.col("volume"),
         ).alias("_rank"),
     )
-    candidates = cand_q.unionByName(cand_c)
-    winner = candidates.groupBy("asset_name", "ts").agg(
-        F.max_by(F.struct(*MERGED_COLUMNS[2:]), "_rank").alias("w")
-    )
-    return winner.select("asset_name", "ts", "w.*")
+    return cand_q.unionByName(cand_c)
 
 
 def split_valid(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,11 +11,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.operators import distribution, forecast, series
+from quotelake.operators import distribution, forecast, market, series
 from quotelake.plans import defaults
 from quotelake.session import fresh_dir
 from quotelake.sources import tables
 from quotelake.sources.sinks import write_parquet
+from quotelake.streaming.market_history import MarketHistory
 
 
 def first_last_price(spark: SparkSession, root: str) -> DataFrame:
@@ -160,6 +161,26 @@ def asset_clusters(spark: SparkSession, root: str, k: int = 4, as_of: str = defa
     return forecast.asset_clusters(tables.quotes(spark, root), as_of, k)
 
 
+def market_history(spark: SparkSession, root: str, as_of: str = defaults.AS_OF, out: str | None = None) -> DataFrame:
+    """The trusted daily close and volume of every registered asset, from both feeds and all corrections.
+
+    `out` keeps the table from run to run; without it a fresh one is built.
+    """
+    history = MarketHistory(spark, out or fresh_dir(spark, "market-history"))
+    history.refresh(tables.quotes(spark, root), tables.corrections(spark, root), tables.registry(spark, root), as_of)
+    return history.read()
+
+
+def co_moving_assets(spark: SparkSession, root: str, as_of: str = defaults.AS_OF, min_days: int = 30) -> DataFrame:
+    """Correlation of daily price changes for every pair of assets."""
+    return market.co_moving_assets(market_history(spark, root, as_of), min_days)
+
+
+def similar_patterns(spark: SparkSession, root: str, as_of: str = defaults.AS_OF, w: int = 30, h: int = 7, k: int = 5) -> DataFrame:
+    """Past price patterns most like each asset's current one, and what the price did next."""
+    return market.similar_patterns(market_history(spark, root, as_of), w, h, k)
+
+
 def feed_close_agreement(spark: SparkSession, root: str) -> DataFrame:
     """History close against the last intraday price, per registered asset and day."""
     return series.feed_close_agreement(tables.quotes(spark, root), tables.registry(spark, root))
