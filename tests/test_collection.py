@@ -6,9 +6,11 @@ import datetime as dt
 import json
 import os
 
+import pyarrow as pa
+
 from quotelake.operators import collection
 from quotelake.sources.documents import write_documents
-from quotelake.sources.payloads import split_body
+from quotelake.sources.payloads import BLOCK_CHARS, split_blocks, split_body
 
 PAYLOAD_DDL = "request_id bigint, asset_name string, as_of timestamp, fetched_at timestamp, http_status int, body string"
 AS_OF = dt.datetime(2024, 1, 2, 6, 0, 0)
@@ -25,6 +27,15 @@ def payloads(spark, rows):
     return spark.createDataFrame(rows, PAYLOAD_DDL)
 
 
+def test_entries_are_handed_back_in_blocks_of_bounded_text():
+    body = '{"prices": [[1704107403290.0, 9.0], [1, null]]}'
+    bodies = [body, None, "{"] * 10_000
+    found = list(split_blocks(iter([pa.array(bodies)])))
+    assert max(map(len, found)) <= 3 * BLOCK_CHARS // len(body)
+    rows = [row for block in found for row in block.to_pylist()]
+    assert rows == [split_body(body), split_body(None), split_body("{")] * 10_000
+
+
 def test_split_body_keeps_number_text():
     parsed = split_body('{"prices": [[1704107403290.0, 9.0], ["17", null], 5, null, []], "x": 1}')
     assert parsed["valid"]
