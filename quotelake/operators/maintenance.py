@@ -48,8 +48,12 @@ def cluster_table(spark: SparkSession, df: DataFrame, dest: str, keys: Sequence[
 
 
 def compact_table(spark: SparkSession, df: DataFrame, dest: str, n: int) -> DataFrame:
-    """Rewrite `df` into at most `n` files; report rows and files written."""
-    write_table(df.repartition(n), dest)
+    """Rewrite `df` into at most `n` files; report rows and files written.
+
+    Each task reads its share of the old files itself, as shuffled rows would be several
+    times their size. Only a table too small to give every task a share is dealt out anew.
+    """
+    write_table(df.coalesce(n) if df.rdd.getNumPartitions() >= n else df.repartition(n), dest)
     written = spark.read.parquet(dest)
     return written.agg(
         F.count(F.lit(1)).alias("rows"),
