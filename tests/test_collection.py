@@ -9,6 +9,7 @@ import os
 import pyarrow as pa
 
 from quotelake.operators import collection
+from quotelake.plans.collection import all_intraday_envelopes
 from quotelake.sources.documents import write_documents
 from quotelake.sources.payloads import BLOCK_CHARS, split_blocks, split_body
 
@@ -36,6 +37,20 @@ def test_entries_are_handed_back_in_blocks_of_bounded_text():
     assert rows == [split_body(body), split_body(None), split_body("{")] * 10_000
 
 
+def _steps(df, name):
+    return df._jdf.queryExecution().executedPlan().toString().count(name)
+
+
+def test_landing_is_chosen_from_stored_outcomes(spark, scratch):
+    later = AS_OF + dt.timedelta(hours=1)
+    rows = [(1, "alpha", AS_OF, AS_OF, 200, BODY), (2, "alpha", AS_OF, later, 200, "{}"), (3, "beta", AS_OF, AS_OF, 500, BODY)]
+    payloads(spark, rows).write.parquet(f"{scratch}/price_payloads.parquet")
+    landed = all_intraday_envelopes(spark, scratch, f"{scratch}/work")
+    assert _steps(landed, "ArrowEvalPython") == 0
+    assert landed.collect() == collection.rebuild_intraday_landing(payloads(spark, rows)).collect()
+    assert [(r.asset_name, r.total_records) for r in landed.collect()] == [("alpha", 4)]
+
+
 def test_split_body_keeps_number_text():
     parsed = split_body('{"prices": [[1704107403290.0, 9.0], ["17", null], 5, null, []], "x": 1}')
     assert parsed["valid"]
