@@ -41,6 +41,12 @@ def _steps(df, name):
     return df._jdf.queryExecution().executedPlan().toString().count(name)
 
 
+def test_every_response_is_parsed_once(spark):
+    p = payloads(spark, [(1, "alpha", AS_OF, AS_OF, 200, BODY)])
+    for points in (collection.parse_price_payloads(p), collection.valid_price_points(p), collection.ok_outcomes(p)):
+        assert _steps(points, "ArrowEvalPython") == 1
+
+
 def test_landing_is_chosen_from_stored_outcomes(spark, scratch):
     later = AS_OF + dt.timedelta(hours=1)
     rows = [(1, "alpha", AS_OF, AS_OF, 200, BODY), (2, "alpha", AS_OF, later, 200, "{}"), (3, "beta", AS_OF, AS_OF, 500, BODY)]
