@@ -79,15 +79,12 @@ class NewAssetWatch:
         rows = updates.withColumn("epoch", F.lit(epoch).cast("long"))
         write_parquet(rows, self.seen, partition_by=("epoch",), replace_partitions=True)
         if self.on_new is not None:
-            earlier = self._seen_before(epoch)
-            fresh = updates.select("asset_name").join(earlier, "asset_name", "left_anti")
+            # From the table: the batch itself would read and count its quotes again.
+            seen = self.spark.read.schema(SEEN_SCHEMA).parquet(self.seen)
+            earlier = seen.where(F.col("epoch") < epoch).select("asset_name")
+            fresh = seen.where(F.col("epoch") == epoch).select("asset_name").join(earlier, "asset_name", "left_anti")
             self.on_new(fresh, epoch)
 
-    def _seen_before(self, epoch: int) -> DataFrame:
-        if not exists(self.seen):
-            return self.spark.createDataFrame([], "asset_name string")
-        return self.spark.read.schema(SEEN_SCHEMA).parquet(self.seen).where(F.col("epoch") < epoch).select("asset_name")
-
     def run(self) -> None:
         stream = (
             self.spark.readStream.schema(self.silver_schema)
