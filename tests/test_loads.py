@@ -119,3 +119,11 @@ def test_one_unwritable_document_stops_no_other(spark, scratch):
     report = {r.path: r for r in write_documents(documents, scratch).collect()}
     assert [report[path].error is None for path, _ in rows] == [True, False, True]
     assert report[rows[1][0]].bytes is None and report[rows[0][0]].bytes > 0
+
+
+def test_documents_are_written_without_copies_of_their_batch(spark, scratch):
+    rows = spark.range(0, 40, 1, 1).selectExpr("concat('a/', id, '.json') as path", "struct(repeat('x', 500000) as n) as document")
+    # Long documents arrive together; a task may hold Spark's batch and one document, no more.
+    step = write_documents(rows, scratch)
+    assert "MapInArrow" in step._jdf.queryExecution().executedPlan().toString()
+    assert step.where("bytes > 500000 and error is null").count() == 40
