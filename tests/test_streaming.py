@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.session import local_path
-from quotelake.streaming.ingest import LandingToSilver, read_bronze
+from quotelake.streaming.ingest import LISTING_TASKS_CONF, LandingToSilver, grouped_listing, read_bronze
 
 HISTORY_DOC = {
     "metadata": {
@@ -265,3 +265,10 @@ def test_command_line_load(lake, capsys):
     args = ["load", "--history", lake["hist"], "--intraday", lake["intr"], "--lake", os.path.join(lake["root"], "cli")]
     assert main(args) == 0
     assert "silver rows: 4" in capsys.readouterr().out
+
+
+def test_files_of_a_batch_are_looked_up_in_few_tasks(spark):
+    before = spark.conf.get(LISTING_TASKS_CONF)
+    with grouped_listing(spark):
+        assert int(spark.conf.get(LISTING_TASKS_CONF)) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(LISTING_TASKS_CONF) == before
