@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -65,11 +66,20 @@ class PrefixHashes:
         found = np.zeros(len(starts), np.uint64)
         for prime, sums, (_, inverses) in zip(PRIMES, self.sums, _powers(self.length)):
             p = np.uint64(prime)
-            found = found << np.uint64(31) | (sums[ends] + p - sums[starts]) % p * inverses[starts] % p
+            found = found << np.uint64(31) | (sums[ends] + p - sums[starts]) * inverses[starts] % p
         return found
 
     def span(self, start: int, end: int) -> int:
-        return int(self.spans(np.array([start]), np.array([end]))[0])
+        found = 0
+        for prime, sums, (_, inverses) in zip(PRIMES, self.sums, _powers(self.length)):
+            found = found << 31 | (int(sums[end]) - int(sums[start])) * int(inverses[start]) % prime
+        return found
+
+    @cached_property
+    def short_spans(self) -> np.ndarray:
+        """Scrambled hashes of the spans of SPAN characters from each position on; a shorter text is one span."""
+        starts = np.arange(max(self.length - SPAN, 0) + 1)
+        return mix(self.spans(starts, np.minimum(starts + SPAN, self.length)))
 
 
 def common_extension(one: PrefixHashes, i: int, other: PrefixHashes, j: int) -> int:
@@ -84,15 +94,34 @@ def common_extension(one: PrefixHashes, i: int, other: PrefixHashes, j: int) ->
     return low
 
 
+def _printed(length: int, whole: int, short_spans: np.ndarray) -> str:
+    # The first few hashes nearly always hold enough different ones, and sort much faster than all.
+    few = np.partition(short_spans, 2 * KEPT)[: 2 * KEPT] if len(short_spans) > 4 * KEPT else short_spans
+    low = np.unique(few)
+    if len(low) < KEPT and len(few) < len(short_spans):
+        low = np.unique(short_spans)
+    digits = low[:KEPT].astype(">u8").view(np.uint8).reshape(-1, 8)[:, : DIGITS // 2]
+    return f"{length:x}-{whole:016x}-{digits.tobytes().hex()}"
+
+
 def fingerprint(hashes: PrefixHashes) -> str:
     """Equal for equal texts only, up to a hash collision; an empty text has no span part."""
     n = hashes.length
-    whole = f"{n:x}-{hashes.span(0, n):016x}-"
-    if not n:
-        return whole
-    starts = np.arange(max(n - SPAN, 0) + 1)
-    low = np.unique(mix(hashes.spans(starts, np.minimum(starts + SPAN, n))))[:KEPT]
-    return whole + "".join([f"{x:0{DIGITS}x}" for x in (low >> np.uint64(64 - 4 * DIGITS)).tolist()])
+    return _printed(n, hashes.span(0, n), hashes.short_spans if n else np.zeros(0, np.uint64))
+
+
+def joined_fingerprint(one: PrefixHashes, kept: int, other: PrefixHashes, taken: int, text: str) -> str:
+    """The fingerprint of `text`, which is the first `kept` characters of one text and the first `taken` of another.
+
+    Only spans across the seam are hashed; the two texts have all others.
+    """
+    if min(kept, taken) < SPAN:
+        return fingerprint(PrefixHashes(text))
+    whole = 0
+    for prime, start, end, (powers, _) in zip(PRIMES, one.sums, other.sums, _powers(one.length)):
+        whole = whole << 31 | (int(start[kept]) + int(powers[kept]) * int(end[taken])) % prime
+    seam = PrefixHashes(text[kept - SPAN + 1 : kept + SPAN - 1]).short_spans
+    return _printed(kept + taken, whole, np.concatenate([one.short_spans[: kept - SPAN + 1], seam, other.short_spans[: taken - SPAN + 1]]))
 
 
 def likeness(one: str, other: str) -> float:
@@ -157,12 +186,13 @@ def _edit_rows(pairs: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
     for (number, text), (_, after) in pairs:
         hashes, own = following or (h := PrefixHashes(text), fingerprint(h))
         half = len(text) // 2
-        edited = text[: len(text) - half] + after[:half]
-        changed = PrefixHashes(edited)
-        changed_print = fingerprint(changed)
+        kept, taken = len(text) - half, min(half, len(after))
+        edited = text[:kept] + after[:taken]
         following = (h := PrefixHashes(after), fingerprint(h))
+        changed_print = joined_fingerprint(hashes, kept, h, taken, edited)
+        common = kept + common_extension(hashes, kept, h, 0)
         digest = hashlib.sha256(edited.encode("utf-8")).hexdigest()
-        rows.append((number, len(text), digest, own, changed_print, likeness(own, changed_print), likeness(own, following[1]), common_extension(hashes, 0, changed, 0)))
+        rows.append((number, len(text), digest, own, changed_print, likeness(own, changed_print), likeness(own, following[1]), common))
         if len(rows) == 1_000:
             yield batch()
             rows.clear()

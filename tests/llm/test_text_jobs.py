@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from quotelake.llm import bpe, mixing, ngram, quality, toxicity
-from quotelake.llm.fingerprints import PrefixHashes, common_extension, edited_fingerprints, fingerprint
+from quotelake.llm.fingerprints import PrefixHashes, common_extension, edited_fingerprints, fingerprint, joined_fingerprint
 from quotelake.llm.licenses import NAMES, PHRASES, TEMPLATES, TERMS, license_scan, template_matches
 from quotelake.llm.lines import within_edits, without_repeated_lines
 from quotelake.llm.near_duplicates import near_duplicate_groups
@@ -87,6 +87,13 @@ def test_encode_and_decode_round_trip(spark):
     assert sorted(r.text for r in bpe.decode(ids, ranks_path()).collect()) == ["", "", "Hello world", "naïve\n\n text"]
 
 
+def test_joined_texts_have_the_fingerprint_of_the_whole():
+    one, other = "The quick brown fox jumps over the lazy dog. é😀 " * 9, "ab" * 400 + "Pack my box with five dozen jugs."
+    for kept, taken in [(0, 0), (3, 40), (40, 3), (16, 16), (15, 16), (200, 833), (len(one), 31)]:
+        text = one[:kept] + other[:taken]
+        assert joined_fingerprint(PrefixHashes(one), kept, PrefixHashes(other), taken, text) == fingerprint(PrefixHashes(text))
+
+
 def test_prefix_hashes_find_common_extensions():
     rng = random.Random(2)
     one, other = ("".join(rng.choices("ab", k=300)) for _ in range(2))
