@@ -67,13 +67,24 @@ def merge_latest(quotes: DataFrame, corrections: DataFrame) -> DataFrame:
     Ties: a correction beats a quote; among corrections the highest id wins;
     among quotes the greatest (batch, file, position), then the lowest price
     with NULL first; rows equal on all of that are told apart by source and
-    volume, so the result never depends on row order. One aggregation with
-    `max_by` over a ranking struct, partially aggregated before the shuffle.
+    volume, so the result never depends on row order. One aggregation over a
+    struct that begins with the rank and holds every value once, as each task
+    sorts these structs; it is partially aggregated before the shuffle.
     """
-    winner = ranked_candidates(quotes, corrections).groupBy("asset_name", "ts").agg(
-        F.max_by(F.struct(*MERGED_COLUMNS[2:]), "_rank").alias("w")
+    corrected_in = F.when(F.col("origin") == CORRECTION, F.col("source_file")).alias("corrected_in")
+    ranked = ranked_candidates(quotes, corrections).select("asset_name", "ts", F.struct("_rank.*", "price_usd", corrected_in).alias("w"))
+    winner = ranked.groupBy("asset_name", "ts").agg(F.max("w").alias("w"))
+    is_quote = F.col("w.origin_rank") == 0
+    return winner.select(
+        "asset_name",
+        "ts",
+        "w.price_usd",
+        "w.volume",
+        "w.extraction_date",
+        "w.source",
+        F.when(is_quote, F.col("w.file")).otherwise(F.col("w.corrected_in")).alias("source_file"),
+        F.when(is_quote, QUOTE).otherwise(CORRECTION).alias("origin"),
     )
-    return winner.select("asset_name", "ts", "w.*")
 
 
 def ranked_candidates(quotes: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -54,3 +54,11 @@ def test_latest_extraction_and_tie_breaks(spark):
         "E": (50.0, "quote"),
         "F": (60.0, "correction"),
     }
+
+
+def test_equal_ranks_do_not_depend_on_row_order(spark):
+    quotes = spark.createDataFrame([], QUOTE_DDL)
+    rows = [(1, "A", D, price, 1.0, E1, "fix", file) for price, file in [(11.0, "c1"), (12.0, "c2")]]
+    for given in (rows, rows[::-1]):
+        corrections = spark.createDataFrame(given, CORR_DDL).coalesce(1)
+        assert [(r.price_usd, r.source_file) for r in merge_latest(quotes, corrections).collect()] == [(12.0, "c2")]
