@@ -8,6 +8,7 @@ import json
 import pytest
 
 from quotelake.plans.loads import history_backfill_load, rebuild_silver
+from quotelake.session import file_sizes
 from quotelake.sources.documents import write_documents
 from quotelake.streaming.ingest import SILVER_SCHEMA
 from quotelake.streaming.live_table import LiveTable
@@ -127,3 +128,15 @@ def test_documents_are_written_without_copies_of_their_batch(spark, scratch):
     step = write_documents(rows, scratch)
     assert "MapInArrow" in step._jdf.queryExecution().executedPlan().toString()
     assert step.where("bytes > 500000 and error is null").count() == 40
+
+
+def test_merged_files_stay_below_the_target(spark, scratch):
+    table = LiveTable(spark, f"{scratch}/table", spark.range(0).selectExpr("id", "uuid() as name").schema, keys=("id",))
+    for load in range(4):
+        table.append(spark.range(20_000).selectExpr("id", "uuid() as name"), load)
+    size = sum(p["bytes"] for p in table.state()["parts"])
+    target = size * 5 // 9
+    table.merge(target, every=True)
+    sizes = [n for p in table.state()["parts"] for n in file_sizes(f"{table.path}/{p['folder']}", ".parquet")]
+    assert max(sizes) < 1.15 * target and len(sizes) <= 2 + 2 * sum(sizes) / target
+    assert table.read().count() == 80_000
