@@ -21,11 +21,13 @@ Null and wordless texts have an empty set and are linked with nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.components import components
@@ -42,6 +44,8 @@ NEIGHBOURS = 4
 SHARED = 2
 # Nodes of one side in a block of the comparison within groups.
 BLOCK_NODES = 500
+# Size of the filter that keeps most texts without a candidate from being shuffled (4 MB).
+FILTER_BITS = 1 << 25
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -150,6 +154,39 @@ def _sorted_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield rows(tail[2], tail[2], np.zeros(len(tail[2])))
 
 
+def _probably_in(ids: DataFrame, column: str) -> Column:
+    """Whether `column` is among the ids: true for all of them and for a few other values.
+
+    The filter has a fixed size, so every task can have it.
+    """
+    place = lambda name: F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
+    marked = ids.select((place(ids.columns[0]) + 1).alias("place"))
+    parts = marked.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in parts.toLocalIterator():
+        found = np.frombuffer(row.bits, np.uint8)
+        bits[(row.part - 1) * len(found) : row.part * len(found)] = found
+
+    @F.arrow_udf("boolean")
+    def marked_at(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False)
+        return pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return marked_at(place(column))
+
+
+@contextmanager
+def _stored_by_id(rows: DataFrame, path: str) -> Iterator[DataFrame]:
+    """The rows, written in buckets of their id, so that joins on it don't shuffle them again."""
+    spark, name = rows.sparkSession, f"sets_{uuid.uuid4().hex}"
+    rows.write.bucketBy(shuffle_partitions(spark), "id").format("parquet").option("path", path).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        # Only the name goes: the files belong to the folder of the run.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _sets(docs: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -303,18 +340,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, do
     found = spark.read.parquet(f"{folder}/candidates")
     pairs, crowd = found.where("a <> b"), found.where("a = b").select(F.col("a").alias("id"))
 
-    involved = found.select(F.col("a").alias("id")).union(found.select("b")).distinct()
-    _sets(texts.join(involved, "id", "left_semi"), words).dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-
-    best = pairs.groupBy(F.col("b").alias("node")).agg(F.max_by("a", F.struct("weight", -F.col("a"))).alias("a")).select("a", F.col("node").alias("b"))
-    groups = components(_compared(best, sets).where(_at_least(percent)))
-    group_of = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}"))
-    apart = pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left").where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-    more = _compared(apart, sets).where(_at_least(percent))
-    stars = lambda found: found.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    groups = components(stars(groups).union(more.select("a", "b")))
-    groups = components(stars(groups).union(_crowd_links(crowd, groups, sets, percent)))
+    found.select(F.col("a").alias("id")).union(found.select("b")).distinct().write.parquet(f"{folder}/involved")
+    involved = spark.read.parquet(f"{folder}/involved")
+    compared = texts.where(_probably_in(involved, "id")).join(involved, "id", "left_semi").dropDuplicates(["id"])
+    with _stored_by_id(_sets(compared, words), f"{folder}/sets") as sets:
+        best = pairs.groupBy(F.col("b").alias("node")).agg(F.max_by("a", F.struct("weight", -F.col("a"))).alias("a")).select("a", F.col("node").alias("b"))
+        groups = components(_compared(best, sets).where(_at_least(percent)))
+        group_of = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}"))
+        apart = pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left").where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
+        more = _compared(apart, sets).where(_at_least(percent))
+        stars = lambda found: found.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        groups = components(stars(groups).union(more.select("a", "b")))
+        groups = components(stars(groups).union(_crowd_links(crowd, groups, sets, percent)))
 
     lowest = nodes.select(*same_set, "node").join(groups.withColumnRenamed("id", "node"), "node", "left").select(*same_set, F.coalesce("component", "node").alias("component"))
     return (

@@ -18,7 +18,8 @@ from quotelake.llm import bpe, mixing, ngram, quality, toxicity
 from quotelake.llm.fingerprints import PrefixHashes, common_extension, edited_fingerprints, fingerprint, joined_fingerprint
 from quotelake.llm.licenses import NAMES, PHRASES, TEMPLATES, TERMS, license_scan, template_matches
 from quotelake.llm.lines import within_edits, without_repeated_lines
-from quotelake.llm.near_duplicates import near_duplicate_groups
+from quotelake.llm.near_duplicates import _probably_in, _stored_by_id, near_duplicate_groups
+from quotelake.session import fresh_dir
 
 SCHEMA = "doc_id long, text string, source string, score string"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -61,6 +62,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {k: (len(sets[k]), group[k], group[k] == k) for k in range(len(texts))} == {k: (r.n_shingles, r.component_id, r.kept) for k, r in found.items()}
 
 
+def test_stored_sets_are_not_shuffled_to_be_compared(spark):
+    sets = spark.range(1000).select("id", F.array("id").alias("shingles"))
+    with _stored_by_id(sets, f"{fresh_dir(spark, 'stored-sets')}/sets") as stored:
+        joined = stored.join(spark.range(1000).hint("merge"), "id")
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert joined.count() == 1000
+
+
+def test_few_texts_without_candidates_pass_the_filter(spark):
+    ids = spark.range(0, 20_000, 10)
+    passed = {r.id for r in spark.range(20_000).where(_probably_in(ids, "id")).collect()}
+    assert passed >= set(range(0, 20_000, 10)) and len(passed) < 2_100
+
+
 def test_near_duplicates_in_a_crowd_with_a_common_passage(spark):
     common = " ".join(f"c{k}" for k in range(85))
     texts = [" ".join([common, *(f"p{n % 2000}x{k}" for k in range(5)), *(f"d{n}x{k}" for k in range(10))]) for n in range(4000)]
