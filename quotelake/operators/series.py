pct_change: repeat copies of a quote where they are

Symptom: pct_change shuffled all its rows a last time, only to spread the copies of quotes that occur very often.
Evidence: the plan ended in a shuffle of every changed row, although no quote had more than a few copies.
Fix: only asset-days with more than 10,000 copies of one quote are shuffled for it; all others repeat copies in place. The day filter is stated once, so that more steps share a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 740 -> 502 s, shuffle 5.00 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.44 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 403 -> 671 MB; at 6 GB of input CPU 2826 -> 2132 s, shuffle 32.04 -> 16.24 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 2.65 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 770 -> 509 s, shuffle 5.13 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.44 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 638 MB.

@@ -132,25 +132,33 @@ def price_series(quotes: DataFrame) -> DataFrame:
 COPY_CHUNK = 10_000
 
 
-def expand_copies(rows: DataFrame, count: str, chunk: int = COPY_CHUNK) -> DataFrame:
+def expand_copies(rows: DataFrame, count: str, chunk: int = COPY_CHUNK, most: str | None = None) -> DataFrame:
     """Repeat each row `count` times, adding the copy number `_copy` (from 1).
 
-    Each row's copies are split into chunks of at most `chunk`, the chunks
-    are hash-partitioned over the cluster, and every task expands its own
-    chunks: a row with a billion copies becomes many small tasks, and the
-    output is balanced whatever the input partitioning was.
+    Rows with few copies are repeated where they are. Only the copies of a row
+    that has more than `chunk` are split into chunks, which are
+    hash-partitioned over the cluster and expanded there: a row with a billion
+    copies becomes many small tasks.
+
+    `most` may name a column with the largest count in each row's group; groups
+    are then spread as a whole. Where that column comes from a table joined to
+    the rows, adaptive execution sees that no group is large before it
+    computes the rows a second time, and leaves that part out.
     """
     parts = shuffle_partitions(rows.sparkSession)
-    chunked = rows.withColumn(
+    largest = F.col(most or count)
+    here = rows.where(largest <= chunk).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col(count))))
+    chunked = rows.where(largest > chunk).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / chunk).cast("long")))
     )
     first = F.col("_chunk") * chunk + 1
     last = F.least((F.col("_chunk") + 1) * chunk, F.col(count))
-    return (
+    spread = (
         chunked.repartition(parts, *rows.columns, "_chunk")
         .withColumn("_copy", F.explode(F.sequence(first, last)))
         .drop("_chunk")
     )
+    return here.unionByName(spread)
 
 
 def pct_changes(quotes: DataFrame, fill_nulls: bool = True) -> DataFrame:
@@ -164,12 +172,14 @@ def pct_changes(quotes: DataFrame, fill_nulls: bool = True) -> DataFrame:
     price carried into a day comes from the asset's earlier days, through
     the positional method above and a tiny per-asset window over its days,
     joined back with one row per asset-day. Copies are expanded again at
-    the end.
+    the end, and only days with a large group of copies are shuffled for it.
 
     With `fill_nulls=False` a missing price is not carried: each row is
     compared with the previous row's own price.
     """
-    points = priced_points(quotes).withColumn("day", utc_date("ts"))
+    # Every time has a day. Said here, the filter that the last join asks for is part of
+    # all uses of the keys, which can then share a shuffle.
+    points = priced_points(quotes).withColumn("day", utc_date("ts")).where(F.col("day").isNotNull())
     keys = points.groupBy("asset_name", "day", "ts", "source_file", "seq", "price_usd").agg(
         F.count(F.lit(1)).alias("_copies")
     )
@@ -185,7 +195,7 @@ def pct_changes(quotes: DataFrame, fill_nulls: bool = True) -> DataFrame:
     # Every asset-day with the instant of the row whose price a later day
     # carries: its last known price, or without filling its last row.
     carried_ts = F.when(F.col("price_usd").isNotNull(), F.col("ts")) if fill_nulls else F.col("ts")
-    per_day = keys.groupBy("asset_name", "day").agg(F.max(carried_ts).alias("_t1"))
+    per_day = keys.groupBy("asset_name", "day").agg(F.max(carried_ts).alias("_t1"), F.max("_copies").alias("_most"))
     ends = per_day.where(F.col("_t1").isNotNull()).select("asset_name", "day", F.col("_t1").alias("ts"))
     candidates = keys.where(F.col("price_usd").isNotNull()) if fill_nulls else keys
     day_last = (
@@ -193,13 +203,13 @@ def pct_changes(quotes: DataFrame, fill_nulls: bool = True) -> DataFrame:
         .groupBy("asset_name", "day")
         .agg(F.max_by("price_usd", order_key()).alias("day_last"))
     )
-    days = per_day.select("asset_name", "day").join(day_last, ["asset_name", "day"], "left")
+    days = per_day.select("asset_name", "day", "_most").join(day_last, ["asset_name", "day"], "left")
     if fill_nulls:
         before = Window.partitionBy("asset_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
         carried = F.last("day_last", ignorenulls=True).over(before)
     else:
         carried = F.lag("day_last").over(Window.partitionBy("asset_name").orderBy("day"))
-    carry = days.select("asset_name", "day", carried.alias("carry_in"))
+    carry = days.select("asset_name", "day", "_most", carried.alias("carry_in"))
     # The row before a day's first row is the previous day's last, whose
     # filled price is exactly the carry; inside a day (when filling) it is
     # the carry until the day's first known price.
@@ -219,11 +229,12 @@ def pct_changes(quotes: DataFrame, fill_nulls: bool = True) -> DataFrame:
             "seq",
             "price_usd",
             "_copies",
+            "_most",
             pct_change(filled, previous).alias("_first"),
             pct_change(filled, filled).alias("_repeat"),
         )
     )
-    return expand_copies(changed, "_copies").select(
+    return expand_copies(changed, "_copies", most="_most").select(
         "asset_name",
         "ts",
         "source_file",

@@ -161,6 +161,23 @@ def test_many_copies_keep_their_changes(spark):
     assert got == Counter({(1, None): 1, (2, 100.0): 1, (2, 0.0): 24, (3, 0.0): 1})
 
 
+def test_only_days_with_a_large_group_of_copies_are_shuffled_again(spark):
+    def run(copies):
+        # Two assets made up for the test; one quote of the first comes many times.
+        q = quotes_of(
+            spark,
+            [("eta", t(1), 10.0, 1.0, 1), ("eta", t(1, 1), 20.0, 1.0, 2), ("eta", t(2), None, 1.0, 3), ("iota", t(1), 5.0, 1.0, 4)],
+        )
+        q = q.withColumn("_i", F.explode(F.sequence(F.lit(1), F.when(F.col("seq") == 2, copies).otherwise(1)))).drop("_i")
+        changes = series.pct_changes(q).groupBy("seq", "pct_change").count()
+        got = {(r.seq, r.pct_change): r["count"] for r in changes.collect()}
+        assert got == {(1, None): 1, (2, 100.0): 1, (2, 0.0): copies - 1, (3, 0.0): 1, (4, None): 1}
+        return changes._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+    assert "REPARTITION_BY_NUM" not in run(series.COPY_CHUNK)
+    assert "REPARTITION_BY_NUM" in run(2 * series.COPY_CHUNK + 1)
+
+
 def test_pct_change_without_filling(golden):
     rows = series.pct_changes(golden, fill_nulls=False).orderBy("seq").collect()
     got = [None if r.pct_change is None else round(r.pct_change, 6) for r in rows]
