change_volatility: take the carried prices from the shuffled quotes

Symptom: the changes that change_volatility summarises read the quotes three times and shuffled all of them again to find each day's last price.
Evidence: the plan had one shuffle of all quotes by asset, day and time besides those for counting copies and for the window, each with a scan of its own.
Fix: each day's last price is now one aggregation over the quotes that are already shuffled, combined before it is sent on. The table is read once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 720 -> 486 s, shuffle 5.01 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.44 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 403 -> 671 MB; at 6 GB of input CPU 2737 -> 1962 s, shuffle 32.07 -> 16.29 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 2.65 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 675 -> 477 s, shuffle 5.14 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.44 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 403 -> 638 MB.

@@ -169,47 +169,46 @@ def pct_changes(quotes: DataFrame, fill_nulls: bool = True) -> DataFrame:
     against an identical predecessor, so only the first copy can differ.
     The window then runs over distinct keys per (asset, UTC day), so a hot
     asset spreads over its days and a hot group of copies is one row. The
-    price carried into a day comes from the asset's earlier days, through
-    the positional method above and a tiny per-asset window over its days,
-    joined back with one row per asset-day. Copies are expanded again at
+    price carried into a day comes from a table with one row per asset-day,
+    joined back on the window's own partitioning. Copies are expanded again at
     the end, and only days with a large group of copies are shuffled for it.
 
     With `fill_nulls=False` a missing price is not carried: each row is
     compared with the previous row's own price.
     """
-    # Every time has a day. Said here, the filter that the last join asks for is part of
-    # all uses of the keys, which can then share a shuffle.
-    points = priced_points(quotes).withColumn("day", utc_date("ts")).where(F.col("day").isNotNull())
-    keys = points.groupBy("asset_name", "day", "ts", "source_file", "seq", "price_usd").agg(
-        F.count(F.lit(1)).alias("_copies")
+    # Every time has a day. Said here, the filter that the join below asks for is part of
+    # both its sides, which can then share one shuffle of the keys.
+    keys = (
+        priced_points(quotes)
+        .groupBy("asset_name", "ts", "source_file", "seq", "price_usd")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("day", utc_date("ts"))
+        .where(F.col("day").isNotNull())
     )
+    price = F.col("price_usd")
     within = Window.partitionBy("asset_name", "day").orderBy(
         "ts", "source_file", "seq", F.asc_nulls_first("price_usd")
     )
-    running = within.rowsBetween(Window.unboundedPreceding, 0)
+    # The row whose price a later day carries: the day's last known price, or
+    # without filling its last row.
+    before = Window.partitionBy("asset_name").orderBy("day")
     if fill_nulls:
-        here = F.last("price_usd", ignorenulls=True).over(running)
+        here = F.last("price_usd", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0))
+        position = F.when(price.isNotNull(), order_key())
+        carried = F.last("_day_last", ignorenulls=True).over(before.rowsBetween(Window.unboundedPreceding, -1))
     else:
-        here = F.col("price_usd")
-    rows = keys.withColumn("filled_here", here).withColumn("previous_here", F.lag("filled_here").over(within))
-    # Every asset-day with the instant of the row whose price a later day
-    # carries: its last known price, or without filling its last row.
-    carried_ts = F.when(F.col("price_usd").isNotNull(), F.col("ts")) if fill_nulls else F.col("ts")
-    per_day = keys.groupBy("asset_name", "day").agg(F.max(carried_ts).alias("_t1"), F.max("_copies").alias("_most"))
-    ends = per_day.where(F.col("_t1").isNotNull()).select("asset_name", "day", F.col("_t1").alias("ts"))
-    candidates = keys.where(F.col("price_usd").isNotNull()) if fill_nulls else keys
-    day_last = (
-        candidates.join(ends, ["asset_name", "day", "ts"], "left_semi")
-        .groupBy("asset_name", "day")
-        .agg(F.max_by("price_usd", order_key()).alias("day_last"))
-    )
-    days = per_day.select("asset_name", "day", "_most").join(day_last, ["asset_name", "day"], "left")
-    if fill_nulls:
-        before = Window.partitionBy("asset_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-        carried = F.last("day_last", ignorenulls=True).over(before)
-    else:
-        carried = F.lag("day_last").over(Window.partitionBy("asset_name").orderBy("day"))
-    carry = days.select("asset_name", "day", "_most", carried.alias("carry_in"))
+        here, position = price, order_key()
+        carried = F.lag("_day_last").over(before)
+    carry = (
+        keys.groupBy("asset_name", "day")
+        .agg(F.max_by("price_usd", position).alias("_day_last"), F.max("_copies").alias("_most"))
+        .select("asset_name", "day", "_most", carried.alias("carry_in"))
+    )
+    rows = (
+        keys.withColumn("filled_here", here)
+        .withColumn("previous_here", F.lag("filled_here").over(within))
+        .withColumn("_rank", F.row_number().over(within))
+    )
     # The row before a day's first row is the previous day's last, whose
     # filled price is exactly the carry; inside a day (when filling) it is
     # the carry until the day's first known price.
@@ -219,20 +218,16 @@ def pct_changes(quotes: DataFrame, fill_nulls: bool = True) -> DataFrame:
     else:
         filled = F.col("filled_here")
         previous = F.when(F.col("_rank") == 1, F.col("carry_in")).otherwise(F.col("previous_here"))
-    changed = (
-        rows.withColumn("_rank", F.row_number().over(within))
-        .join(carry, ["asset_name", "day"], "left")
-        .select(
-            "asset_name",
-            "ts",
-            "source_file",
-            "seq",
-            "price_usd",
-            "_copies",
-            "_most",
-            pct_change(filled, previous).alias("_first"),
-            pct_change(filled, filled).alias("_repeat"),
-        )
+    changed = rows.join(carry, ["asset_name", "day"]).select(
+        "asset_name",
+        "ts",
+        "source_file",
+        "seq",
+        "price_usd",
+        "_copies",
+        "_most",
+        pct_change(filled, previous).alias("_first"),
+        pct_change(filled, filled).alias("_repeat"),
     )
     return expand_copies(changed, "_copies", most="_most").select(
         "asset_name",

@@ -53,6 +53,13 @@ def test_no_rows_are_gathered_in_one_partition(quotes):
     assert "rangepartitioning" in text
 
 
+def test_changes_read_the_table_once_and_share_one_shuffle_of_it(quotes):
+    changes = series.pct_changes(quotes)
+    changes.collect()
+    final = plan_of(changes).split("Initial Plan")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
 def test_global_positions_are_a_permutation(spark):
     df = spark.range(0, 997).select((F.col("id") * 7919 % 997).alias("k"), F.col("id"))
     got = sorted((r.k, r.position) for r in series.global_positions(df, [F.asc("k")]).collect())
