@@ -60,6 +60,17 @@ def test_changes_read_the_table_once_and_share_one_shuffle_of_it(quotes):
     assert final.count("FileScan") == 1 and "ReusedExchange" in final
 
 
+def test_exact_quartiles_read_the_table_twice(spark, quotes):
+    # Tables too large to broadcast are planned like this.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        boxes = distribution.hourly_distribution(quotes)
+        boxes.collect()
+        assert plan_of(boxes).split("Initial Plan")[0].count("FileScan") == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_global_positions_are_a_permutation(spark):
     df = spark.range(0, 997).select((F.col("id") * 7919 % 997).alias("k"), F.col("id"))
     got = sorted((r.k, r.position) for r in series.global_positions(df, [F.asc("k")]).collect())
